@@ -1,0 +1,74 @@
+"""32-bit MurmurHash3 (x86 variant) of UTF-8 text, as used by hashed term features.
+
+Term buckets must agree with ``pyspark.ml.feature.HashingTF`` (seed 42, standard tail
+handling), which SQL's ``hash()`` does not (it mixes tail bytes differently).  The
+helper runs inside a pandas UDF over Arrow batches, with a per-batch cache since
+tokens repeat heavily.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The UDF's helpers travel with it to the Python workers, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HASH_SEED = 42
+_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _mix_k1(k1: int) -> int:
+    k1 = (k1 * _C1) & _MASK
+    k1 = ((k1 << 15) | (k1 >> 17)) & _MASK
+    return (k1 * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """Signed 32-bit MurmurHash3_x86_32 of ``data``."""
+    h1 = seed & _MASK
+    n = len(data)
+    aligned = n - n % 4
+    for i in range(0, aligned, 4):
+        h1 ^= _mix_k1(int.from_bytes(data[i:i + 4], "little"))
+        h1 = ((h1 << 13) | (h1 >> 19)) & _MASK
+        h1 = (h1 * 5 + 0xE6546B64) & _MASK
+    tail = data[aligned:]
+    if tail:
+        h1 ^= _mix_k1(int.from_bytes(tail, "little"))
+    h1 ^= n
+    h1 ^= h1 >> 16
+    h1 = (h1 * 0x85EBCA6B) & _MASK
+    h1 ^= h1 >> 13
+    h1 = (h1 * 0xC2B2AE35) & _MASK
+    h1 ^= h1 >> 16
+    return h1 - (1 << 32) if h1 >= 1 << 31 else h1
+
+
+def term_bucket(token: str, buckets: int) -> int:
+    """Bucket 0..buckets-1 of a token: the signed hash taken non-negatively mod buckets."""
+    return murmur3_32(token.encode("utf-8")) % buckets
+
+
+def term_buckets(tokens: Column, buckets: int) -> Column:
+    """Array of the bucket of every token, in token order."""
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _buckets(batch: pd.Series) -> pd.Series:
+        cache: dict[str, int] = {}
+
+        def bucket(tok: str) -> int:
+            b = cache.get(tok)
+            if b is None:
+                b = cache[tok] = term_bucket(tok, buckets)
+            return b
+
+        return batch.map(lambda toks: None if toks is None else [bucket(t) for t in toks])
+
+    return _buckets(tokens)
