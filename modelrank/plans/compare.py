@@ -36,6 +36,7 @@ from modelrank.operators.evaluation import accuracy_value, r2_value
 from modelrank.operators.features import prepare_stages
 from modelrank.operators.models import CENSOR, DataFacts, make_model, skip_reason
 from modelrank.functions.hashing import FOLD_SALT
+from modelrank.session import work_dir
 
 LABEL = "label"
 
@@ -123,9 +124,16 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
     rows = rows.withColumn("_fold", split_bucket(rows, problem.key, folds, FOLD_SALT))
     if "aft_survival" in candidates:
         rows = rows.withColumn(CENSOR, F.lit(1.0))
-    train = rows.where(bucket >= test_percent).persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where(bucket < test_percent).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.withColumn("_test", bucket < test_percent)
+    # Every fit reads these rows: write them once to the shared work folder, which
+    # cuts the lineage (a lost executor re-reads the file instead of recomputing the
+    # source plan), then keep them in memory for the many fits.
+    work_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    train = rows.where(~F.col("_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = rows.where(F.col("_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        test.count()
         stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(LABEL).alias("k"),
                           F.min(LABEL).alias("lo")).first()
         all_lo = rows.agg(F.min(LABEL)).first()[0]
