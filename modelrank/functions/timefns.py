@@ -1,9 +1,8 @@
 """Time parsing and time keys of position reports.
 
 Feed times are UTC text ``year-month-day hour:minute:second``; each part may have one
-or more digits (``2026-3-5 8:1:2`` is valid).  Parsing goes through
-``try_make_timestamp(..., 'UTC')``, so the result never depends on the session zone,
-and invalid dates or times become null instead of failing the job.
+or more digits (``2026-3-5 8:1:2`` is valid).  Parsing never depends on the session
+time zone, and invalid dates or times become null instead of failing the job.
 """
 
 from __future__ import annotations
@@ -18,12 +17,19 @@ SECONDS_PER_DAY = 86400
 
 
 def epoch_seconds(text: Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 UTC of a feed time, or null if it does not parse."""
-    parts = F.split(text, "[- :]")
-    y, mo, d, h, mi, s = (F.get(parts, i).try_cast("int") for i in range(6))
-    ts = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
+    """Seconds since 1970-01-01 00:00:00 UTC of a feed time, or null if it does not parse.
+
+    The date part is parsed as a calendar date (impossible dates give null) and the
+    time of day is added arithmetically, so no time zone is involved at all.
+    """
+    date = F.try_to_date(F.substring_index(text, " ", 1), "y-M-d")
+    clock = F.substring_index(text, " ", -1)
+    h = F.substring_index(clock, ":", 1).try_cast("int")
+    mi = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("int")
+    s = F.substring_index(clock, ":", -1).try_cast("int")
     ok = text.rlike(FEED_TIME_PATTERN) & (h < 24) & (mi < 60) & (s < 60)
-    return F.when(ok, F.unix_seconds(ts))
+    seconds = F.unix_date(date).cast("long") * SECONDS_PER_DAY + h * 3600 + mi * 60 + s
+    return F.when(ok, seconds)
 
 
 def hour_of_day(t: Column) -> Column:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelrank.functions.fields import field, int_or_null, split_fields, strip_quotes
+from modelrank.functions.fields import int_or_null, split_fields, strip_quotes
 from modelrank.functions.timefns import epoch_seconds
 
 N_FIELDS = 11
@@ -48,29 +48,36 @@ def _fields() -> Column:
     return split_fields("line")
 
 
+def line_field(i: int) -> Column:
+    """Field ``i`` of the ``line`` column, for lines already known to have more than
+    ``i`` fields.  Cutting at the i-th and (i+1)-th tab avoids building the whole
+    field array again for every field an expression reads."""
+    return F.substring_index(F.substring_index(F.col("line"), "\t", i + 1), "\t", -1)
+
+
 def well_formed_condition(fields: Column | None = None) -> Column:
     """Exactly 11 fields and field 0 not exactly ``latitude``."""
     f = _fields() if fields is None else fields
-    return (F.size(f) == N_FIELDS) & (field(f, 0) != HEADER_FIELD0)
+    return (F.size(f) == N_FIELDS) & (line_field(0) != HEADER_FIELD0)
 
 
 def reject_reason(fields: Column | None = None) -> Column:
     """The first failed check of a line, or null when the line is clean."""
     f = _fields() if fields is None else fields
     return (F.when(F.size(f) != N_FIELDS, F.lit("field_count"))
-            .when(field(f, 0) == HEADER_FIELD0, F.lit("header"))
-            .when(epoch_seconds(field(f, TIME)).isNull(), F.lit("bad_time"))
-            .when(int_or_null(field(f, BUS)).isNull(), F.lit("bad_bus"))
-            .when(int_or_null(field(f, DIRECTION)).isNull(), F.lit("bad_direction")))
+            .when(line_field(0) == HEADER_FIELD0, F.lit("header"))
+            .when(epoch_seconds(line_field(TIME)).isNull(), F.lit("bad_time"))
+            .when(int_or_null(line_field(BUS)).isNull(), F.lit("bad_bus"))
+            .when(int_or_null(line_field(DIRECTION)).isNull(), F.lit("bad_direction")))
 
 
 def clean_condition(fields: Column | None = None) -> Column:
     """A line passes every check (well formed, not a header, time/bus/direction parse)."""
     f = _fields() if fields is None else fields
     return (well_formed_condition(f)
-            & epoch_seconds(field(f, TIME)).isNotNull()
-            & int_or_null(field(f, BUS)).isNotNull()
-            & int_or_null(field(f, DIRECTION)).isNotNull())
+            & epoch_seconds(line_field(TIME)).isNotNull()
+            & int_or_null(line_field(BUS)).isNotNull()
+            & int_or_null(line_field(DIRECTION)).isNotNull())
 
 
 def well_formed_lines(log: DataFrame) -> DataFrame:
@@ -105,13 +112,13 @@ def parse_clean(lines: DataFrame) -> DataFrame:
     f = _fields()
     return lines.select(
         "line_id",
-        field(f, BUS).alias("bus_raw"),
-        field(f, ROUTE).alias("route_id"),
-        field(f, STOP).alias("next_stop_id"),
-        field(f, DIRECTION).alias("direction_raw"),
-        int_or_null(field(f, BUS)).alias("bus_id"),
-        int_or_null(field(f, DIRECTION)).alias("direction"),
-        epoch_seconds(field(f, TIME)).alias("t"),
+        line_field(BUS).alias("bus_raw"),
+        line_field(ROUTE).alias("route_id"),
+        line_field(STOP).alias("next_stop_id"),
+        line_field(DIRECTION).alias("direction_raw"),
+        int_or_null(line_field(BUS)).alias("bus_id"),
+        int_or_null(line_field(DIRECTION)).alias("direction"),
+        epoch_seconds(line_field(TIME)).alias("t"),
     )
 
 
@@ -134,21 +141,21 @@ def typed_scan(log: DataFrame) -> DataFrame:
     f = _fields()
 
     def num(i: int) -> Column:
-        return field(f, i).try_cast("double")
+        return line_field(i).try_cast("double")
 
     return log.where(well_formed_condition(f)).select(
         F.col("line_id").cast("long"),
         num(LAT).alias("latitude"),
         num(LON).alias("longitude"),
-        F.timestamp_seconds(epoch_seconds(field(f, TIME))).alias("time_received"),
-        int_or_null(field(f, BUS)).alias("vehicle_id"),
+        F.timestamp_seconds(epoch_seconds(line_field(TIME))).alias("time_received"),
+        int_or_null(line_field(BUS)).alias("vehicle_id"),
         num(DIST_ALONG).alias("distance_along_trip"),
-        int_or_null(field(f, DIRECTION)).alias("direction"),
-        field(f, PHASE).alias("phase"),
-        field(f, ROUTE).alias("route_id"),
-        field(f, TRIP).alias("trip_id"),
+        int_or_null(line_field(DIRECTION)).alias("direction"),
+        line_field(PHASE).alias("phase"),
+        line_field(ROUTE).alias("route_id"),
+        line_field(TRIP).alias("trip_id"),
         num(NEXT_DIST).alias("next_stop_distance"),
-        field(f, STOP).alias("next_stop_id"),
+        line_field(STOP).alias("next_stop_id"),
     )
 
 
@@ -157,8 +164,8 @@ def epoch_scan(log: DataFrame) -> DataFrame:
     f = _fields()
     return log.where(well_formed_condition(f)).select(
         "line_id",
-        field(f, TIME).alias("time_text"),
-        epoch_seconds(field(f, TIME)).alias("epoch_s"),
+        line_field(TIME).alias("time_text"),
+        epoch_seconds(line_field(TIME)).alias("epoch_s"),
     )
 
 
@@ -167,8 +174,8 @@ def unquoted_ids(log: DataFrame) -> DataFrame:
     f = _fields()
     return log.where(well_formed_condition(f)).select(
         "line_id",
-        strip_quotes(field(f, ROUTE)).alias("route_id"),
-        strip_quotes(field(f, STOP)).alias("next_stop_id"),
+        strip_quotes(line_field(ROUTE)).alias("route_id"),
+        strip_quotes(line_field(STOP)).alias("next_stop_id"),
     )
 
 
@@ -197,7 +204,7 @@ def quality_summary(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_in_file"))
     by_text = Window.partitionBy("line")
     f = _fields()
-    t = epoch_seconds(field(f, TIME))
+    t = epoch_seconds(line_field(TIME))
     file_date = F.try_to_date(F.regexp_extract("src_file", r"avl/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
     tagged = per_file.select(
         "src_file", "n",

@@ -160,12 +160,12 @@ def pings_for_route_of(log: DataFrame, route: str = BUSIEST_ROUTE, bus: str | No
     The match is a function of the line text, so it is applied before repeats are
     removed and only the route's lines reach the shuffle.
     """
-    f = P.split_fields("line")
-    cond = P.field(f, P.ROUTE) == route
+    well_formed = P.well_formed_condition()
+    cond = well_formed & (P.line_field(P.ROUTE) == route)
     if bus is not None:
-        cond = cond & (P.field(f, P.BUS) == bus)
+        cond = cond & (P.line_field(P.BUS) == bus)
     if stop is not None:
-        cond = cond & (P.field(f, P.STOP) == stop)
+        cond = cond & (P.line_field(P.STOP) == stop)
     clean = P.clean_pings(log.where(cond))
     return clean.select("line_id", "bus_id", F.timestamp_seconds("t").alias("time_received"),
                         "next_stop_id", "direction")
