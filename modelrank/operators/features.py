@@ -70,7 +70,7 @@ def encode_categoricals(df: DataFrame) -> DataFrame:
     null.  Timestamps sort by time, strings by code point.
 
     All vocabularies are fitted by one multi-column indexer over text forms that sort
-    like the values (timestamps as fixed-width UTC text).
+    like the values (timestamps as fixed-width, shifted epoch microseconds).
     """
     cats = non_numeric_columns(df)
     if not cats:
@@ -78,8 +78,13 @@ def encode_categoricals(df: DataFrame) -> DataFrame:
     tmp = {c: f"_cat_{i}" for i, c in enumerate(cats)}
     keyed = df
     for c in cats:
-        if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            text = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        dtype = df.schema[c].dataType
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            # Microseconds since the epoch, shifted positive and zero-padded, sort as
+            # text exactly as the times do, whatever the session time zone.
+            micros = (F.unix_micros(F.col(c).cast("timestamp")) if not isinstance(dtype, T.DateType)
+                      else F.unix_date(F.col(c)).cast("long") * 86_400_000_000)
+            text = F.lpad((micros + F.lit(2 ** 62)).cast("string"), 20, "0")
         else:
             text = F.col(c).cast("string")
         keyed = keyed.withColumn(tmp[c], text)
