@@ -112,7 +112,7 @@ def _mean_std(values: list[float]) -> tuple[float | None, float | None]:
 def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], folds: int = 10,
                    test_percent: int = 30, finite: bool = False, require_all_columns: bool = True,
                    pre_stages: Sequence = (), user_stages: Sequence = (),
-                   features_override: Sequence[str] | None = None, parallelism: int = 8,
+                   features_override: Sequence[str] | None = None, parallelism: int | None = None,
                    features_col: str = "scaledFeatures") -> Comparison:
     """Cross-validate and rank ``candidates``; see the module docstring."""
     spark = df.sparkSession
@@ -178,6 +178,10 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
                 scores[name] = score
 
         tasks = [(run_refit, (c,)) for c in active] + [(run_fold, (c, k)) for c in active for k in range(folds)]
+        if parallelism is None:
+            # Each fit is a chain of small jobs with driver-side gaps; twice the core
+            # count keeps the executors busy without flooding the scheduler.
+            parallelism = min(32, max(4, 2 * spark.sparkContext.defaultParallelism))
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for fut in [pool.submit(fn, *args) for fn, args in tasks]:
                 fut.result()

@@ -100,3 +100,33 @@ SELECT CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(q) AS BIGINT) AS n_neg,
        CASE WHEN sum(p) > 0 AND sum(q) > 0 THEN sum(p * (below + q / 2.0)) / (sum(p) * sum(q)) END AS auc
 FROM _cum
 """
+
+_STATS = ", ".join(
+    f"avg({c}) AS mean_{i}, stddev_samp({c}) AS sd_{i}, min({c}) AS lo_{i}, max({c}) AS hi_{i}"
+    for i, c in enumerate(COLLIDER_FEATURES))
+
+STANDARD_SCALED_FEATURES_SQL = f"""
+WITH _ok AS (SELECT * FROM collider_events WHERE {_FINITE}),
+_s AS (SELECT {_STATS} FROM _ok)
+SELECT event_id, [{", ".join(f"CASE WHEN sd_{i} = 0 THEN 0.0 ELSE ({c} - mean_{i}) / sd_{i} END"
+                             for i, c in enumerate(COLLIDER_FEATURES))}] AS scaled
+FROM _ok, _s
+"""
+
+_MINMAX = [f"CASE WHEN hi_{i} = lo_{i} THEN 0.5 ELSE ({c} - lo_{i}) / (hi_{i} - lo_{i}) END"
+           for i, c in enumerate(COLLIDER_FEATURES)]
+
+MINMAX_SCALED_FEATURES_SQL = f"""
+WITH _ok AS (SELECT * FROM collider_events WHERE {_FINITE}),
+_s AS (SELECT {_STATS} FROM _ok)
+SELECT event_id, [{", ".join(_MINMAX)}] AS scaled FROM _ok, _s
+"""
+
+# Hint K-N: rescale to [0, 1], then divide by the Euclidean norm of the rescaled vector.
+PREPARED_FEATURES_SQL = f"""
+WITH _ok AS (SELECT * FROM collider_events WHERE {_FINITE}),
+_s AS (SELECT {_STATS} FROM _ok),
+_m AS (SELECT event_id, [{", ".join(_MINMAX)}] AS v FROM _ok, _s),
+_n AS (SELECT event_id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS nrm FROM _m)
+SELECT event_id, CASE WHEN nrm = 0 THEN v ELSE list_transform(v, lambda x: x / nrm) END AS features FROM _n
+"""

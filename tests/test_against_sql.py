@@ -41,6 +41,9 @@ CASES = [
     (prep.label_index, prep_sql.LABEL_INDEX_SQL),
     (prep.encode_categoricals, prep_sql.ENCODE_CATEGORICALS_SQL),
     (prep.l2_normalized_features, prep_sql.L2_NORMALIZED_FEATURES_SQL),
+    (prep.standard_scaled_features, prep_sql.STANDARD_SCALED_FEATURES_SQL),
+    (prep.minmax_scaled_features, prep_sql.MINMAX_SCALED_FEATURES_SQL),
+    (prep.prepared_features, prep_sql.PREPARED_FEATURES_SQL),
     (prep.select_features, prep_sql.SELECT_FEATURES_SQL),
     (prep.train_test_split, prep_sql.TRAIN_TEST_SPLIT_SQL),
     (prep.accuracy_score, prep_sql.ACCURACY_SCORE_SQL),
