@@ -58,6 +58,12 @@ def index_label(df: DataFrame, label: str, output: str | None = None):
     return model.transform(kept), model
 
 
+def decode_labels(df: DataFrame, indexer_model, codes: str = "prediction", output: str = "predicted_label") -> DataFrame:
+    """Turn label codes (such as predictions) back into the strings they stand for."""
+    from pyspark.ml.feature import IndexToString
+    return IndexToString(inputCol=codes, outputCol=output, labels=list(indexer_model.labels)).transform(df)
+
+
 def non_numeric_columns(df: DataFrame) -> list[str]:
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                T.DecimalType, T.BooleanType)

@@ -17,6 +17,7 @@ non-positive labels) are reported as skipped with the reason.
 
 from __future__ import annotations
 
+import logging
 import math
 import threading
 import time
@@ -39,6 +40,7 @@ from modelrank.functions.hashing import FOLD_SALT
 from modelrank.session import work_dir
 
 LABEL = "label"
+log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = ("model string, status string, reason string, score double, cv_mean double, "
                  "cv_std double, fit_minutes double, rank int")
@@ -201,6 +203,8 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
         fold_rows = [(c, k, int(fold_sizes.get(k, 0)), fold_scores[(c, k)]) for c in active for k in range(folds)]
         fold_df = spark.createDataFrame(fold_rows, FOLD_SCHEMA)
         total = (time.perf_counter() - started) / 60
+        log.info("compared %d candidates on %d training rows: total fit time %.3f minutes",
+                 len(active), stats["n"], total)
         return Comparison(report, fold_df, total, models, scores, None, None, label_values)
     finally:
         train.unpersist()
