@@ -151,7 +151,7 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
             raise ValueError(f"only {len(fold_sizes)} of {folds} folds received rows")
 
         active = [c for c in candidates if skip_reason(c, facts) is None]
-        fit_seconds: dict[str, float] = {c: 0.0 for c in active}
+        spans: dict[str, list[float]] = {c: [] for c in active}
         lock = threading.Lock()
         fold_scores: dict[tuple[str, int], float | None] = {}
         models: dict[str, PipelineModel] = {}
@@ -163,23 +163,27 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
         def run_fold(name: str, k: int) -> None:
             t0 = time.perf_counter()
             model = make(name).fit(train.where(F.col("_fold") != k))
-            elapsed = time.perf_counter() - t0
+            t1 = time.perf_counter()
             score = _score(problem, model.transform(train.where(F.col("_fold") == k)))
             with lock:
-                fit_seconds[name] += elapsed
+                spans[name] += [t0, t1]
                 fold_scores[(name, k)] = score
 
         def run_refit(name: str) -> None:
             t0 = time.perf_counter()
             model = make(name).fit(train)
-            elapsed = time.perf_counter() - t0
+            t1 = time.perf_counter()
             score = _score(problem, model.transform(test))
             with lock:
-                fit_seconds[name] += elapsed
+                spans[name] += [t0, t1]
                 models[name] = model
                 scores[name] = score
 
-        tasks = [(run_refit, (c,)) for c in active] + [(run_fold, (c, k)) for c in active for k in range(folds)]
+        # Submitted model by model: the pool works on one candidate's folds at a time
+        # (overlapping only at the borders), so each candidate's span is its
+        # cross-validated fit time.
+        tasks = [task for c in active
+                 for task in [(run_refit, (c,))] + [(run_fold, (c, k)) for k in range(folds)]]
         if parallelism is None:
             # Each fit is a chain of small jobs with driver-side gaps; twice the core
             # count keeps the executors busy without flooding the scheduler.
@@ -187,6 +191,7 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for fut in [pool.submit(fn, *args) for fn, args in tasks]:
                 fut.result()
+        fit_seconds = {c: (max(spans[c]) - min(spans[c])) if spans[c] else 0.0 for c in active}
 
         ranked = sorted([c for c in active if scores.get(c) is not None], key=lambda c: (-scores[c], c))
         rank_of = {c: i + 1 for i, c in enumerate(ranked)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelrank.operators import profiling as PR
 from modelrank.operators.dataset import Problem, drop_incomplete, preview, shape
+from modelrank.operators.quantiles import grouped_quantiles
 from modelrank.session import new_output_dir
 from modelrank.sources.csv_io import read_csv, write_csv
 from modelrank.sources.tables import read_table
@@ -126,11 +127,16 @@ def segment_travel_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
     seg = read_table(spark, data_dir, "segment_trips")
     y = F.col("travel_time_s")
     d = F.col("distance_m")
-    return (seg.where(y.isNotNull() & ~F.isnan(y))
-            .groupBy("route_id", "hour")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_travel_time_s"),
-                 F.median(y).alias("median_travel_time_s"),
-                 F.avg(F.when(d.isNotNull() & ~F.isnan(d), d)).alias("mean_distance_m")))
+    rows = seg.where(y.isNotNull() & ~F.isnan(y))
+    means = (rows.groupBy("route_id", "hour")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_travel_time_s"),
+                  F.avg(F.when(d.isNotNull() & ~F.isnan(d), d)).alias("mean_distance_m")))
+    # Exact medians without collecting a busy route's travel times in one task.
+    medians = grouped_quantiles(rows, ["route_id", "hour"], y, [0.5], ["median_travel_time_s"])
+    m = medians.select(F.col("route_id").alias("_r"), F.col("hour").alias("_h"), "median_travel_time_s")
+    joined = means.join(m, means["route_id"].eqNullSafe(m["_r"]) & means["hour"].eqNullSafe(m["_h"]))
+    return joined.select("route_id", "hour", "n", "mean_travel_time_s", "median_travel_time_s",
+                         "mean_distance_m")
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
