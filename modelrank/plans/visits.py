@@ -214,7 +214,11 @@ def bus_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit count, mean, median and longest duration per route, stop, direction and
-    half hour of day."""
+    half hour of day.
+
+    Durations are whole seconds bounded by a session's length, so the exact median's
+    buffer (one entry per distinct duration) stays small even for a busy group.
+    """
     visits = stop_visits(spark, data_dir)
     return (visits.groupBy("route_id", "next_stop_id", "direction", "half_hour_bucket")
             .agg(F.count(F.lit(1)).alias("n_visits"),
