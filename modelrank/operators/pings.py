@@ -126,10 +126,23 @@ def clean_pings(log: DataFrame) -> DataFrame:
     """Distinct clean pings, each text once with the least ``line_id`` of its copies.
 
     Columns: ``line_id, bus_raw, route_id, next_stop_id, direction_raw, bus_id,
-    direction, t``.  Invalid lines are dropped before the shuffle.
+    direction, t``.  The cheap shape checks (field count, header) run before the
+    shuffle that removes repeats; the time and id parsing runs after it, on each
+    distinct text once and spread over all reduce tasks.  The validity test reads the
+    aggregated ``line_id``, which keeps the optimizer from moving it back below the
+    aggregation.
     """
-    valid = log.select("line_id", "line").where(clean_condition())
-    return parse_clean(dedupe_lines(valid))
+    shaped = log.select("line_id", "line").where(well_formed_condition())
+    distinct = dedupe_lines(shaped)
+    valid = F.when(F.col("line_id").isNotNull(), parse_condition()).otherwise(F.lit(False))
+    return parse_clean(distinct.where(valid))
+
+
+def parse_condition() -> Column:
+    """Time, bus id and direction of a well-formed line all parse."""
+    return (epoch_seconds(line_field(TIME)).isNotNull()
+            & int_or_null(line_field(BUS)).isNotNull()
+            & int_or_null(line_field(DIRECTION)).isNotNull())
 
 
 def typed_scan(log: DataFrame) -> DataFrame:
