@@ -70,36 +70,41 @@ def non_numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, numeric)]
 
 
+def sorted_value_codes(df: DataFrame, col: str, ranges: int = 64) -> DataFrame:
+    """``value, code``: each distinct non-null value of ``col`` with its 0-based position
+    in ascending order, computed on the cluster.
+
+    Distinct values are range-partitioned (contiguous, balanced slices of the sorted
+    order); per-range counts -- one row per range -- give each range its offset, and
+    a row number inside each range adds the rest.  No vocabulary reaches the driver,
+    so columns with a value per row (timestamps, ids) are fine.
+    """
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
+    ranged = values.repartitionByRange(ranges, "value").withColumn("_range", F.spark_partition_id())
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                   Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select("_range", "_offset"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy("value")) - 1
+    # One row per range: a small side of proven size.
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
+            .select("value", (F.col("_offset") + F.col("_local")).cast("double").alias("code")))
+
+
 def encode_categoricals(df: DataFrame) -> DataFrame:
     """Replace every non-numeric column, under its own name, by the 0-based position of
     its value among the column's sorted distinct non-null values (a double); nulls stay
     null.  Timestamps sort by time, strings by code point.
 
-    All vocabularies are fitted by one multi-column indexer over text forms that sort
-    like the values (timestamps as fixed-width, shifted epoch microseconds).
+    Codes come from :func:`sorted_value_codes` and are joined back on the value (a
+    left join, so nulls stay null); adaptive execution splits a hot value's partition.
     """
     cats = non_numeric_columns(df)
-    if not cats:
-        return df
-    tmp = {c: f"_cat_{i}" for i, c in enumerate(cats)}
-    keyed = df
+    out = df
     for c in cats:
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            # Microseconds since the epoch, shifted positive and zero-padded, sort as
-            # text exactly as the times do, whatever the session time zone.
-            micros = (F.unix_micros(F.col(c).cast("timestamp")) if not isinstance(dtype, T.DateType)
-                      else F.unix_date(F.col(c)).cast("long") * 86_400_000_000)
-            text = F.lpad((micros + F.lit(2 ** 62)).cast("string"), 20, "0")
-        else:
-            text = F.col(c).cast("string")
-        keyed = keyed.withColumn(tmp[c], text)
-    indexer = StringIndexer(inputCols=[tmp[c] for c in cats], outputCols=[f"{tmp[c]}_i" for c in cats],
-                            stringOrderType="alphabetAsc", handleInvalid="keep")
-    coded = indexer.fit(keyed).transform(keyed)
-    return coded.select(*[
-        F.when(F.col(tmp[c]).isNotNull(), F.col(f"{tmp[c]}_i")).alias(c) if c in tmp else F.col(c)
-        for c in df.columns])
+        codes = sorted_value_codes(df, c).withColumnRenamed("value", f"_v_{c}").withColumnRenamed("code", f"_c_{c}")
+        out = out.join(codes, out[c] == codes[f"_v_{c}"], "left").drop(f"_v_{c}")
+    return out.select(*[F.col(f"_c_{c}").alias(c) if c in cats else F.col(c) for c in df.columns])
 
 
 def one_hot_values(df: DataFrame, col: str, max_values: int = 1000) -> list[str]:
