@@ -110,3 +110,13 @@ def preview(df: DataFrame, n: int = 20, order: Sequence[str] | None = None) -> D
     first = list(order or [])
     rest = [c for c in df.columns if c not in first]
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in first + rest]).limit(n)
+
+
+def labelled_input(spark, source, problem: Problem, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Features ``X`` and response ``y`` of a labelled table given as a DataFrame or as
+    a CSV path (header, inferred types, malformed rows dropped), after dropping
+    incomplete rows."""
+    from modelrank.sources.csv_io import read_csv
+    df = source if isinstance(source, DataFrame) else read_csv(spark, source, sep=sep)
+    df = drop_incomplete(df)
+    return df.select(*problem.feature_columns(df)), df.select(problem.label)
