@@ -130,3 +130,19 @@ _m AS (SELECT event_id, [{", ".join(_MINMAX)}] AS v FROM _ok, _s),
 _n AS (SELECT event_id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS nrm FROM _m)
 SELECT event_id, CASE WHEN nrm = 0 THEN v ELSE list_transform(v, lambda x: x / nrm) END AS features FROM _n
 """
+
+# Split at each of space, tab, newline, vertical tab, form feed and carriage return;
+# trailing empty tokens are dropped, an empty text is one empty token, and a text of
+# separators only has no tokens.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+TOKENIZE_NOTES_SQL = f"""
+WITH _t AS (
+  SELECT note_id, lower(text) AS t, string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]') AS parts
+  FROM rider_notes WHERE text IS NOT NULL)
+SELECT note_id,
+       CASE WHEN t = '' THEN ['']
+            WHEN rtrim(t, {_WS}) = '' THEN CAST([] AS VARCHAR[])
+            ELSE list_slice(parts, 1, len(parts) - (length(t) - length(rtrim(t, {_WS})))) END AS tokens
+FROM _t
+"""

@@ -46,6 +46,7 @@ CASES = [
     (prep.prepared_features, prep_sql.PREPARED_FEATURES_SQL),
     (prep.select_features, prep_sql.SELECT_FEATURES_SQL),
     (prep.train_test_split, prep_sql.TRAIN_TEST_SPLIT_SQL),
+    (prep.tokenize_notes, prep_sql.TOKENIZE_NOTES_SQL),
     (prep.accuracy_score, prep_sql.ACCURACY_SCORE_SQL),
     (prep.r2_score, prep_sql.R2_SCORE_SQL),
     (prep.roc_auc_score, prep_sql.ROC_AUC_SCORE_SQL),
