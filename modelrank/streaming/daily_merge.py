@@ -62,7 +62,10 @@ def merge_date(spark: SparkSession, log: DataFrame, date: str, store_dir: str,
     (P.rejects(day).withColumn("feed_date", F.lit(date))
      .write.mode("overwrite").partitionBy("feed_date").parquet(os.path.join(store_dir, "rejects")))
 
-    touched = [r[0] for r in clean.select("bucket").distinct().collect()]  # at most `buckets` values
+    # Read back from the partition just written rather than recomputing the cleaning;
+    # at most `buckets` values reach the driver.
+    written = spark.read.parquet(os.path.join(store_dir, "pings", f"feed_date={date}"))
+    touched = [r[0] for r in written.select("bucket").distinct().collect()]
     if not touched:
         return
     stored = spark.read.parquet(os.path.join(store_dir, "pings")).where(F.col("bucket").isin(touched))
@@ -73,7 +76,10 @@ def merge_date(spark: SparkSession, log: DataFrame, date: str, store_dir: str,
 
 def visits_with_bucket(distinct_pings: DataFrame, buckets: int) -> DataFrame:
     """Visits of the given pings with the key bucket of their raw key."""
-    labelled = label_sessions(distinct_pings.select(*P.KEY_COLUMNS, "t"), P.KEY_COLUMNS, "t")
+    # The pings come from the stored table, which is cheap to read twice, so the
+    # chunked pings are not written out again.
+    labelled = label_sessions(distinct_pings.select(*P.KEY_COLUMNS, "t"), P.KEY_COLUMNS, "t",
+                              materialize=False)
     summary = summarize_sessions(labelled, P.KEY_COLUMNS, "t")
     return summary.select(
         F.col("bus_raw").cast("int").alias("bus_id"), "route_id", "next_stop_id",

@@ -153,6 +153,12 @@ def start(spark: SparkSession, landing_dir: str, job_dir: str, files_per_batch:
     checkpoints and the control folder; restarting with the same ``job_dir`` resumes.
     Returns the two streaming queries (visits, rejects).
     """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
+        # Pending pings of every active key can be large: keep them in RocksDB (off
+        # the JVM heap, incremental checkpoints) rather than in in-memory maps.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     src = _source(spark, landing_dir, os.path.join(job_dir, "control"), files_per_batch)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     visits = (visit_stream(src, allowed_lateness_s=allowed_lateness_s).writeStream
@@ -181,8 +187,10 @@ def read_visits(spark: SparkSession, job_dir: str) -> DataFrame:
     return spark.read.schema(VISIT_SCHEMA).parquet(os.path.join(job_dir, "visits"))
 
 
-def land_in_order(log: DataFrame, landing_dir: str, files: int) -> None:
-    """Replay a staged log table as ``files`` arriving files in ``line_id`` order.
+def land_in_order(log: DataFrame, landing_dir: str, files: int, first: int = 0,
+                  last: int | None = None) -> None:
+    """Replay a staged log table as ``files`` arriving files in ``line_id`` order
+    (files ``first`` to ``last - 1`` of them).
 
     Each file is written by its own job, oldest lines first, so the file source picks
     them up in arrival order.
@@ -190,24 +198,29 @@ def land_in_order(log: DataFrame, landing_dir: str, files: int) -> None:
     bounds = log.agg(F.min("line_id"), F.max("line_id")).first()
     lo, hi = bounds[0], bounds[1]
     step = (hi - lo) // files + 1
-    for i in range(files):
+    for i in range(first, files if last is None else last):
         part = log.where((F.col("line_id") >= lo + i * step) & (F.col("line_id") < lo + (i + 1) * step))
         part.coalesce(1).write.mode("append").parquet(landing_dir)
         time.sleep(1.1)
 
 
 def stop_visits_stream(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
-    """Replay the staged log of ``data_dir`` as arriving files through the visit stream,
-    stopping and restarting between batches of files, then drain it; returns the
-    visit table the stream wrote."""
+    """Replay the staged log of ``data_dir`` through the visit stream and drain it.
+
+    Half of the files land and are processed, the query stops, the other half lands,
+    the query restarts from its checkpoint and processes them, and a drain ends the
+    input; returns the visit table the stream wrote.
+    """
     from modelrank.plans.visits import log_table
     from modelrank.session import new_output_dir
 
     job_dir = new_output_dir(spark, "visit-stream")
     landing = os.path.join(job_dir, "landing")
-    land_in_order(log_table(spark, data_dir), landing, files)
-    # A first run over what has landed, stopped; the drain resumes from its checkpoint.
-    for query in start(spark, landing, job_dir, files_per_batch=max(1, files // 4)):
-        query.awaitTermination()
+    log = log_table(spark, data_dir)
+    half = max(1, files // 2)
+    for first, last in ((0, half), (half, files)):
+        land_in_order(log, landing, files, first, last)
+        for query in start(spark, landing, job_dir, files_per_batch=max(1, files // 4)):
+            query.awaitTermination()
     drain(spark, landing, job_dir)
     return read_visits(spark, job_dir)
