@@ -56,8 +56,6 @@ class Comparison:
     total_fit_minutes: float        # wall time of all fitting, outside the ranking
     models: dict[str, PipelineModel] = field(default_factory=dict)  # refit on all train
     scores: dict[str, float | None] = field(default_factory=dict)
-    train: DataFrame | None = None
-    test: DataFrame | None = None
     label_values: list[str] | None = None
 
 
@@ -122,8 +120,11 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
     rows, features, label_values = prepare_labelled(df, problem, finite, require_all_columns)
     if features_override is not None:
         features = list(features_override)
-    bucket = split_bucket(rows, problem.key)
-    rows = rows.withColumn("_fold", split_bucket(rows, problem.key, folds, FOLD_SALT))
+    # Without a key the row's own columns are hashed (not the derived label copy), so
+    # the side of a row can be recomputed from the table alone.
+    own = rows.select(*[c for c in rows.columns if c != LABEL or problem.label == LABEL])
+    bucket = split_bucket(own, problem.key)
+    rows = rows.withColumn("_fold", split_bucket(own, problem.key, folds, FOLD_SALT))
     if "aft_survival" in candidates:
         rows = rows.withColumn(CENSOR, F.lit(1.0))
     rows = rows.withColumn("_test", bucket < test_percent)
@@ -210,7 +211,7 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
         total = (time.perf_counter() - started) / 60
         log.info("compared %d candidates on %d training rows: total fit time %.3f minutes",
                  len(active), stats["n"], total)
-        return Comparison(report, fold_df, total, models, scores, None, None, label_values)
+        return Comparison(report, fold_df, total, models, scores, label_values)
     finally:
         train.unpersist()
         test.unpersist()

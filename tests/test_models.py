@@ -89,3 +89,16 @@ def test_r2_of_route_means_is_a_fraction(spark, small_dir):
 def test_ensembles_beat_mean(spark, small_dir, name):
     pred = getattr(modeling, name)(spark, small_dir)
     assert r2_value(pred, "class", "prediction") > 0
+
+
+def test_saved_visit_model_reproduces_its_score(spark, small_dir):
+    from modelrank.plans.visits import VISIT_COLUMNS
+    from modelrank.functions.hashing import row_hash_bucket
+
+    report = {r.model: r for r in modeling.visit_duration_models(spark, small_dir).collect()}
+    assert report["aft_survival"].status == "skipped"
+    assert abs(report["linear_regression"].score - report["glm_regression"].score) < 1e-6
+    best = min((r for r in report.values() if r.rank is not None), key=lambda r: r.rank)
+    scored = modeling.score_visits_saved_model(spark, small_dir)
+    test_side = scored.where(row_hash_bucket(VISIT_COLUMNS) < 30)
+    assert abs(r2_value(test_side, "duration_s", "prediction") - best.score) < 1e-9
