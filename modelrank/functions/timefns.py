@@ -32,6 +32,11 @@ def epoch_seconds(text: Column) -> Column:
     return F.when(ok, seconds)
 
 
+def utc_date(t: Column) -> Column:
+    """UTC calendar date of epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int"))
+
+
 def hour_of_day(t: Column) -> Column:
     """Hour 0..23 of epoch seconds, in UTC."""
     return F.floor(F.pmod(t, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrank.functions.fields import int_or_null, split_fields, strip_quotes
-from modelrank.functions.timefns import epoch_seconds
+from modelrank.functions.timefns import epoch_seconds, utc_date
 
 N_FIELDS = 11
 HEADER_FIELD0 = "latitude"
@@ -223,7 +223,7 @@ def quality_summary(log: DataFrame) -> DataFrame:
         "src_file", "n",
         (F.col("first_in_file") == F.min("first_in_file").over(by_text)).cast("long").alias("n_first"),
         reject_reason(f).alias("reason"),
-        F.coalesce(F.to_date(F.timestamp_seconds(t)) < file_date, F.lit(False)).alias("late"),
+        F.coalesce(utc_date(t) < file_date, F.lit(False)).alias("late"),
     )
     first = F.col("n_first")
     reason = F.col("reason")

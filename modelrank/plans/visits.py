@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelrank.functions.timefns import half_hour_bucket, hour_bucket, hour_of_day, weekday
+from modelrank.functions.timefns import half_hour_bucket, hour_bucket, hour_of_day, utc_date, weekday
 from modelrank.operators import pings as P
 from modelrank.operators.sessions import (
     DEFAULT_CHUNK_SECONDS,
@@ -204,8 +204,7 @@ def hourly_ping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bus and UTC service date: reports, routes served, first and last report."""
     clean = P.clean_pings(log_table(spark, data_dir))
-    ts = F.timestamp_seconds("t")
-    return (clean.groupBy("bus_id", F.to_date(ts).alias("service_date"))
+    return (clean.groupBy("bus_id", utc_date(F.col("t")).alias("service_date"))
             .agg(F.count(F.lit(1)).alias("n_pings"),
                  F.count_distinct("route_id").alias("n_routes"),
                  F.timestamp_seconds(F.min("t")).alias("first_seen"),
