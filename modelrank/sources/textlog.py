@@ -25,16 +25,16 @@ LOG_SCHEMA = T.StructType([
 def read_log_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read raw log text from a folder, a glob or a list of paths.
 
-    Each line becomes a row with ``src_file`` (the file it came from) and ``line``
-    (without its newline; a trailing carriage return is kept, as in the feed).
-    ``line_id`` is a per-read sequence number (file name, then offset order is not
-    guaranteed by text sources, so ids are unique but only approximately ordered).
+    Each line becomes a row with ``src_file`` (the file it came from, from the file
+    source's metadata column) and ``line`` (without its newline; a trailing carriage
+    return is kept, as in the feed).  ``line_id`` is unique within the read; it grows
+    within each input split but is not a global arrival order.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.option("lineSep", "\n").text(path_list)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("src_file"),
+        F.col("_metadata.file_path").alias("src_file"),
         F.col("value").alias("line"),
     )
 
