@@ -112,3 +112,24 @@ def test_log_lines_to_visits(spark):
     assert got == [(11, "R1", "S1", 0, 8.5, 0), (11, "R1", "S1", 0, 8.5, 120), (22, "R2", "S3", 1, 23.5, 59)]
     shuffled = log.orderBy(F.rand(3)).repartition(3)
     assert sorted(tuple(r) for r in visits_from_log(shuffled).collect()) == got
+
+
+def test_copies_order_and_partitions_do_not_matter(spark):
+    # Made-up feed lines for three buses on two stops, with gaps around 120 s.
+    rng = random.Random(17)
+    lines = []
+    for bus in ("101", "202", "303"):
+        t = 8 * 3600
+        for _ in range(40):
+            t += rng.choice([20, 60, 120, 121, 400])
+            stop = rng.choice(["S1", "S2"])
+            hh, mm, ss = t // 3600, t % 3600 // 60, t % 60
+            lines.append("\t".join(["40.0", "-73.0", f"2026-03-05 {hh}:{mm}:{ss}", bus, "1.0", "0",
+                                    "IN_PROGRESS", "R9", "trip", "2.0", stop]))
+    base = [(i, "avl/2026-03-05/a.tsv", x) for i, x in enumerate(lines)]
+    copies = [(1000 + i, "avl/2026-03-06/b.tsv", x) for i, x in enumerate(rng.sample(lines, 30))]
+    schema = "line_id long, src_file string, line string"
+    want = sorted(tuple(r) for r in visits_from_log(spark.createDataFrame(base, schema)).collect())
+    noisy = spark.createDataFrame(base + copies, schema).orderBy(F.rand(9)).repartition(7)
+    assert sorted(tuple(r) for r in visits_from_log(noisy).collect()) == want
+    assert len(want) > 10
