@@ -235,4 +235,7 @@ def fit_predict(df: DataFrame, problem: Problem, name: str, id_col: str, finite:
         n_classes = max(2, train.agg(F.count_distinct(LABEL)).first()[0])
     facts = DataFacts(n_features=len(features), n_classes=n_classes)
     model = pipeline_for(name, features, facts, problem.hint).fit(train)
-    return model.transform(test).select(id_col, problem.label, F.col("prediction").cast("double"))
+    # The label comes back in the table's own type (the model reads a double copy).
+    label_type = df.schema[problem.label].dataType
+    return model.transform(test).select(id_col, F.col(problem.label).cast(label_type).alias(problem.label),
+                                        F.col("prediction").cast("double"))
