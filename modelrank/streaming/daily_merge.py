@@ -12,8 +12,9 @@ recomputes the visits of every key bucket the date touches from all stored dates
 (repeats across dates removed by line text) and overwrites those bucket partitions.
 Sessions extended, joined or split by the new lines (late lines, midnight crossings,
 copies in another day's file) are therefore replaced, untouched buckets keep their
-rows, and rerunning a date rewrites the same partitions with the same rows.  Partition
-overwrite is dynamic, so each run only replaces the partitions it writes.
+rows, and rerunning a date rewrites the same partitions with the same rows.  Writes use
+dynamic partition overwrite (as a write option, leaving the session untouched), so
+each run only replaces the partitions it writes.
 """
 
 from __future__ import annotations
@@ -49,8 +50,7 @@ def feed_dates(log: DataFrame) -> list[str]:
 def merge_date(spark: SparkSession, log: DataFrame, date: str, store_dir: str,
                buckets: int = DEFAULT_BUCKETS) -> None:
     """Process the files of one feed date and merge the visits they change."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    day = log.where(feed_date() == date)
+    day = log.where(feed_date() == date).persist()
     valid = day.select("line_id", "line").where(P.clean_condition())
     clean = (P.dedupe_lines(valid)
              .select("line", *[c.alias(n) for n, c in
@@ -58,9 +58,14 @@ def merge_date(spark: SparkSession, log: DataFrame, date: str, store_dir: str,
                      P.epoch_seconds(P.line_field(P.TIME)).alias("t"))
              .withColumn("bucket", _key_bucket(buckets))
              .withColumn("feed_date", F.lit(date)))
-    clean.write.mode("overwrite").partitionBy("feed_date").parquet(os.path.join(store_dir, "pings"))
-    (P.rejects(day).withColumn("feed_date", F.lit(date))
-     .write.mode("overwrite").partitionBy("feed_date").parquet(os.path.join(store_dir, "rejects")))
+    try:
+        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("feed_date").parquet(os.path.join(store_dir, "pings")))
+        (P.rejects(day).withColumn("feed_date", F.lit(date))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("feed_date").parquet(os.path.join(store_dir, "rejects")))
+    finally:
+        day.unpersist()
 
     # Read back from the partition just written rather than recomputing the cleaning;
     # at most `buckets` values reach the driver.
@@ -71,7 +76,9 @@ def merge_date(spark: SparkSession, log: DataFrame, date: str, store_dir: str,
     stored = spark.read.parquet(os.path.join(store_dir, "pings")).where(F.col("bucket").isin(touched))
     # Key and time are functions of the line text, so any copy's values will do.
     distinct_pings = stored.groupBy("line").agg(*[F.first(c).alias(c) for c in [*P.KEY_COLUMNS, "t"]])
-    visits_with_bucket(distinct_pings, buckets).write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(store_dir, "visits"))
+    (visits_with_bucket(distinct_pings, buckets).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(os.path.join(store_dir, "visits")))
 
 
 def visits_with_bucket(distinct_pings: DataFrame, buckets: int) -> DataFrame:
