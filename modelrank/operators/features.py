@@ -38,12 +38,11 @@ RESCALE_HINTS = ("NeuralN", "K-N")
 
 def frequency_codes(df: DataFrame, col: str) -> DataFrame:
     """Vocabulary of ``col``: ``value, n, code`` with the most frequent value code 0,
-    ties by value.  Nulls are ignored.  The counts are one aggregate; the ranking runs
-    over the vocabulary, whose size is the column's cardinality."""
+    ties by value.  Nulls are ignored.  The counts are one partial aggregate and the
+    ranking is distributed (:func:`rank_rows`), so no task holds the vocabulary."""
     counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
               .agg(F.count(F.lit(1)).alias("n")))
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("value"))) - 1
-    return counts.select("value", "n", rank.cast("double").alias("code"))
+    return rank_rows(counts, [F.desc("n"), F.asc("value")]).select("value", "n", "code")
 
 
 def index_label(df: DataFrame, label: str, output: str | None = None):
@@ -70,25 +69,32 @@ def non_numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, numeric)]
 
 
-def sorted_value_codes(df: DataFrame, col: str, ranges: int = 64) -> DataFrame:
-    """``value, code``: each distinct non-null value of ``col`` with its 0-based position
-    in ascending order, computed on the cluster.
+def rank_rows(df: DataFrame, order: Sequence, ranges: int = 64, name: str = "code") -> DataFrame:
+    """Add ``name``: the 0-based position of each row in ``order`` (rows must be
+    distinct in the ordering columns), computed on the cluster.
 
-    Distinct values are range-partitioned (contiguous, balanced slices of the sorted
-    order); per-range counts -- one row per range -- give each range its offset, and
-    a row number inside each range adds the rest.  No vocabulary reaches the driver,
-    so columns with a value per row (timestamps, ids) are fine.
+    Rows are range-partitioned on the ordering (contiguous, balanced slices); per-range
+    counts -- one row per range -- give each range its offset, and a row number inside
+    each range adds the rest.  Nothing but the range counts reaches a single task.
     """
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
-    ranged = values.repartitionByRange(ranges, "value").withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(
                    Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .select("_range", "_offset"))
-    local = F.row_number().over(Window.partitionBy("_range").orderBy("value")) - 1
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     # One row per range: a small side of proven size.
     return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
-            .select("value", (F.col("_offset") + F.col("_local")).cast("double").alias("code")))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("double"))
+            .drop("_range", "_local", "_offset"))
+
+
+def sorted_value_codes(df: DataFrame, col: str, ranges: int = 64) -> DataFrame:
+    """``value, code``: each distinct non-null value of ``col`` with its 0-based position
+    in ascending order, computed on the cluster (see :func:`rank_rows`), so columns
+    with a value per row (timestamps, ids) are fine."""
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
+    return rank_rows(values, [F.asc("value")], ranges).select("value", "code")
 
 
 def encode_categoricals(df: DataFrame) -> DataFrame:
