@@ -137,8 +137,14 @@ def visit_stream(lines: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a Parquet folder (on any file system Spark writes to) if it is missing."""
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(path)
+
+
 def _source(spark: SparkSession, landing_dir: str, control_dir: str, files_per_batch: int) -> DataFrame:
-    os.makedirs(control_dir, exist_ok=True)
+    _ensure_folder(spark, control_dir)
+    _ensure_folder(spark, landing_dir)
     data = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir).withColumn("_end", F.lit(False)))
     end = (spark.readStream.schema(LOG_SCHEMA).parquet(control_dir).withColumn("_end", F.lit(True)))
@@ -176,7 +182,6 @@ def start(spark: SparkSession, landing_dir: str, job_dir: str, files_per_batch:
 def drain(spark: SparkSession, landing_dir: str, job_dir: str) -> None:
     """Mark the end of input and run the stream until every session is emitted."""
     control = os.path.join(job_dir, "control")
-    os.makedirs(control, exist_ok=True)
     end = spark.createDataFrame([(-1, "end-of-input", "")], LOG_SCHEMA)
     end.coalesce(1).write.mode("append").parquet(control)
     for query in start(spark, landing_dir, job_dir):
