@@ -16,10 +16,13 @@ mid-file.  A *clean* ping is a distinct line text that is well formed, not a hea
 and whose time, bus id and direction parse.  Repeated texts count once: a copy of a
 line carries no new information however far away it arrives.
 
-All checks are column expressions of the line alone, so they run before the single
-shuffle that removes repeats, and that shuffle carries only the line and its id.  The
-repeat removal is an aggregation, so copies are collapsed map-side before they are
-shuffled, which keeps a heavily repeated line from landing whole on one task.
+All checks are column expressions of the line alone.  The cheap shape checks (field
+count, header) run before the single shuffle that removes repeats, which carries only
+the line and its id; parsing times and ids runs after it, once per distinct text and
+in parallel over the reduce tasks.  The repeat removal is an aggregation, so copies
+are collapsed map-side before they are shuffled, which keeps a heavily repeated line
+from landing whole on one task.  Quarantine jobs (rejects) filter to bad lines first,
+since those are few.
 """
 
 from __future__ import annotations
