@@ -102,3 +102,11 @@ def test_saved_visit_model_reproduces_its_score(spark, small_dir):
     scored = modeling.score_visits_saved_model(spark, small_dir)
     test_side = scored.where(row_hash_bucket(VISIT_COLUMNS) < 30)
     assert abs(r2_value(test_side, "duration_s", "prediction") - best.score) < 1e-9
+
+
+def test_late_bus_notes_mostly_flagged(spark, medium_dir):
+    scored = text.text_classifier(spark, medium_dir)
+    notes = spark.read.parquet(os.path.join(medium_dir, "rider_notes.parquet")).select("note_id", "text")
+    late = scored.join(notes, "note_id").where(F.lower("text").rlike("late|missing|never came|no bus"))
+    n = late.count()
+    assert n > 0 and late.where(F.col("prediction") == 1.0).count() >= 0.7 * n
