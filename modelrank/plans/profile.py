@@ -96,7 +96,8 @@ def profile_of(df: DataFrame, cols: list[str]) -> DataFrame:
         # One statistics pass (ranges, counts, deviations, pairwise correlations)
         # feeds all four profiles.
         stats = PR.column_stats(cached, cols, pairs=True)
-        hist = PR.histogram(cached, cols, stats=stats).select(
+        hist_counts, grid_counts = PR.binned_profile(cached, cols, stats=stats)
+        hist = hist_counts.select(
             F.lit("histogram").alias("section"), F.col("feature").alias("feature_x"),
             F.lit(None).cast("string").alias("feature_y"), F.col("bin").alias("bin_x"),
             F.lit(None).cast("int").alias("bin_y"), F.col("lo").alias("x"), F.col("n").cast("double").alias("value"))
@@ -108,7 +109,7 @@ def profile_of(df: DataFrame, cols: list[str]) -> DataFrame:
             F.lit("correlation").alias("section"), "feature_x", "feature_y",
             F.lit(None).cast("int").alias("bin_x"), F.lit(None).cast("int").alias("bin_y"),
             F.lit(None).cast("double").alias("x"), F.col("r").alias("value"))
-        grid = PR.pair_grid(cached, cols, stats=stats).select(
+        grid = grid_counts.select(
             F.lit("pair_grid").alias("section"), "feature_x", "feature_y", "bin_x", "bin_y",
             F.lit(None).cast("double").alias("x"), F.col("n").cast("double").alias("value"))
         result = hist.unionByName(dens).unionByName(corr).unionByName(grid)
