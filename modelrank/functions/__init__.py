@@ -7,11 +7,12 @@ from modelrank.functions.timefns import (
     half_hour_bucket,
     hour_bucket,
     hour_of_day,
+    utc_date,
     weekday,
 )
 
 __all__ = [
     "field", "int_or_null", "split_fields", "strip_quotes",
     "hash_bucket", "row_hash_bucket",
-    "epoch_seconds", "half_hour_bucket", "hour_bucket", "hour_of_day", "weekday",
+    "epoch_seconds", "half_hour_bucket", "hour_bucket", "hour_of_day", "utc_date", "weekday",
 ]
