@@ -247,3 +247,28 @@ def visits_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "visits-text")
     write_joined_text(stop_visits(spark, data_dir), path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+GAP_CHOICES = (60, 120, 300)
+
+
+def visit_gap_sensitivity(spark: SparkSession, data_dir: str, gaps: tuple[int, ...] = GAP_CHOICES) -> DataFrame:
+    """How the visit table depends on the session gap: per gap (seconds) and route,
+    the number of visits and their exact median duration.
+
+    A planner choosing the gap sees how many visits split or merge as it grows.  The
+    clean pings are computed once; each gap reuses them.
+    """
+    from modelrank.operators.quantiles import grouped_quantiles
+
+    clean = P.clean_pings(log_table(spark, data_dir)).select(*P.KEY_COLUMNS, "t")
+    per_gap = [visits_from_clean_pings(clean, gap=g).select(F.lit(g).alias("gap_s"), "route_id", "duration_s")
+               for g in gaps]
+    visits = per_gap[0]
+    for more in per_gap[1:]:
+        visits = visits.unionByName(more)
+    counts = visits.groupBy("gap_s", "route_id").agg(F.count(F.lit(1)).alias("n_visits"))
+    medians = grouped_quantiles(visits, ["gap_s", "route_id"], F.col("duration_s").cast("double"), [0.5],
+                                ["median_duration_s"]).drop("_n")
+    return counts.join(medians, ["gap_s", "route_id"]).select(
+        F.col("gap_s").cast("int"), "route_id", "n_visits", "median_duration_s")

@@ -133,3 +133,17 @@ def test_copies_order_and_partitions_do_not_matter(spark):
     noisy = spark.createDataFrame(base + copies, schema).orderBy(F.rand(9)).repartition(7)
     assert sorted(tuple(r) for r in visits_from_log(noisy).collect()) == want
     assert len(want) > 10
+
+
+def test_gap_sensitivity_matches_visits(spark, small_dir):
+    from modelrank.plans.visits import stop_visits, visit_gap_sensitivity
+
+    rows = visit_gap_sensitivity(spark, small_dir).collect()
+    assert {r.gap_s for r in rows} == {60, 120, 300}
+    at_120 = {r.route_id: r.n_visits for r in rows if r.gap_s == 120}
+    counts: dict = {}
+    for v in stop_visits(spark, small_dir).collect():
+        counts[v.route_id] = counts.get(v.route_id, 0) + 1
+    assert at_120 == counts
+    total = {g: sum(r.n_visits for r in rows if r.gap_s == g) for g in (60, 120, 300)}
+    assert total[60] >= total[120] >= total[300]
