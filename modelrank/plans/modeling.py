@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from modelrank.operators.dataset import CLASSIFICATION, REGRESSION, Problem, complete_condition
 from modelrank.operators.features import anova_selector
 from modelrank.operators.models import (
-    OPTIONAL_CLASSIFIERS,
     STAGE_NAMES,
     STANDARD_CLASSIFIERS,
     STANDARD_REGRESSORS,
