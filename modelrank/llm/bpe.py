@@ -20,6 +20,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -198,7 +199,7 @@ class Encoder:
     def __init__(self, pairs: BytePairs, lexicon: Lexicon | None = None):
         self.pairs, self.lexicon = pairs, lexicon
         self._split = regex.compile(WORD_PATTERN)
-        self._words = PieceCache(lambda w: struct.pack(f"<{len(ids := pairs.merge(w.encode()))}I", *ids), 100_000)
+        self._words = PieceCache(lambda w: struct.pack(f"<{len(ids := pairs.merge(w.encode()))}I", *ids), 60_000)
         self._pieces = PieceCache(lambda piece: self._piece(" " + piece))
 
     def encode(self, text: str) -> bytes:
@@ -231,6 +232,12 @@ class Encoder:
         return self.exact(piece) if found is None else found
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, lexicon: str | None) -> Encoder:
+    """One encoder for all tasks of a worker process, so that they share what it has met."""
+    return Encoder(BytePairs(tokenizer_json), Lexicon(SparkFiles.get(lexicon)) if lexicon else None)
+
+
 def frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[str]:
     """The ``size`` words (cut at spaces, with the space before them) that are most frequent.
 
@@ -282,7 +289,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", l
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(BytePairs(shared.value), Lexicon(SparkFiles.get(lexicon)) if lexicon else None)
+        encoder = _encoder(shared.value, lexicon)
         for batch in batches:
             yield pa.array([encoder.encode(t) for t in batch.to_pylist()], pa.binary())
 

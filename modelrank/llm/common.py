@@ -77,7 +77,7 @@ class PieceCache(dict):
     Pieces over 64 characters are computed each time, so the memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 300_000):
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 150_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

@@ -29,14 +29,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def linked_components(members: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def pairs_by_key(open_items: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a ``key`` but not a ``component``."""
+    return (open_items.toDF("key", "a", "of_a").join(open_items.toDF("key", "b", "of_b"), "key").where("of_a < of_b")
+            .select("a", "b").distinct())
+
+
+def linked_components(members: DataFrame, find_links: Callable[[DataFrame], DataFrame],
+                      open_pairs: Callable[[DataFrame], DataFrame] = pairs_by_key) -> DataFrame:
     """Connected components of items, given keys that every linked pair has in common.
 
     ``members`` has columns ``key`` and ``id``.  ``find_links`` keeps those rows of a table of
     pairs (``a``, ``b``) that are linked.  Every item is first compared with one item that it
     shares keys with.  That joins most groups of copies without listing their pairs.  After
     that only pairs that share a key and are not yet connected have to be compared, so no link
-    between two components is missed.  Items without a link are not returned.
+    between two components is missed.  ``open_pairs`` lists them from ``key``, ``id`` and
+    ``component``; it may leave out pairs that cannot be linked.  Items without a link are not
+    returned.
     """
     shared = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
     members = saved(members.join(shared.select("key", "first"), "key").distinct())
@@ -46,9 +55,7 @@ def linked_components(members: DataFrame, find_links: Callable[[DataFrame], Data
     labels = connected_components(links)
 
     labelled = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    # Keys whose items are all connected are done.
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    left = labelled.join(mixed.select("key"), "key")
-    pairs = (left.toDF("key", "a", "of_a").join(left.toDF("key", "b", "of_b"), "key").where("of_a < of_b")
-             .select("a", "b").distinct())
-    more = saved(find_links(pairs))
-    return labels if more.isEmpty() else connected_components(links.select("a", "b").union(more.select("a", "b")))
+    more = saved(find_links(open_pairs(saved(labelled.join(mixed.select("key"), "key")))))
+    return labels if more.isEmpty() else connected_components(links.union(more))

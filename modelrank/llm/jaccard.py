@@ -13,18 +13,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrank.llm.common import PieceCache, saved, whole_text
 from modelrank.llm.components import linked_components
 
 WORDS = 5
-_NO_DOC = 65535
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -56,70 +55,91 @@ class Shingler:
         return np.unique(_mix(total))
 
 
-def _find_shared(docs: DataFrame) -> DataFrame:
-    """For each document its number of shingles and how many of them other documents have.
+_PACKED = pa.schema([("batch", pa.string()), ("range", pa.int32()), ("hashes", pa.binary()), ("owned", pa.binary()), ("common", pa.binary()),
+                     ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("known", pa.list_(pa.int64())), ("digests", pa.list_(pa.string()))])
+_FOUND = pa.schema([("batch", pa.string()), ("places", pa.list_(pa.int32())), ("found", pa.list_(pa.int64())),
+                    *[_PACKED.field(name) for name in ("ids", "sizes", "known", "digests")]])
 
-    Shingles travel as packed arrays, one row for each batch of documents and range of
-    hashes.  A shingle that several documents of a batch have is sent once for all of them,
-    so a frequent one costs as many entries as there are batches.
-    """
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _packed_bits(hashes: np.ndarray) -> bytes:
+    """The low 24 bits of each hash."""
+    return hashes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+
+
+def _pack(ranges: int):
+    """Shingle hashes of up to 4096 documents at a time, one row for each range of hashes.
+
+    A row holds 24 bits of every hash, document by document, and how many each document has.
+    Equal bits of different shingles only let a document pass, which is found out later.  A
+    shingle that several of the documents have is listed once as common, so a frequent one
+    costs as many entries as there are batches.  A last row describes the documents.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
+        shingles, number = Shingler(), 0
         for records in batches:
             for at in range(0, len(records), 4096):
                 part = records.slice(at, 4096)
                 sets = [shingles(t) for t in part.column(1).to_pylist()]
-                sizes = np.array([len(s) for s in sets], np.int64)
+                sizes = [len(x) for x in sets]
                 hashes = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
+                owner = np.repeat(np.arange(len(sets)), sizes)
                 order = np.argsort(hashes, kind="stable")
-                hashes, owner = hashes[order], owner[order]
-                first = np.append(True, hashes[1:] != hashes[:-1]) if len(hashes) else np.array([], bool)
-                starts = np.flatnonzero(first)
-                several = np.diff(np.append(starts, len(hashes))) > 1
-                known = np.bincount(owner[np.repeat(several, np.diff(np.append(starts, len(hashes))))], minlength=len(sets))
-                owner = np.where(several, np.uint16(_NO_DOC), owner[starts]).astype(np.uint16)
-                hashes = hashes[starts]
-                cuts = np.searchsorted(hashes >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(ranges))
-                batch = uuid4().hex
-                rows = [{"batch": batch, "range": -1, "ids": part.column(0).to_pylist(), "sizes": sizes.tolist(), "known": known.tolist()}]
-                # Within a range 32 bits of a hash are enough: equal ones only let a document pass.
-                rows += [{"batch": batch, "range": r, "hashes": hashes[a:b].astype(np.uint32).tobytes(), "owners": owner[a:b].tobytes()}
-                         for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    def count(table: pa.Table) -> pa.Table:
-        """How many shingles of each document occur in another batch."""
-        rows = table.to_pylist()
-        hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in rows])
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        same = np.append(False, hashes[1:] == hashes[:-1])
-        shared = np.empty(len(hashes), bool)
-        shared[order] = same | np.append(same[1:], False)
-        out, at = [], 0
-        for r in rows:
-            owners = np.frombuffer(r["owners"], np.uint16)
-            found = owners[shared[at:at + len(owners)] & (owners != _NO_DOC)]
-            at += len(owners)
-            if len(found):
-                docs_found, n = np.unique(found, return_counts=True)
-                out.append({"batch": r["batch"], "docs": docs_found.tolist(), "n": n.tolist()})
-        return pa.Table.from_pylist(out, pa.schema([("batch", pa.string()), ("docs", pa.list_(pa.int32())), ("n", pa.list_(pa.int64()))]))
-
-    schema = pa.schema([("batch", pa.string()), ("range", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()),
-                        ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("known", pa.list_(pa.int64()))])
-    # Saved, because a batch that is packed again gets another name.
-    packs = saved(docs.mapInArrow(pack, "batch string, range int, hashes binary, owners binary, ids array<long>, sizes array<long>, known array<long>"))
-    found = (packs.where("range >= 0").select("batch", "range", "hashes", "owners").groupBy("range")
-             .applyInArrow(count, "batch string, docs array<int>, n array<long>")
-             .select("batch", F.explode(F.arrays_zip("docs", "n")).alias("x")).groupBy("batch", F.col("x.docs").alias("place"))
-             .agg(F.sum("x.n").alias("found")))
-    own = packs.where("range < 0").select("batch", F.posexplode(F.arrays_zip("ids", "sizes", "known")).alias("place", "x"))
+                same = hashes[order][1:] == hashes[order][:-1]
+                several = np.zeros(len(hashes), bool)
+                several[order[1:][same]] = several[order[:-1][same]] = True
+                common = np.unique(hashes[several])
+                alone, owners = hashes[~several], owner[~several]
+                place = lambda x: ((x >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(place(alone), kind="stable")
+                alone, owners = alone[order], owners[order]
+                cuts = np.searchsorted(place(alone), np.arange(ranges + 1))
+                common_cuts = np.searchsorted(place(common), np.arange(ranges + 1))
+                # The same name if a lost executor's task runs again.
+                name, number = f"{TaskContext.get().partitionId()}-{number}", number + 1
+                rows = [{"batch": name, "range": r, "hashes": _packed_bits(alone[a:b]), "common": _packed_bits(common[c:d]),
+                         "owned": np.bincount(owners[a:b], minlength=len(sets)).astype(np.uint16).tobytes()}
+                        for r, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], common_cuts, common_cuts[1:])) if b > a or d > c]
+                rows.append({"batch": name, "range": -1 - number % ranges, "ids": part.column(0).to_pylist(), "sizes": sizes,
+                             "known": np.bincount(owner[several], minlength=len(sets)).tolist(),
+                             "digests": [hashlib.blake2b(x.tobytes(), digest_size=16).hexdigest() for x in sets]})
+                yield pa.RecordBatch.from_pylist(rows, _PACKED)
+    return pack
+
+
+def _count_shared(table: pa.Table) -> pa.Table:
+    """For each document of each batch, how many of its shingles another batch has too."""
+    rows = table.to_pylist()
+    if rows[0]["range"] < 0:
+        return pa.Table.from_pylist([{k: r.get(k) for k in _FOUND.names} for r in rows], _FOUND)
+    blocks = [np.frombuffer(r[name], np.uint8).reshape(-1, 3) for name in ("hashes", "common") for r in rows]
+    bits = np.concatenate(blocks).astype(np.uint32) @ np.array([1, 1 << 8, 1 << 16], np.uint32)
+    shared = (np.bincount(bits, minlength=1 << 24) > 1)[bits] if len(bits) > 1 << 20 else np.isin(bits, _repeated(bits))
+    out, at = [], 0
+    for r in rows:
+        owner = np.repeat(np.arange(len(r["owned"]) // 2), np.frombuffer(r["owned"], np.uint16))
+        places, found = np.unique(owner[shared[at:at + len(owner)]], return_counts=True)
+        at += len(owner)
+        out.append({"batch": r["batch"], "places": places.tolist(), "found": found.tolist()})
+    return pa.Table.from_pylist(out, _FOUND)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.unique(values[1:][values[1:] == values[:-1]])
+
+
+def _find_shared(docs: DataFrame) -> DataFrame:
+    """For each document the size and digest of its set, and how much of it others may have."""
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = "ids array<long>, sizes array<long>, known array<long>, digests array<string>"
+    packs = docs.mapInArrow(_pack(ranges), f"batch string, range int, hashes binary, owned binary, common binary, {kinds}")
+    rows = saved(packs.groupBy("range").applyInArrow(_count_shared, f"batch string, places array<int>, found array<long>, {kinds}"))
+    found = (rows.where("places is not null").select("batch", F.explode(F.arrays_zip("places", "found")).alias("x"))
+             .groupBy("batch", F.col("x.places").alias("place")).agg(F.sum("x.found").alias("found")))
+    own = rows.where("ids is not null").select("batch", F.posexplode(F.arrays_zip("ids", "sizes", "known", "digests")).alias("place", "x"))
     return own.join(found, ["batch", "place"], "left").select(
-        F.col("x.ids").alias("doc_id"), F.col("x.sizes").alias("n_shingles"), (F.col("x.known") + F.coalesce("found", F.lit(0))).alias("n_shared"))
+        F.col("x.ids").alias("doc_id"), F.col("x.sizes").alias("n_shingles"), F.col("x.digests").alias("digest"),
+        (F.col("x.known") + F.coalesce("found", F.lit(0))).alias("n_shared"))
 
 
 def band_edges(size: int) -> list[int]:
@@ -153,15 +173,13 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _with_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = Shingler()
     for records in batches:
         for at in range(0, len(records), 1000):
             part = records.slice(at, 1000)
-            sets = [shingles(t) for t in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                part.column(0), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() for s in sets]),
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "digest", "shingles"])
+            sets = [shingles(t).view(np.int64) for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
 def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -175,10 +193,11 @@ def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(text).alias("text"))
     counts = saved(_find_shared(docs))
-    likely = counts.where("n_shingles > 0 and 4 * n_shared >= 3 * n_shingles and doc_id is not null").select("doc_id").distinct()
-    sets = saved(docs.join(likely, "doc_id").mapInArrow(_with_signatures, "doc_id long, digest string, shingles array<long>"))
+    likely = counts.where("n_shingles > 0 and 4 * n_shared >= 3 * n_shingles and doc_id is not null")
     # Equal sets form a class, named after its smallest document.
-    classes = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min_by("shingles", "doc_id").alias("shingles")))
+    members_of = likely.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    first = docs.join(members_of.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+    classes = saved(first.mapInArrow(_with_shingles, "id long, shingles array<long>"))
 
     @F.arrow_udf("array<long>")
     def named(column: pa.Array) -> pa.Array:
@@ -192,9 +211,27 @@ def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         joined = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("both", both)
         return joined.where("100 * both >= 75 * (size(set_a) + size(set_b) - both)").select("a", "b")
 
-    found = linked_components(members, similar)
-    named_classes = classes.select("digest", "id").join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    components = sets.select("doc_id", "digest").join(named_classes, "digest").groupBy("doc_id").agg(F.min("component").alias("component"))
+    def open_pairs(items: DataFrame) -> DataFrame:
+        """Pairs that can be similar, by their rarest shingles.
+
+        With all shingles in one order, rarest first, two similar sets have one in common
+        before either runs out of shingles that it may lack.  Edited copies of one text differ
+        in rare shingles, so few of their pairs are left.
+        """
+        rows = items.select("id", "component").distinct().join(classes, "id").select(
+            "id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+        known = rows.groupBy("shingle").agg(F.count("*").alias("sets"))
+        place = F.row_number().over(Window.partitionBy("id").orderBy("sets", "shingle"))
+        rows = rows.join(known, "shingle").withColumn("place", place).where("sets > 1 and place <= n - ceil(0.75 * n) + 1")
+        rows = rows.select("shingle", "id", "component", "n", "place")
+        least = F.ceil((F.col("n_a") + F.col("n_b")) * 3 / 7 - 1e-9)  # shingles that similar sets of these sizes share
+        return (rows.toDF("shingle", "a", "of_a", "n_a", "place_a").join(rows.toDF("shingle", "b", "of_b", "n_b", "place_b"), "shingle")
+                .where((F.col("of_a") < F.col("of_b")) & (F.col("place_a") <= F.col("n_a") - least + 1) & (F.col("place_b") <= F.col("n_b") - least + 1))
+                .select("a", "b").distinct())
+
+    found = linked_components(members, similar, open_pairs)
+    named_classes = members_of.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    components = likely.select("doc_id", "digest").join(named_classes, "digest").groupBy("doc_id").agg(F.min("component").alias("component"))
     return counts.join(components, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

@@ -32,6 +32,10 @@ class WordTable(dict):
         self.signs = np.zeros((limit, _BITS), np.int8)
         self.letters = np.zeros(limit, np.uint16)
 
+    def clear(self) -> None:
+        super().clear()
+        self.signs[:] = 0
+
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         if row >= self.limit:
@@ -39,7 +43,9 @@ class WordTable(dict):
         plain = word.lower().translate(_DIGITS).strip(".,;:!?\"'()[]")
         digest = hashlib.blake2b(plain.encode(), digest_size=26).digest()
         self.hashes[row] = int.from_bytes(digest[:8], "little") | 1
-        self.signs[row] = np.unpackbits(np.frombuffer(digest[8:24], np.uint8)).astype(np.int8) * 2 - 1
+        # Marks without letters or digits, such as table borders, say nothing about a line.
+        if any(map(str.isalnum, plain)):
+            self.signs[row] = np.unpackbits(np.frombuffer(digest[8:24], np.uint8)).astype(np.int8) * 2 - 1
         self.letters[row] = 0x80 + int.from_bytes(digest[24:], "little") % 0x700  # two bytes in UTF-8
         return row
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -38,14 +40,18 @@ class PrefixCounter:
         self.pairs = pairs
         names = pairs.token_bytes()
         ends = {i for name, i in pairs.vocab.items() if name.endswith(pairs.suffix)}
-        self.inner = {names[i]: i for i in pairs.vocab.values() if i not in ends}
-        self.final = {names[i]: i for i in ends}
-        self.longest = max(map(len, names.values()))
+        # All tokens that end at a position of a word, each with its id inside a word and at its end.
+        forms: dict[bytes, list[int]] = {}
+        for token in pairs.vocab.values():
+            forms.setdefault(names[token], [-1, -1])[token in ends] = token
+        self._tokens = ahocorasick.Automaton()
+        for data, ids in forms.items():
+            self._tokens.add_word(data.decode("latin-1"), (len(data), *ids))
+        self._tokens.make_automaton()
         self._ends, self._names = ends, names
         self._split = regex.compile(WORD_PATTERN)
-        self._fits = PieceCache(self._check, 1_000_000)
-        self._words = PieceCache(self._word, 100_000)
-        self._prefixes: dict[bytes, tuple[int, int, int]] = {}
+        self._fits = PieceCache(self._check, 600_000)
+        self._words = PieceCache(self._word, 80_000)
         self._pieces = PieceCache(self._piece)
 
     def steps(self, text: str) -> bytes:
@@ -64,36 +70,24 @@ class PrefixCounter:
         tokens = [right] if left < 0 else [left, right]
         return self.pairs.merge_ids([s for t in tokens for s in self._symbols(t)]) == tokens
 
-    def _extend(self, data: bytes, end: int, states: list[tuple[int, int, int]]) -> tuple[int, int, int]:
-        """Last token and token count of ``data[:end]`` inside a word, and its count as a whole word.
+    def _word(self, word: str) -> list[int]:
+        """Token count of every prefix of a word, each taken as a whole word.
 
-        Only one last token fits the tokens before it, whatever follows, so ``states``, the
-        results for the shorter prefixes, decide.
+        For each prefix inside a word, only one last token fits the tokens before it, whatever
+        follows, so the results for shorter prefixes decide.
         """
-        found = []
-        for tokens in (self.inner, self.final):
-            for start in range(max(0, end - self.longest), end):
-                token = tokens.get(data[start:end])
-                if token is not None and self._fits[states[start][0] + 1 << 24 | token]:
-                    found += token, states[start][1] + 1
-                    break
-        return found[0], found[1], found[3]
-
-    def _word(self, word: str) -> list[int]:
-        """Token count of every prefix of a word, each taken as a whole word."""
-        data, states, known = word.encode(), [(-1, 0, 0)], self._prefixes
-        for end in range(1, len(data) + 1):
-            state = known.get(data[:end]) if end <= 32 else None
-            if state is None:
-                state = self._extend(data, end, states)
-                if end <= 32:
-                    if len(known) >= 400_000:
-                        known.clear()
-                    known[data[:end]] = state
-            states.append(state)
+        data, fits = word.encode(), self._fits
+        last, count, whole = [-1] * (len(data) + 1), [0] * (len(data) + 1), [0] * (len(data) + 1)
+        for end, (size, inner, final) in self._tokens.iter(data.decode("latin-1")):
+            end += 1
+            before = last[end - size] + 1 << 24
+            if final >= 0 and fits[before | final]:
+                whole[end] = count[end - size] + 1
+            if inner >= 0 and fits[before | inner]:
+                last[end], count[end] = inner, count[end - size] + 1
         if len(data) == len(word):
-            return [count for _, _, count in states[1:]]
-        return [states[end][2] for end in accumulate(len(c.encode()) for c in word)]
+            return whole[1:]
+        return [whole[end] for end in accumulate(len(c.encode()) for c in word)]
 
     def _counts(self, text: str) -> list[int]:
         """Counts at the prefixes of a normalised text without added tokens."""
@@ -145,6 +139,12 @@ class PrefixCounter:
         return out
 
 
+@lru_cache(maxsize=1)
+def _counter(tokenizer_json: str) -> PrefixCounter:
+    """One counter for all tasks of a worker process, so that they share what it has learnt."""
+    return PrefixCounter(BytePairs(tokenizer_json))
+
+
 def add_prefix_counts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``token_steps``, the changes of the token count by character.
 
@@ -157,7 +157,7 @@ def add_prefix_counts(docs: DataFrame, tokenizer_file: str, text: str = "text")
 
     @F.arrow_udf("binary")
     def steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(BytePairs(shared.value))
+        counter = _counter(shared.value)
         for batch in batches:
             yield pa.array([counter.steps(t) for t in batch.to_pylist()], pa.binary())
 
