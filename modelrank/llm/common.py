@@ -72,19 +72,26 @@ def hash_position(*columns: Column) -> Column:
 
 
 class PieceCache(dict):
-    """Results per distinct piece of text, emptied when ``limit`` entries are reached.
+    """Results per distinct piece of text, for the pieces met most recently.
 
-    Pieces over 64 characters are computed each time, so the memory stays bounded.
+    When ``limit`` entries are reached they become the older half, from which those that are
+    met again come back.  Pieces over 64 characters are computed each time, so the memory
+    stays bounded.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 150_000):
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
+        self.older: dict = {}
 
     def __missing__(self, piece: Hashable) -> Any:
-        value = self.compute(piece)
-        if not hasattr(piece, "__len__") or len(piece) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[piece] = value
+        value = self.older.get(piece, self)
+        if value is self:
+            value = self.compute(piece)
+            if hasattr(piece, "__len__") and len(piece) > 64:
+                return value
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = value
         return value
