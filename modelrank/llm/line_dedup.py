@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelrank.llm.common import SPACES, packed, saved, unpacked, whole_text
@@ -25,35 +27,48 @@ _BITS = 128
 class WordTable(dict):
     """A row of hashes for each word; lower case, digits alike, no punctuation at the ends."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
+        self._new: list[bytes] = []
         self.hashes = np.zeros(limit, np.uint64)
         self.signs = np.zeros((limit, _BITS), np.int8)
         self.letters = np.zeros(limit, np.uint16)
 
-    def clear(self) -> None:
-        super().clear()
-        self.signs[:] = 0
-
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
-        if row >= self.limit:
-            raise OverflowError("clear the table between chunks")
         plain = word.lower().translate(_DIGITS).strip(".,;:!?\"'()[]")
-        digest = hashlib.blake2b(plain.encode(), digest_size=26).digest()
-        self.hashes[row] = int.from_bytes(digest[:8], "little") | 1
         # Marks without letters or digits, such as table borders, say nothing about a line.
-        if any(map(str.isalnum, plain)):
-            self.signs[row] = np.unpackbits(np.frombuffer(digest[8:24], np.uint8)).astype(np.int8) * 2 - 1
-        self.letters[row] = 0x80 + int.from_bytes(digest[24:], "little") % 0x700  # two bytes in UTF-8
+        sign = plain.isalnum() or any(map(str.isalnum, plain))
+        self._new.append(hashlib.blake2b(plain.encode(), digest_size=26).digest() + bytes([sign]))
         return row
 
+    def rows(self, lines: list[list[str]], size: int) -> np.ndarray:
+        """Row numbers of all words of ``lines``, ``size`` together."""
+        if len(self) + size > self.limit:
+            if size > self.limit:  # one very long line
+                self.__init__(size)
+            self.clear()
+        start = len(self)
+        found = np.fromiter(map(self.__getitem__, chain.from_iterable(lines)), np.int64, size)
+        new = np.frombuffer(b"".join(self._new), np.uint8).reshape(-1, 27)
+        self._new, end = [], len(self)
+        self.hashes[start:end] = new[:, :8].copy().view(np.uint64)[:, 0] | np.uint64(1)
+        self.signs[start:end] = (np.unpackbits(new[:, 8:24], axis=1).astype(np.int8) * 2 - 1) * new[:, 26:].astype(np.int8)
+        self.letters[start:end] = 0x80 + new[:, 24:26].copy().view(np.uint16)[:, 0] % 0x700  # two bytes in UTF-8
+        return found
+
+
+@lru_cache(maxsize=1)
+def _table() -> WordTable:
+    """One table for all tasks of a worker process."""
+    return WordTable()
+
 
 def _describe(lines: list[list[str]], table: WordTable) -> tuple[list[int], np.ndarray, list[str]]:
     """Hash, SimHash blocks and edit string (one letter per word) of each line of words."""
     sizes = np.array([len(words) for words in lines])
-    rows = np.fromiter((table[w] for words in lines for w in words), np.int64, sizes.sum())
+    rows = table.rows(lines, int(sizes.sum()))
     starts = np.cumsum(sizes) - sizes
     places = np.arange(len(rows)) - np.repeat(starts, sizes)
     turned = table.hashes[rows] * (places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
@@ -70,15 +85,10 @@ _LINE = "doc_id long, line int, hash long, b0 int, b1 int, b2 int, b3 int, lette
 
 def _lines(min_words: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable()
+        table = _table()
         names = [x.split()[0] for x in _LINE.split(", ")]
 
         def described(where: list[tuple[int, int]], lines: list[list[str]]) -> pa.RecordBatch:
-            nonlocal table
-            if len(table) + sum(map(len, lines)) > table.limit:
-                table.clear()
-            if sum(map(len, lines)) > table.limit:  # one very long line
-                table = WordTable(sum(map(len, lines)))
             hashes, blocks, letters = _describe(lines, table)
             columns = [pa.array([d for d, _ in where], pa.int64()), pa.array([n for _, n in where], pa.int32()), pa.array(hashes, pa.int64()),
                        *[pa.array(blocks[:, i]) for i in range(4)], pa.array(letters)]
@@ -119,12 +129,32 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     members = distinct.select("id", F.explode(keys).alias("key"))
 
     def alike(pairs: DataFrame) -> DataFrame:
-        side = lambda name: distinct.select(F.col("id").alias(name), F.col("x.letters").alias(f"line_{name}"))
+        side = lambda name: distinct.select(F.col("id").alias(name), F.col("x").alias(f"x_{name}"))
         joined = pairs.join(side("b"), "b").join(side("a"), "a")
-        most = f"int({1 - similarity:.6f} * greatest(length(line_a), length(line_b)) + 1e-9)"
-        return joined.where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b")
-
-    groups = linked_components(members, alike)
+        block = " or ".join(f"x_a.b{i} = x_b.b{i}" for i in range(4))
+        most = f"int({1 - similarity:.6f} * greatest(length(x_a.letters), length(x_b.letters)) + 1e-9)"
+        return joined.where(block).where(f"levenshtein(x_a.letters, x_b.letters, {most}) >= 0").select("a", "b")
+
+    def open_pairs(items: DataFrame) -> DataFrame:
+        """Pairs that can be alike, by their rarest words.
+
+        A line that differs in ``d`` words has one of its ``d + 1`` rarest in common with the
+        other.  A word that repeats in a line counts as several.
+        """
+        words = items.select("id", "component").distinct().join(distinct, "id").select(
+            "id", "component", F.length("x.letters").alias("n"), F.explode(F.split("x.letters", "")).alias("letter"))
+        words = words.where("letter <> ''").withColumn("again", F.row_number().over(Window.partitionBy("id", "letter").orderBy("n")))
+        known = words.groupBy("letter", "again").agg(F.count("*").alias("lines"))
+        place = F.row_number().over(Window.partitionBy("id").orderBy("lines", "letter", "again"))
+        # The other line may be longer by the factor 1 / similarity.
+        most = F.floor(F.col("n") * (1 - similarity) / similarity + 1e-9) + 1
+        rare = words.join(known, ["letter", "again"]).withColumn("place", place).where((F.col("place") <= most) & (F.col("lines") > 1))
+        rare = rare.select("letter", "again", "id", "component", "n")
+        near = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
+        return (rare.toDF("letter", "again", "a", "of_a", "n_a").join(rare.toDF("letter", "again", "b", "of_b", "n_b"), ["letter", "again"])
+                .where((F.col("of_a") < F.col("of_b")) & near).select("a", "b").distinct())
+
+    groups = linked_components(members, alike, open_pairs)
     of = distinct.select("id", "first", "last").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # Groups of one line that occurs once have nothing to remove.
     kept = of.groupBy("component").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept <> last")

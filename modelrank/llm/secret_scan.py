@@ -63,7 +63,7 @@ class NoveltyScanner:
                 and self.novelty(text, *m.span()) >= self.threshold]
 
 
-def find_secrets(docs: DataFrame, text: str = "text", dictionary_words: int = 5000, threshold: float = 0.7) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", dictionary_words: int = 5000, threshold: float = 0.8) -> DataFrame:
     """Add ``secrets``: kind, start and end (exclusive, in characters) of each secret.
 
     They are ordered by start, then by kind as in ``KINDS``.  A span reported as ``novel``
