@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a feed time: digits separated by '-', ' ' and ':' in this order.
-FEED_TIME_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+$"
+FEED_TIME_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+\z"
 
 SECONDS_PER_DAY = 86400
 

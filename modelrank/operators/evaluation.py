@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelrank.operators.ranges import in_ranges
+
 
 def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: ``n``, ``n_correct``, ``accuracy`` (null when n = 0)."""
@@ -33,7 +35,7 @@ def r2_value(pred: DataFrame, label: str = "label", prediction: str = "predictio
     return r2(pred, label, prediction).first()["r2"]
 
 
-def roc_auc(df: DataFrame, score: str, label: str, ranges: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, ranges: int | None = None) -> DataFrame:
     """Exact area under the ROC curve, ties counting one half.
 
     Positives (label 1) and negatives are counted per distinct score (partial
@@ -47,8 +49,7 @@ def roc_auc(df: DataFrame, score: str, label: str, ranges: int = 64) -> DataFram
     per_score = (df.where(F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(score))
                  .groupBy(score)
                  .agg(F.count(F.when(is_pos, 1)).alias("pos"), F.count(F.when(~is_pos, 1)).alias("neg")))
-    ranged = (per_score.repartitionByRange(ranges, score)
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(per_score, [score], ranges)
     totals = (ranged.groupBy("_range").agg(F.sum("neg").alias("_rneg"))
               .withColumn("_neg_before", F.coalesce(
                   F.sum("_rneg").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelrank.functions.murmur import term_buckets
+from modelrank.operators.ranges import in_ranges
+
 
 FEATURES = "features"
 SCALED = "scaledFeatures"
@@ -69,7 +70,7 @@ def non_numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, numeric)]
 
 
-def rank_rows(df: DataFrame, order: Sequence, ranges: int = 64, name: str = "code") -> DataFrame:
+def rank_rows(df: DataFrame, order: Sequence, ranges: int | None = None, name: str = "code") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` (rows must be
     distinct in the ordering columns), computed on the cluster.
 
@@ -77,7 +78,7 @@ def rank_rows(df: DataFrame, order: Sequence, ranges: int = 64, name: str = "cod
     counts -- one row per range -- give each range its offset, and a row number inside
     each range adds the rest.  Nothing but the range counts reaches a single task.
     """
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    ranged = in_ranges(df, order, ranges)
     offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(
                    Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -89,7 +90,7 @@ def rank_rows(df: DataFrame, order: Sequence, ranges: int = 64, name: str = "cod
             .drop("_range", "_local", "_offset"))
 
 
-def sorted_value_codes(df: DataFrame, col: str, ranges: int = 64) -> DataFrame:
+def sorted_value_codes(df: DataFrame, col: str, ranges: int | None = None) -> DataFrame:
     """``value, code``: each distinct non-null value of ``col`` with its 0-based position
     in ascending order, computed on the cluster (see :func:`rank_rows`), so columns
     with a value per row (timestamps, ids) are fine."""
@@ -194,20 +195,19 @@ def prepared(df: DataFrame, cols: Sequence[str], id_col: str, hint: str = "Logis
 
 def anova_f(df: DataFrame, cols: Sequence[str], label: str) -> list[tuple[str, float]]:
     """One-way ANOVA F of each feature across label groups, from one grouped pass of
-    counts, sums and sums of squares (k rows reach the driver, k = label values)."""
+    counts, means and sample variances (k rows reach the driver, k = label values)."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.sum(x).alias(f"s{i}"), F.sum(x * x).alias(f"q{i}")]
+        aggs += [F.avg(x).alias(f"m{i}"), F.var_samp(x).alias(f"v{i}")]
     groups = df.groupBy(label).agg(*aggs).collect()
     k = len(groups)
     n_total = sum(g["n"] for g in groups)
     out = []
     for i, c in enumerate(cols):
-        total = sum(g[f"s{i}"] for g in groups)
-        grand = total / n_total
-        ssb = sum(g["n"] * (g[f"s{i}"] / g["n"] - grand) ** 2 for g in groups)
-        ssw = sum(g[f"q{i}"] - g[f"s{i}"] ** 2 / g["n"] for g in groups)
+        grand = sum(g["n"] * g[f"m{i}"] for g in groups) / n_total if n_total else 0.0
+        ssb = sum(g["n"] * (g[f"m{i}"] - grand) ** 2 for g in groups)
+        ssw = sum((g["n"] - 1) * g[f"v{i}"] for g in groups if g["n"] > 1)
         if k < 2 or n_total <= k:
             f = float("nan")
         elif ssw <= 0:
@@ -260,12 +260,12 @@ def term_counts(tokens_df: DataFrame, id_col: str, tokens: str = "tokens",
                 buckets: int = 1 << 18) -> DataFrame:
     """Sparse hashed term counts in long form: ``id, term_index, count``.
 
-    Buckets are those of ``HashingTF``; the long form avoids materialising dense
-    vectors of ``buckets`` entries.  Counting is a grouped aggregate, partial per task.
+    The entries of the sparse vectors that ``HashingTF`` makes, one row each.
     """
-    exploded = tokens_df.select(id_col, F.explode(term_buckets(F.col(tokens), buckets)).alias("term_index"))
-    return (exploded.groupBy(id_col, "term_index")
-            .agg(F.count(F.lit(1)).cast("double").alias("count")))
+    hashed = hashing_tf(tokens, "_terms", buckets).transform(tokens_df)
+    vector = F.unwrap_udt("_terms")
+    return (hashed.select(id_col, F.explode(F.arrays_zip(vector["indices"].alias("i"), vector["values"].alias("v"))).alias("x"))
+            .select(id_col, F.col("x.i").alias("term_index"), F.col("x.v").alias("count")))
 
 
 def identity_stage() -> Transformer:

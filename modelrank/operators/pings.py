@@ -148,6 +148,9 @@ def parse_condition() -> Column:
             & int_or_null(line_field(DIRECTION)).isNotNull())
 
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def typed_scan(log: DataFrame) -> DataFrame:
     """Every well-formed data line as a typed eleven-column row (repeats kept).
 
@@ -157,7 +160,8 @@ def typed_scan(log: DataFrame) -> DataFrame:
     f = _fields()
 
     def num(i: int) -> Column:
-        return line_field(i).try_cast("double")
+        # A cast alone would also take a type suffix, as in "12d".
+        return F.when(line_field(i).rlike(NUMBER_PATTERN), line_field(i).try_cast("double"))
 
     return log.where(well_formed_condition(f)).select(
         F.col("line_id").cast("long"),

@@ -186,9 +186,8 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
         tasks = [task for c in active
                  for task in [(run_refit, (c,))] + [(run_fold, (c, k)) for k in range(folds)]]
         if parallelism is None:
-            # Each fit is a chain of small jobs with driver-side gaps; twice the core
-            # count keeps the executors busy without flooding the scheduler.
-            parallelism = min(32, max(4, 2 * spark.sparkContext.defaultParallelism))
+            # Each fit may cache its own copy of the training rows, so only a few run at once.
+            parallelism = 4
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for fut in [pool.submit(fn, *args) for fn, args in tasks]:
                 fut.result()

@@ -21,7 +21,7 @@ from modelrank.plans import visits as V
 from modelrank.plans.compare import Comparison, compare_models, fit_predict
 from modelrank.session import new_output_dir
 from modelrank.sources.models_io import load_pipeline, save_pipeline
-from modelrank.sources.tables import read_table, table_path
+from modelrank.sources.tables import read_table, table_version
 
 COLLIDER = Problem(label="label", problem_type=CLASSIFICATION, id_cols=("event_id",), key="event_id")
 TRAFFIC = Problem(label="class", problem_type=REGRESSION, id_cols=("run_id",), key="run_id",
@@ -48,9 +48,6 @@ def _memo(spark: SparkSession, key: tuple, build) -> Comparison:
         return _RESULTS[full]
 
 
-def _stamp(data_dir: str, table: str) -> float:
-    path = table_path(data_dir, table)
-    return os.path.getmtime(path) if os.path.exists(path) else 0.0
 
 
 # ------------------------------------------------------------------ single models
@@ -139,7 +136,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str, folds: int = FOLDS
     def build():
         events = read_table(spark, data_dir, "collider_events")
         return compare_models(events, COLLIDER, STANDARD_CLASSIFIERS, folds=folds, finite=True)
-    return _memo(spark, ("classifiers", data_dir, _stamp(data_dir, "collider_events"), folds), build)
+    return _memo(spark, ("classifiers", data_dir, table_version(spark, data_dir, "collider_events"), folds), build)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +211,7 @@ _SAVED: dict[tuple, list[tuple]] = {}
 
 
 def _saved_classifiers(spark: SparkSession, data_dir: str) -> list[tuple]:
-    key = (spark.sparkContext.applicationId, data_dir, _stamp(data_dir, "collider_events"))
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "collider_events"))
     with _RESULTS_LOCK:
         cached = _SAVED.get(key)
     if cached is None:
@@ -276,7 +273,7 @@ def visit_comparison(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
         visits = visit_rows(spark, data_dir)
         return compare_models(visits, VISITS_RAW, STANDARD_REGRESSORS, folds=folds,
                               pre_stages=[visit_indexer()], features_override=list(VISITS.features))
-    return _memo(spark, ("visits", data_dir, _stamp(data_dir, "ping_lines"), folds), build)
+    return _memo(spark, ("visits", data_dir, table_version(spark, data_dir, "ping_lines"), folds), build)
 
 
 VISITS_RAW = Problem(label="duration_s", problem_type=REGRESSION,

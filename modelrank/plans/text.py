@@ -23,7 +23,7 @@ from modelrank.functions.hashing import FOLD_SALT, hash_bucket
 from modelrank.operators.features import hashing_tf, tokenizer
 from modelrank.session import new_output_dir
 from modelrank.sources.models_io import save_pipeline
-from modelrank.sources.tables import read_table
+from modelrank.sources.tables import read_table, table_version
 
 GRID_BUCKETS = (10, 100, 1000)
 GRID_REG = (0.1, 0.01)
@@ -62,7 +62,7 @@ _LOCK = threading.Lock()
 
 
 def _tuned(spark: SparkSession, data_dir: str):
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "rider_notes"))
     with _LOCK:
         if key not in _TUNED:
             notes = read_table(spark, data_dir, "rider_notes")

@@ -246,7 +246,7 @@ def visits_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return the written lines."""
     path = new_output_dir(spark, "visits-text")
     write_joined_text(stop_visits(spark, data_dir), path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 GAP_CHOICES = (60, 120, 300)
