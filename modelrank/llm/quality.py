@@ -57,13 +57,15 @@ def _with_signals(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("words", F.array_remove(F.split(text, f"[{SPACES}]+"), ""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     rows = rows.withColumn("lines", lines)
-    return rows.withColumns({
-        "n_words": F.size("words").cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, f"[{SPACES}]+", "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": _repeat_words("words"),
-    })
+    signals = F.struct(
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.regexp_replace(text, f"[{SPACES}]+", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        _repeat_words("words").alias("n_repeat_words"))
+    # Exploding one element keeps the optimizer from copying these expressions into each
+    # later condition on them, where they would be computed again and again.
+    return rows.withColumn("signals", F.explode(F.array(signals))).select("*", "signals.*")
 
 
 def rule_order(docs: DataFrame, sample_rows: int = 1000, text: str = "text") -> list[str]:
