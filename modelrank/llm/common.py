@@ -79,7 +79,7 @@ class PieceCache(dict):
     stays bounded.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], limit: int = 250_000):
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 140_000):
         super().__init__()
         self.compute, self.limit = compute, limit
         self.older: dict = {}

@@ -50,8 +50,8 @@ class PrefixCounter:
         self._tokens.make_automaton()
         self._ends, self._names = ends, names
         self._split = regex.compile(WORD_PATTERN)
-        self._fits = PieceCache(self._check, 300_000)
-        self._words = PieceCache(self._word, 60_000)
+        self._fits = PieceCache(self._check, 180_000)
+        self._words = PieceCache(self._word, 40_000)
         self._pieces = PieceCache(self._piece)
 
     def steps(self, text: str) -> bytes:
