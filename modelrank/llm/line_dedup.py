@@ -7,7 +7,6 @@ compared by edit similarity.  Of each connected group the first occurrence stays
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -16,12 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from modelrank.llm.common import SPACES, packed, saved, unpacked, whole_text
-from modelrank.llm.components import linked_components
+from modelrank.llm.components import linked_components, pairs_by_key
 
 _DIGITS = str.maketrans("123456789", "000000000")
 _BITS = 128
+#: Up to this many lines with an equal block, listing all pairs is cheapest.
+_SMALL_GROUP = 50
 
 
 class WordTable(dict):
@@ -30,17 +32,16 @@ class WordTable(dict):
     def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
-        self._new: list[bytes] = []
+        self._new: list[str] = []
         self.hashes = np.zeros(limit, np.uint64)
-        self.signs = np.zeros((limit, _BITS), np.int8)
+        #: One byte, 0 or 1, for each bit of a word's hash; eight of them are added up at once.
+        self.bits = np.zeros((limit, _BITS // 8), np.uint64)
+        self.counts = np.zeros(limit, np.uint8)
         self.letters = np.zeros(limit, np.uint16)
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
-        plain = word.lower().translate(_DIGITS).strip(".,;:!?\"'()[]")
-        # Marks without letters or digits, such as table borders, say nothing about a line.
-        sign = plain.isalnum() or any(map(str.isalnum, plain))
-        self._new.append(hashlib.blake2b(plain.encode(), digest_size=26).digest() + bytes([sign]))
+        self._new.append(word)
         return row
 
     def rows(self, lines: list[list[str]], size: int) -> np.ndarray:
@@ -51,13 +52,24 @@ class WordTable(dict):
             self.clear()
         start = len(self)
         found = np.fromiter(map(self.__getitem__, chain.from_iterable(lines)), np.int64, size)
-        new = np.frombuffer(b"".join(self._new), np.uint8).reshape(-1, 27)
-        self._new, end = [], len(self)
-        self.hashes[start:end] = new[:, :8].copy().view(np.uint64)[:, 0] | np.uint64(1)
-        self.signs[start:end] = (np.unpackbits(new[:, 8:24], axis=1).astype(np.int8) * 2 - 1) * new[:, 26:].astype(np.int8)
-        self.letters[start:end] = 0x80 + new[:, 24:26].copy().view(np.uint16)[:, 0] % 0x700  # two bytes in UTF-8
+        if self._new:
+            self._add(start, "\n".join(self._new).lower().translate(_DIGITS).split("\n"))
+            self._new = []
         return found
 
+    def _add(self, start: int, words: list[str]) -> None:
+        plain = [w.strip(".,;:!?\"'()[]") for w in words]
+        end = start + len(plain)
+        digests = np.frombuffer(b"".join([xxh3_128_digest(w.encode()) for w in plain]), np.uint8).reshape(-1, 16)
+        halves = digests.view(np.uint64)
+        mixed = (halves[:, 0] ^ halves[:, 1] >> np.uint64(7)) * np.uint64(0x94D049BB133111EB)
+        # Marks without letters or digits, such as table borders, say nothing about a line.
+        counts = np.array([w.isalnum() or any(map(str.isalnum, w)) for w in plain], np.uint8)
+        self.hashes[start:end] = mixed | np.uint64(1)
+        self.bits[start:end] = (np.unpackbits(digests, axis=1) * counts[:, None]).view(np.uint64)
+        self.counts[start:end] = counts
+        self.letters[start:end] = 0x80 + (mixed >> np.uint64(40)) % np.uint64(0x700)  # two bytes in UTF-8
+
 
 @lru_cache(maxsize=1)
 def _table() -> WordTable:
@@ -74,8 +86,10 @@ def _describe(lines: list[list[str]], table: WordTable) -> tuple[list[int], np.n
     turned = table.hashes[rows] * (places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
     turned = (turned ^ turned >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes = np.add.reduceat(turned ^ turned >> np.uint64(32), starts).view(np.int64).tolist()
-    bits = np.add.reduceat(table.signs[rows], starts, axis=0, dtype=np.int32) > 0
-    blocks = np.packbits(bits, axis=1).view(np.int32)
+    pieces = np.flatnonzero(places % 255 == 0)  # as many words as a byte can count
+    ones = np.add.reduceat(table.bits.take(rows, axis=0), pieces, axis=0).view(np.uint8)
+    ones = np.add.reduceat(ones, np.searchsorted(pieces, starts), axis=0, dtype=np.int32)
+    blocks = np.packbits(2 * ones > np.add.reduceat(table.counts[rows], starts, dtype=np.int32)[:, None], axis=1).view(np.int32)
     letters = table.letters[rows].tobytes().decode("utf-16-le")
     return hashes, blocks, [letters[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
 
@@ -111,6 +125,25 @@ def _lines(min_words: int):
     return split
 
 
+def _pairs_by_rare_words(items: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines in one group (``key``) that can be alike, by the words rarest in it.
+
+    A line that differs in ``d`` words has one of its ``d + 1`` rarest in common with the
+    other.  A word that repeats in a line counts as several.
+    """
+    words = items.select("key", "id", "component", F.length("letters").alias("n"), F.explode(F.split("letters", "")).alias("letter"))
+    words = words.where("letter <> ''").withColumn("again", F.row_number().over(Window.partitionBy("key", "id", "letter").orderBy("n")))
+    known = words.groupBy("key", "letter", "again").agg(F.count("*").alias("lines"))
+    place = F.row_number().over(Window.partitionBy("key", "id").orderBy("lines", "letter", "again"))
+    # The other line may be longer by the factor 1 / similarity.
+    most = F.floor(F.col("n") * (1 - similarity) / similarity + 1e-9) + 1
+    rare = words.join(known, ["key", "letter", "again"]).withColumn("place", place).where((F.col("place") <= most) & (F.col("lines") > 1))
+    rare = rare.select("key", "letter", "again", "id", "component", "n")
+    near = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
+    word = ["key", "letter", "again"]
+    return rare.toDF(*word, "a", "of_a", "n_a").join(rare.toDF(*word, "b", "of_b", "n_b"), word).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b")
+
+
 def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similarity: float = 0.9) -> DataFrame:
     """Remove every line that a document before it, or a line before it, already has.
 
@@ -123,38 +156,27 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(text).alias("text"))
     lines = saved(keyed.mapInArrow(_lines(min_words), _LINE))
     place = F.struct("doc_id", "line")
-    distinct = saved(lines.groupBy(F.col("hash").alias("id")).agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min(F.struct("b0", "b1", "b2", "b3", "letters")).alias("x")))
-    keys = F.array(*[F.col(f"x.b{i}").cast("long") * 4 + i for i in range(4)])
+    blocks = [f"b{i}" for i in range(4)]
+    distinct = saved(lines.groupBy(F.col("hash").alias("id"), *blocks).agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    keys = F.array(*[F.col(b).cast("long") * 4 + i for i, b in enumerate(blocks)])
     members = distinct.select("id", F.explode(keys).alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
+    members = saved(members.join(shared, "key"))
+    # Only lines that share a block with another are compared.
+    compared = saved(lines.select(F.col("hash").alias("id"), "letters").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
     def alike(pairs: DataFrame) -> DataFrame:
-        side = lambda name: distinct.select(F.col("id").alias(name), F.col("x").alias(f"x_{name}"))
-        joined = pairs.join(side("b"), "b").join(side("a"), "a")
-        block = " or ".join(f"x_a.b{i} = x_b.b{i}" for i in range(4))
-        most = f"int({1 - similarity:.6f} * greatest(length(x_a.letters), length(x_b.letters)) + 1e-9)"
-        return joined.where(block).where(f"levenshtein(x_a.letters, x_b.letters, {most}) >= 0").select("a", "b")
+        joined = pairs.join(compared.toDF("b", "letters_b"), "b").join(compared.toDF("a", "letters_a"), "a")
+        most = f"int({1 - similarity:.6f} * greatest(length(letters_a), length(letters_b)) + 1e-9)"
+        return joined.where(f"levenshtein(letters_a, letters_b, {most}) >= 0").select("a", "b")
 
     def open_pairs(items: DataFrame) -> DataFrame:
-        """Pairs that can be alike, by their rarest words.
-
-        A line that differs in ``d`` words has one of its ``d + 1`` rarest in common with the
-        other.  A word that repeats in a line counts as several.
-        """
-        words = items.select("id", "component").distinct().join(distinct, "id").select(
-            "id", "component", F.length("x.letters").alias("n"), F.explode(F.split("x.letters", "")).alias("letter"))
-        words = words.where("letter <> ''").withColumn("again", F.row_number().over(Window.partitionBy("id", "letter").orderBy("n")))
-        known = words.groupBy("letter", "again").agg(F.count("*").alias("lines"))
-        place = F.row_number().over(Window.partitionBy("id").orderBy("lines", "letter", "again"))
-        # The other line may be longer by the factor 1 / similarity.
-        most = F.floor(F.col("n") * (1 - similarity) / similarity + 1e-9) + 1
-        rare = words.join(known, ["letter", "again"]).withColumn("place", place).where((F.col("place") <= most) & (F.col("lines") > 1))
-        rare = rare.select("letter", "again", "id", "component", "n")
-        near = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
-        return (rare.toDF("letter", "again", "a", "of_a", "n_a").join(rare.toDF("letter", "again", "b", "of_b", "n_b"), ["letter", "again"])
-                .where((F.col("of_a") < F.col("of_b")) & near).select("a", "b").distinct())
-
-    groups = linked_components(members, alike, open_pairs)
+        """Pairs that share a block: all of them in small groups, in large ones by rare words."""
+        items = items.join(shared, "key")
+        return pairs_by_key(items.where(f"lines <= {_SMALL_GROUP}").drop("lines")).union(
+            _pairs_by_rare_words(items.where(f"lines > {_SMALL_GROUP}").join(compared, "id"), similarity)).distinct()
+
+    groups = linked_components(members.select("id", "key"), alike, open_pairs)
     of = distinct.select("id", "first", "last").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # Groups of one line that occurs once have nothing to remove.
     kept = of.groupBy("component").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept <> last")
@@ -162,7 +184,7 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     removed = (lines.select("doc_id", "line", "hash").join(repeated, "hash").where(place != F.col("kept"))
                .groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
 
-    rows = packed(docs, doc_id=F.col("doc_id").cast("long"), text=F.col(text)).join(removed, "doc_id", "left")
+    rows = packed(docs, doc_id=F.col("doc_id").cast("long")).join(removed, "doc_id", "left").withColumn("text", F.col("row").getField(text))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
     rows = rows.withColumn(text, F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
     rows = rows.withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelrank.llm.components import connected_components
 from modelrank.llm.jaccard import one_of_each, signatures, similar_documents
-from modelrank.llm.line_dedup import dedup_lines
+from modelrank.llm.line_dedup import WordTable, _describe, dedup_lines
 
 SCHEMA = "doc_id long, text string, id string, component string"
 
@@ -96,3 +96,20 @@ def test_clean_lines_stay(spark):
     texts = [" ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(40)) for _ in range(400)]
     docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
     assert dedup_lines(docs).where("n_removed > 0").count() == 0
+
+
+def test_large_groups_of_edited_lines_equal_brute_force(spark):
+    """All lines share a block with many others; only some pairs are alike."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    lines = [edited(base, rng.choice([0.01, 0.03, 0.05, 0.07]), rng) for _ in range(260)]
+    _, blocks, letters = _describe(lines, WordTable(20_000 + sum(map(len, lines))))
+    links = []
+    for i, j in combinations(range(len(lines)), 2):
+        differ = sum(a != b for a, b in zip(letters[i], letters[j]))  # words are only replaced
+        if (blocks[i] == blocks[j]).any() and differ <= 30:
+            links.append((i, j))
+    assert max(np.unique(blocks[:, b], return_counts=True)[1].max() for b in range(4)) > 50
+    kept = set(smallest_linked(len(lines), links))
+    docs = spark.createDataFrame([(i, " ".join(words), "", "") for i, words in enumerate(lines)], SCHEMA)
+    assert {r.doc_id for r in dedup_lines(docs).where("n_removed = 0").collect()} == kept
