@@ -39,18 +39,22 @@ def linked_components(members: DataFrame, find_links: Callable[[DataFrame], Data
                       open_pairs: Callable[[DataFrame], DataFrame] = pairs_by_key) -> DataFrame:
     """Connected components of items, given keys that every linked pair has in common.
 
-    ``members`` has columns ``key`` and ``id``.  ``find_links`` keeps those rows of a table of
-    pairs (``a``, ``b``) that are linked.  Every item is first compared with one item that it
+    ``members`` has columns ``key`` and ``id``, and may have ``weight``: of the items that
+    share a key, the heaviest is the one compared first.  ``find_links`` keeps those
+    rows of a table of pairs (``a``, ``b``) that are linked.  Every item is first compared with one item that it
     shares keys with.  That joins most groups of copies without listing their pairs.  After
     that only pairs that share a key and are not yet connected have to be compared, so no link
     between two components is missed.  ``open_pairs`` lists them from ``key``, ``id`` and
     ``component``; it may leave out pairs that cannot be linked.  Items without a link are not
     returned.
     """
-    shared = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    members = saved(members.join(shared.select("key", "first"), "key").distinct())
-    partners = (members.where("id <> first").groupBy("id", "first").agg(F.count("*").alias("n"))
-                .groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a")))
+    weight = F.col("weight") if "weight" in members.columns else F.lit(0)
+    shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                        F.max(F.struct(weight.alias("weight"), F.bitwise_not("id").alias("order"))).alias("top"))
+    shared = shared.where("low <> high").select("key", F.col("top.weight").alias("heaviest"), F.bitwise_not("top.order").alias("first"))
+    members = saved(members.select("key", "id").join(shared, "key").distinct())
+    partners = (members.where("id <> first").groupBy("id", "first", "heaviest").agg(F.count("*").alias("n"))
+                .groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("n", "heaviest", F.bitwise_not("first"))).alias("a")))
     links = saved(find_links(partners.select("a", "b")))
     labels = connected_components(links)
 

@@ -161,7 +161,9 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     keys = F.array(*[F.col(b).cast("long") * 4 + i for i, b in enumerate(blocks)])
     members = distinct.select("id", F.explode(keys).alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
-    members = saved(members.join(shared, "key"))
+    # A line with few edits shares more blocks with its copies, so it is compared with them first.
+    weights = members.join(shared, "key").groupBy("id").agg(F.sum("lines").alias("weight"), F.collect_list("key").alias("keys"))
+    members = saved(weights.select("id", "weight", F.explode("keys").alias("key")))
     # Only lines that share a block with another are compared.
     compared = saved(lines.select(F.col("hash").alias("id"), "letters").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
@@ -176,7 +178,7 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
         return pairs_by_key(items.where(f"lines <= {_SMALL_GROUP}").drop("lines")).union(
             _pairs_by_rare_words(items.where(f"lines > {_SMALL_GROUP}").join(compared, "id"), similarity)).distinct()
 
-    groups = linked_components(members.select("id", "key"), alike, open_pairs)
+    groups = linked_components(members, alike, open_pairs)
     of = distinct.select("id", "first", "last").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # Groups of one line that occurs once have nothing to remove.
     kept = of.groupBy("component").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept <> last")
