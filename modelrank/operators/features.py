@@ -114,22 +114,15 @@ def encode_categoricals(df: DataFrame) -> DataFrame:
     return out.select(*[F.col(f"_c_{c}").alias(c) if c in cats else F.col(c) for c in df.columns])
 
 
-def one_hot_values(df: DataFrame, col: str, max_values: int = 1000) -> list[str]:
-    """Sorted distinct non-null values of ``col``; refuses more than ``max_values``
-    since each becomes a column (use ``OneHotEncoder`` inside pipelines instead)."""
-    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct()
-              .limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; one-hot columns "
-                         "would not fit a table schema -- use OneHotEncoder vectors instead")
-    return sorted(values)
-
-
-def one_hot(df: DataFrame, col: str, values: Sequence[str] | None = None,
-            max_values: int = 1000) -> DataFrame:
+def one_hot_values(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-null values of ``col``, each of which becomes a column."""
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
+
+
+def one_hot(df: DataFrame, col: str, values: Sequence[str] | None = None) -> DataFrame:
     """Append one 0/1 integer column per distinct value of ``col``, named after it;
     no value is dropped.  A null row is 0 in every column."""
-    values = list(values) if values is not None else one_hot_values(df, col, max_values)
+    values = list(values) if values is not None else one_hot_values(df, col)
     return df.select("*", *[F.when(F.col(col) == v, 1).otherwise(0).alias(v) for v in values])
 
 
