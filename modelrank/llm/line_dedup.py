@@ -9,89 +9,105 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from modelrank.llm.common import SPACES, packed, saved, unpacked, whole_text
 from modelrank.llm.components import linked_components, pairs_by_key
 
-_DIGITS = str.maketrans("123456789", "000000000")
+#: Digits count as alike, white space within a line as one kind, and punctuation is left out.
+_ALIKE = bytes.maketrans(b"123456789\t\v\f\r", b"000000000    ")
+_PUNCTUATION = b".,;:!?\"'()[]"
 _BITS = 128
+#: Characters described together, and bytes hashed at once.
+_CHUNK = 500_000
 #: Up to this many lines with an equal block, listing all pairs is cheapest.
 _SMALL_GROUP = 50
 
 
-class WordTable(dict):
-    """A row of hashes for each word; lower case, digits alike, no punctuation at the ends."""
-
-    def __init__(self, limit: int = 400_000):
-        super().__init__()
-        self.limit = limit
-        self._new: list[str] = []
-        self.hashes = np.zeros(limit, np.uint64)
-        #: One byte, 0 or 1, for each bit of a word's hash; eight of them are added up at once.
-        self.bits = np.zeros((limit, _BITS // 8), np.uint64)
-        self.counts = np.zeros(limit, np.uint8)
-        self.letters = np.zeros(limit, np.uint16)
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self._new.append(word)
-        return row
-
-    def rows(self, lines: list[list[str]], size: int) -> np.ndarray:
-        """Row numbers of all words of ``lines``, ``size`` together."""
-        if len(self) + size > self.limit:
-            if size > self.limit:  # one very long line
-                self.__init__(size)
-            self.clear()
-        start = len(self)
-        found = np.fromiter(map(self.__getitem__, chain.from_iterable(lines)), np.int64, size)
-        if self._new:
-            self._add(start, "\n".join(self._new).lower().translate(_DIGITS).split("\n"))
-            self._new = []
-        return found
-
-    def _add(self, start: int, words: list[str]) -> None:
-        plain = [w.strip(".,;:!?\"'()[]") for w in words]
-        end = start + len(plain)
-        digests = np.frombuffer(b"".join([xxh3_128_digest(w.encode()) for w in plain]), np.uint8).reshape(-1, 16)
-        halves = digests.view(np.uint64)
-        mixed = (halves[:, 0] ^ halves[:, 1] >> np.uint64(7)) * np.uint64(0x94D049BB133111EB)
-        # Marks without letters or digits, such as table borders, say nothing about a line.
-        counts = np.array([w.isalnum() or any(map(str.isalnum, w)) for w in plain], np.uint8)
-        self.hashes[start:end] = mixed | np.uint64(1)
-        self.bits[start:end] = (np.unpackbits(digests, axis=1) * counts[:, None]).view(np.uint64)
-        self.counts[start:end] = counts
-        self.letters[start:end] = 0x80 + (mixed >> np.uint64(40)) % np.uint64(0x700)  # two bytes in UTF-8
-
-
-@lru_cache(maxsize=1)
-def _table() -> WordTable:
-    """One table for all tasks of a worker process."""
-    return WordTable()
-
-
-def _describe(lines: list[list[str]], table: WordTable) -> tuple[list[int], np.ndarray, list[str]]:
-    """Hash, SimHash blocks and edit string (one letter per word) of each line of words."""
-    sizes = np.array([len(words) for words in lines])
-    rows = table.rows(lines, int(sizes.sum()))
-    starts = np.cumsum(sizes) - sizes
-    places = np.arange(len(rows)) - np.repeat(starts, sizes)
-    turned = table.hashes[rows] * (places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
-    turned = (turned ^ turned >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = np.add.reduceat(turned ^ turned >> np.uint64(32), starts).view(np.int64).tolist()
+def _mix(values: np.ndarray, factor: int) -> np.ndarray:
+    """Spread 64-bit numbers, so that each bit depends on all bits of the number."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(factor)
+    values = (values ^ values >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ values >> np.uint64(32)
+
+
+#: A random number for each byte of a word; none for white space.
+_BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64), 0x9E3779B97F4A7C15) * (np.arange(256) > 32)
+_IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the powers 0, 1, ... modulo 2^64."""
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each word of ``data``, given where the words start."""
+    base = 0x2545F4914F6CDD1D
+    hashes = np.empty(len(starts), np.uint64)
+    ends = np.append(starts[1:], len(data))
+    first = 0
+    while first < len(starts):
+        after = max(first + 1, int(np.searchsorted(ends, starts[first] + _CHUNK, "right")))
+        part = data[starts[first]:ends[after - 1]]
+        size = _CHUNK if len(part) <= _CHUNK else len(part)  # one very long word
+        places = starts[first:after] - starts[first]
+        sums = np.add.reduceat(_BYTE_VALUES[part] * _powers(base, size)[:len(part)], places)
+        # Dividing by the power of the first byte leaves a hash that no longer depends on the place.
+        hashes[first:after] = sums * _powers(pow(base, -1, 1 << 64), size)[places]
+        first = after
+    return hashes
+
+
+def _simhashes(hashes: np.ndarray, counted: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Four 32-bit blocks for each line: the majority of its counted words decides each bit."""
     pieces = np.flatnonzero(places % 255 == 0)  # as many words as a byte can count
-    ones = np.add.reduceat(table.bits.take(rows, axis=0), pieces, axis=0).view(np.uint8)
-    ones = np.add.reduceat(ones, np.searchsorted(pieces, starts), axis=0, dtype=np.int32)
-    blocks = np.packbits(2 * ones > np.add.reduceat(table.counts[rows], starts, dtype=np.int32)[:, None], axis=1).view(np.int32)
-    letters = table.letters[rows].tobytes().decode("utf-16-le")
-    return hashes, blocks, [letters[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
+    ones = []
+    for i in range(0, len(pieces), 2000):
+        first, after = pieces[i], pieces[i + 2000] if i + 2000 < len(pieces) else len(hashes)
+        words = hashes[first:after]
+        digests = np.stack([_mix(words, 0x94D049BB133111EB), _mix(words, 0xD6E8FEB86659FD93)], axis=1) * counted[first:after, None]
+        # One byte, 0 or 1, for each bit; eight of them are added up at once.
+        bits = np.unpackbits(digests.view(np.uint8), axis=1).view(np.uint64)
+        ones.append(np.add.reduceat(bits, pieces[i:i + 2000] - first, axis=0))
+    ones = np.add.reduceat(np.concatenate(ones).view(np.uint8), np.searchsorted(pieces, starts), axis=0, dtype=np.int32)
+    return np.packbits(2 * ones > np.add.reduceat(counted, starts, dtype=np.int32)[:, None], axis=1).view(np.int32)
+
+
+def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Number, hash, SimHash blocks and edit string (one letter per word) of the lines of a text.
+
+    Lines under ``min_words`` words are left out.
+    """
+    data = np.frombuffer(text.lower().encode().translate(_ALIKE, _PUNCTUATION), np.uint8)
+    inside = data > 32
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    if len(data) and inside[0]:
+        starts = np.insert(starts, 0, 0)
+    breaks = np.searchsorted(starts, np.flatnonzero(data == 10))
+    sizes = np.diff(breaks, prepend=0, append=len(starts))
+    numbers = np.flatnonzero(sizes >= min_words)
+    if not len(numbers):
+        return numbers, np.empty(0, np.int64), np.empty((0, _BITS // 32), np.int32), []
+    hashes = _word_hashes(data, starts)
+    # Marks without letters or digits, such as table borders, say nothing about a line.
+    counted = np.logical_or.reduceat(_IS_LETTER[data], starts)
+    wanted = np.repeat(sizes >= min_words, sizes)
+    hashes, counted, sizes = hashes[wanted], counted[wanted], sizes[numbers]
+    starts = np.cumsum(sizes) - sizes
+    places = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    turned = _mix(hashes * (places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)), 0xFF51AFD7ED558CCD)
+    letters = (0x80 + (_mix(hashes, 0xC4CEB9FE1A85EC53) >> np.uint64(40)) % np.uint64(0x700)).astype("<u2")  # two bytes in UTF-8
+    letters = letters.tobytes().decode("utf-16-le")
+    return (numbers, np.add.reduceat(turned, starts).view(np.int64), _simhashes(hashes, counted, places, starts),
+            [letters[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())])
 
 
 _LINE = "doc_id long, line int, hash long, b0 int, b1 int, b2 int, b3 int, letters string"
@@ -99,29 +115,28 @@ _LINE = "doc_id long, line int, hash long, b0 int, b1 int, b2 int, b3 int, lette
 
 def _lines(min_words: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table()
         names = [x.split()[0] for x in _LINE.split(", ")]
 
-        def described(where: list[tuple[int, int]], lines: list[list[str]]) -> pa.RecordBatch:
-            hashes, blocks, letters = _describe(lines, table)
-            columns = [pa.array([d for d, _ in where], pa.int64()), pa.array([n for _, n in where], pa.int32()), pa.array(hashes, pa.int64()),
-                       *[pa.array(blocks[:, i]) for i in range(4)], pa.array(letters)]
+        def described(ids: list[int], texts: list[str]) -> pa.RecordBatch:
+            numbers, hashes, blocks, letters = _describe("\n".join(texts), min_words)
+            lines = np.array([t.count("\n") + 1 for t in texts])
+            first = np.cumsum(lines) - lines
+            of = np.searchsorted(first, numbers, "right") - 1
+            columns = [pa.array(np.array(ids, np.int64)[of]), pa.array((numbers - first[of]).astype(np.int32)), pa.array(hashes),
+                       *[pa.array(blocks[:, i]) for i in range(4)], pa.array(letters, pa.string())]
             return pa.RecordBatch.from_arrays(columns, names)
 
         for records in batches:
-            where, lines, size = [], [], 0
+            ids, texts, size = [], [], 0
             for doc_id, text in zip(records.column(0).to_pylist(), records.column(1).to_pylist()):
-                for number, line in enumerate(text.split("\n")):
-                    words = line.split()
-                    if len(words) >= min_words:
-                        where.append((doc_id, number))
-                        lines.append(words)
-                        size += len(words)
-                        if size > 30_000:
-                            yield described(where, lines)
-                            where, lines, size = [], [], 0
-            if lines:
-                yield described(where, lines)
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
+                if size > _CHUNK:
+                    yield described(ids, texts)
+                    ids, texts, size = [], [], 0
+            if texts:
+                yield described(ids, texts)
     return split
 
 
@@ -149,7 +164,8 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
 
     Two lines are alike when their edit distance in words is at most ``1 - similarity`` of
     the longer one; exact repeats always are.  Documents are taken in the order of
-    ``doc_id``.  Lines under ``min_words`` words stay.  Adds ``n_removed``, the number of
+    ``doc_id``.  Case, digits and punctuation make no difference, and lines under
+    ``min_words`` words stay.  Adds ``n_removed``, the number of
     lines removed.  A document may be left with an empty text.  Null texts and documents
     without ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.
     """

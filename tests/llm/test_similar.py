@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelrank.llm.components import connected_components
 from modelrank.llm.jaccard import one_of_each, signatures, similar_documents
-from modelrank.llm.line_dedup import WordTable, _describe, dedup_lines
+from modelrank.llm.line_dedup import _describe, dedup_lines
 
 SCHEMA = "doc_id long, text string, id string, component string"
 
@@ -103,7 +103,7 @@ def test_large_groups_of_edited_lines_equal_brute_force(spark):
     rng = random.Random(8)
     base = [f"w{i}" for i in range(300)]
     lines = [edited(base, rng.choice([0.01, 0.03, 0.05, 0.07]), rng) for _ in range(260)]
-    _, blocks, letters = _describe(lines, WordTable(20_000 + sum(map(len, lines))))
+    _, _, blocks, letters = _describe("\n".join(map(" ".join, lines)), 1)
     links = []
     for i, j in combinations(range(len(lines)), 2):
         differ = sum(a != b for a, b in zip(letters[i], letters[j]))  # words are only replaced
@@ -113,3 +113,15 @@ def test_large_groups_of_edited_lines_equal_brute_force(spark):
     kept = set(smallest_linked(len(lines), links))
     docs = spark.createDataFrame([(i, " ".join(words), "", "") for i, words in enumerate(lines)], SCHEMA)
     assert {r.doc_id for r in dedup_lines(docs).where("n_removed = 0").collect()} == kept
+
+
+def test_line_descriptions_do_not_depend_on_the_place():
+    long_word = "x" * 1_200_000  # longer than what is hashed at once
+    lines = ["Stop 17, at (Main) street!", "| | | |", long_word + " and more words", "stop\t23 at main  street", "two words", "... ,,, !!!", "ÄRGER über 5 Züge"]
+    numbers, hashes, blocks, letters = _describe("\n".join([*lines, "", *reversed(lines)]), 3)
+    assert numbers.tolist() == [0, 1, 2, 3, 6, 8, 11, 12, 13, 14]
+    assert hashes[0] == hashes[3] and letters[0] == letters[3] and len(letters[0]) == 5
+    assert len(set(hashes.tolist())) == 4 and (blocks[0] == blocks[3]).all() and not blocks[1].any()
+    assert hashes.tolist() == hashes.tolist()[::-1] and (blocks == blocks[::-1]).all() and letters == letters[::-1]
+    alone = _describe(lines[6].lower(), 3)
+    assert alone[1][0] == hashes[4] and (alone[2][0] == blocks[4]).all() and alone[3][0] == letters[4]
