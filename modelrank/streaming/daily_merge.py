@@ -1,20 +1,20 @@
-"""Daily batch merge of one feed date into a persistent visit table, idempotently.
+"""Merge new log lines into a persistent visit table, in parts that can be run again.
 
 Layout under ``store_dir``:
 
-* ``pings/feed_date=<d>/`` -- the distinct clean pings of that date's files, with the
-  line text (for repeats across dates) and the key bucket;
-* ``visits/bucket=<b>/`` -- the visit table, partitioned by a hash bucket of the key;
-* ``rejects/feed_date=<d>/`` -- that date's dropped lines with their reason.
-
-A run for date ``d`` overwrites the ``d`` partitions of pings and rejects, then
-recomputes the visits of every key bucket the date touches from all stored dates
-(repeats across dates removed by line text) and overwrites those bucket partitions.
-Sessions extended, joined or split by the new lines (late lines, midnight crossings,
-copies in another day's file) are therefore replaced, untouched buckets keep their
-rows, and rerunning a date rewrites the same partitions with the same rows.  Writes use
-dynamic partition overwrite (as a write option, leaving the session untouched), so
-each run only replaces the partitions it writes.
+* ``pings/part=<p>/`` -- the distinct clean pings of one part of the log (a feed date, or
+  a batch of arriving files), with the line text and the bucket of the key;
+* ``visits/bucket=<b>/`` -- the visit table, partitioned by key bucket;
+* ``rejects/part=<p>/`` -- the part's dropped lines with their reason.
+
+A run replaces the part's pings and rejects.  It then recomputes the visits of every key
+bucket that the part's old or new pings belong to from all stored parts, repeats removed by
+line text, and replaces those bucket partitions.  Lines may therefore arrive in any order and
+however late: visits that they extend, join, split or first make valid are replaced, and so
+are visits that a corrected file no longer supports.  Running a part again changes nothing.
+
+Every written partition starts with a row of nulls, so that a part without clean pings or a
+bucket without visits replaces its old rows too.  Readers leave these rows out.
 """
 
 from __future__ import annotations
@@ -24,61 +24,78 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelrank.operators import pings as P
 from modelrank.functions.timefns import half_hour_bucket
+from modelrank.operators import pings as P
 from modelrank.operators.sessions import label_sessions, summarize_sessions
-from modelrank.plans.visits import VISIT_COLUMNS, VISIT_SCHEMA, log_table
+from modelrank.plans.visits import VISIT_COLUMNS, log_table
 from modelrank.session import new_output_dir
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
+#: The part that holds lines of files without a date in their path.
+UNDATED = "undated"
+
+_PINGS = "line string, bus_raw string, route_id string, next_stop_id string, direction_raw string, t long, bucket int, part string"
+_VISITS = ("bus_id int, route_id string, next_stop_id string, direction int, half_hour_bucket double, "
+           "duration_s long, bucket int")
+_REJECTS = "line_id long, src_file string, reason string, part string"
 
 
 def feed_date():
-    """The date in a feed file path ``avl/<date>/...``."""
-    return F.regexp_extract("src_file", r"avl/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    """The date in a feed file path ``avl/<date>/...``; files without one share a part."""
+    date = F.regexp_extract("src_file", r"avl/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return F.when(date != "", date).otherwise(F.lit(UNDATED))
 
 
 def _key_bucket(buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in P.KEY_COLUMNS]), F.lit(buckets)).cast("int")
 
 
-def feed_dates(log: DataFrame) -> list[str]:
-    """Distinct feed dates of the log's files (a short list: one per day)."""
-    return sorted(r[0] for r in log.select(feed_date().alias("d")).distinct().collect() if r[0])
-
-
-def merge_date(spark: SparkSession, log: DataFrame, date: str, store_dir: str,
-               buckets: int = DEFAULT_BUCKETS) -> None:
-    """Process the files of one feed date and merge the visits they change."""
-    day = log.where(feed_date() == date).persist()
-    valid = day.select("line_id", "line").where(P.clean_condition())
-    clean = (P.dedupe_lines(valid)
-             .select("line", *[c.alias(n) for n, c in
-                               [(k, P.line_field(i)) for k, i in P.KEY_FIELDS.items()]],
-                     P.epoch_seconds(P.line_field(P.TIME)).alias("t"))
-             .withColumn("bucket", _key_bucket(buckets))
-             .withColumn("feed_date", F.lit(date)))
-    try:
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed_date").parquet(os.path.join(store_dir, "pings")))
-        (P.rejects(day).withColumn("feed_date", F.lit(date))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed_date").parquet(os.path.join(store_dir, "rejects")))
-    finally:
-        day.unpersist()
-
-    # Read back from the partition just written rather than recomputing the cleaning;
-    # at most `buckets` values reach the driver.
-    written = spark.read.parquet(os.path.join(store_dir, "pings", f"feed_date={date}"))
-    touched = [r[0] for r in written.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.parquet(os.path.join(store_dir, "pings")).where(F.col("bucket").isin(touched))
-    # Key and time are functions of the line text, so any copy's values will do.
-    distinct_pings = stored.groupBy("line").agg(*[F.first(c).alias(c) for c in [*P.KEY_COLUMNS, "t"]])
-    (visits_with_bucket(distinct_pings, buckets).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(os.path.join(store_dir, "visits")))
+def _replace(df: DataFrame, schema: str, path: str, by: str, values: list) -> None:
+    """Replace the partitions ``values`` of column ``by`` with the rows of ``df``."""
+    spark = df.sparkSession
+    marks = spark.createDataFrame([(v,) for v in values], f"{by} {'int' if by == 'bucket' else 'string'}")
+    columns = [c.split()[0] for c in schema.split(", ")]
+    (df.unionByName(marks, allowMissingColumns=True).select(*columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, empty before the first run."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def merge_lines(lines: DataFrame, part: str, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store the log rows ``lines`` as ``part`` and replace the visits that they change.
+
+    A store keeps the number of ``buckets`` that it was started with.
+    """
+    spark = lines.sparkSession
+    pings_path = os.path.join(store_dir, "pings")
+    valid = lines.select("line_id", "line").where(P.clean_condition())
+    fields = [P.line_field(i).alias(name) for name, i in P.KEY_FIELDS.items()]
+    clean = (P.dedupe_lines(valid).select("line", *fields, P.epoch_seconds(P.line_field(P.TIME)).alias("t"))
+             .withColumn("bucket", _key_bucket(buckets)).withColumn("part", F.lit(part)))
+
+    def part_buckets() -> set[int]:
+        """Buckets of the part's stored pings: at most ``buckets`` numbers."""
+        own = _stored(spark, pings_path, _PINGS).where((F.col("part") == part) & F.col("line").isNotNull())
+        return {r.bucket for r in own.select("bucket").distinct().collect()}
+
+    before = part_buckets()
+    _replace(clean, _PINGS, pings_path, "part", [part])
+    _replace(P.rejects(lines).withColumn("part", F.lit(part)), _REJECTS, os.path.join(store_dir, "rejects"), "part", [part])
+    touched = sorted(before | part_buckets())
+    if touched:
+        stored = _stored(spark, pings_path, _PINGS).where(F.col("line").isNotNull() & F.col("bucket").isin(touched))
+        # Key and time are functions of the line text, so any copy's values will do.
+        distinct_pings = stored.groupBy("line").agg(*[F.first(c).alias(c) for c in [*P.KEY_COLUMNS, "t"]])
+        _replace(visits_with_bucket(distinct_pings, buckets), _VISITS, os.path.join(store_dir, "visits"), "bucket", touched)
+
+
+def merge_date(log: DataFrame, date: str, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Process the files of one feed date (or those without a date) and merge their visits."""
+    merge_lines(log.where(feed_date() == date), date, store_dir, buckets)
 
 
 def visits_with_bucket(distinct_pings: DataFrame, buckets: int) -> DataFrame:
@@ -97,8 +114,13 @@ def visits_with_bucket(distinct_pings: DataFrame, buckets: int) -> DataFrame:
 
 
 def read_visits(spark: SparkSession, store_dir: str) -> DataFrame:
-    path = os.path.join(store_dir, "visits")
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in VISIT_SCHEMA.fields])
+    """The visit table; empty before the first run."""
+    return _stored(spark, os.path.join(store_dir, "visits"), _VISITS).where("bus_id is not null").select(*VISIT_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The dropped lines of every part, with the reason."""
+    return _stored(spark, os.path.join(store_dir, "rejects"), _REJECTS).where("reason is not null")
 
 
 def stop_visits_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +128,8 @@ def stop_visits_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     with the first date run twice -- and return the merged visit table."""
     log = log_table(spark, data_dir)
     store = new_output_dir(spark, "visit-store")
-    dates = feed_dates(log)
-    for date in [*reversed(dates), dates[0]] if dates else []:
-        merge_date(spark, log, date, store)
-    return read_visits(spark, store).select(*VISIT_COLUMNS)
+    # A short list: one entry per day.
+    dates = sorted(r.date for r in log.select(feed_date().alias("date")).distinct().collect())
+    for date in [*reversed(dates), *dates[:1]]:
+        merge_date(log, date, store)
+    return read_visits(spark, store)

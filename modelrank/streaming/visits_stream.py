@@ -1,231 +1,66 @@
 """Stop visits maintained continuously from arriving log files (Structured Streaming).
 
-Per raw key (bus, route, next stop, direction) the state holds the pending clean
-pings: those of sessions that may still grow.  An event-time watermark (newest time
-seen minus ``allowed_lateness_s``) decides when a session is final: once the
-watermark passes its last time plus the gap, no later line can extend or join it, so
-it is appended to the visit table exactly once.  Repeated line texts are recognised by
-a 96-bit hash of the text while their session is pending; once it has been emitted,
-Spark drops copies as late data.  A key whose only ping so far forms a final session
-is held until another ping arrives or the stream is drained (a single report is not a
-visit).
-
-Draining: :func:`drain` drops an end-of-input record into the job's control folder.
-Its far-future time moves the watermark past every session, which makes all pending
-sessions final; the query is then run to completion.  The sink is a Parquet folder
-with a checkpoint, so restarts neither lose nor repeat lines or sessions.
+Each micro-batch of new files is merged into a visit store (see
+:mod:`modelrank.streaming.daily_merge`) under its batch number.  A line counts however late
+it arrives, and visits already written that it changes are replaced.  A batch that is run
+again after a failure replaces its own rows, so restarts neither lose nor repeat lines.
 """
 
 from __future__ import annotations
 
-import json
-import math
 import os
-import sys
 import time
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from modelrank.operators import pings as P
-from modelrank.operators.sessions import DEFAULT_GAP_SECONDS
-from modelrank.plans.visits import VISIT_SCHEMA
+from modelrank.plans.visits import log_table
+from modelrank.session import new_output_dir
 from modelrank.sources.textlog import LOG_SCHEMA
+from modelrank.streaming.daily_merge import DEFAULT_BUCKETS, merge_lines, read_visits
 
-# The state function travels with the query to the Python workers, so executors need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_LATENESS_SECONDS = 4 * 86400
-# Event time of the end-of-input record: 2200-01-01 00:00:00 UTC (within the range
-# of pandas timestamps, which the state function receives).
-DRAIN_TIME = 7258118400
-STATE_SCHEMA = "pending string, n_total long"
-
-
-def _sessions(times: list[int], gap: int) -> list[list[int]]:
-    out: list[list[int]] = []
-    for t in sorted(times):
-        if out and t - out[-1][-1] <= gap:
-            out[-1].append(t)
-        else:
-            out.append([t])
-    return out
-
-
-def _visit_row(key: tuple, sess: list[int]) -> tuple:
-    n = len(sess)
-    med = sess[n // 2] if n % 2 else (sess[n // 2 - 1] + sess[n // 2]) // 2
-    return (int(key[0]), key[1], key[2], int(key[3]), math.floor((med % 86400) / 1800) / 2,
-            sess[-1] - sess[0])
-
-
-def _update_fn(gap: int, lateness: int, min_pings: int = 2):
-    drain_watermark = DRAIN_TIME - lateness
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # the end-of-input record: it only moves the watermark
-            for _ in batches:
-                pass
-            return
-        pending, n_total = ([], 0)
-        if state.exists:
-            stored, n_total = state.get
-            pending = json.loads(stored)
-        watermark = state.getCurrentWatermarkMs() // 1000
-        seen = {(p[1], p[2]) for p in pending}
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for t, h1, h2 in zip(pdf["t"], pdf["h1"], pdf["h2"], strict=True):
-                    t, h1, h2 = int(t), int(h1), int(h2)
-                    if t < watermark or (h1, h2) in seen:
-                        continue
-                    seen.add((h1, h2))
-                    pending.append([t, h1, h2])
-                    n_total += 1
-        by_time: dict[int, list] = {}
-        for p in pending:
-            by_time.setdefault(p[0], []).append(p)
-        rows, keep = [], []
-        draining = watermark >= drain_watermark
-        for sess in _sessions([p[0] for p in pending], gap):
-            final = sess[-1] + gap < watermark
-            if final and n_total >= min_pings:
-                rows.append(_visit_row(key, sess))
-            elif not (final and draining):
-                for t in sorted(set(sess)):
-                    keep.extend(by_time[t])
-        if keep:
-            state.update((json.dumps(keep), n_total))
-            last_of_first = _sessions([p[0] for p in keep], gap)[0][-1]
-            wake = last_of_first + gap + 1
-            if n_total < min_pings or wake <= watermark:
-                wake = drain_watermark + 1
-            state.setTimeoutTimestamp(max(wake, watermark + 1) * 1000)
-        elif n_total >= min_pings or draining:
-            state.remove()
-        else:
-            state.update(("[]", n_total))
-            state.setTimeoutTimestamp((drain_watermark + 1) * 1000)
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in VISIT_SCHEMA.fields])
-
-    return update
-
-
-def visit_stream(lines: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
-                 allowed_lateness_s: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """Streaming visit table from a stream of log rows (``line_id, src_file, line``,
-    plus ``_end`` true on the end-of-input record)."""
-    control = F.col("_end")
-    clean = lines.where(control | P.clean_condition())
-    parsed = clean.select(
-        F.when(~control, P.line_field(P.BUS)).alias("bus_raw"),
-        F.when(~control, P.line_field(P.ROUTE)).alias("route_id"),
-        F.when(~control, P.line_field(P.STOP)).alias("next_stop_id"),
-        F.when(~control, P.line_field(P.DIRECTION)).alias("direction_raw"),
-        F.when(control, F.lit(DRAIN_TIME)).otherwise(P.epoch_seconds(P.line_field(P.TIME))).alias("t"),
-        F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"),
-    ).withColumn("ts", F.timestamp_seconds("t"))
-    return (parsed.withWatermark("ts", f"{allowed_lateness_s} seconds")
-            .groupBy(*P.KEY_COLUMNS)
-            .applyInPandasWithState(_update_fn(gap, allowed_lateness_s), VISIT_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
 
-
-def _ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create a Parquet folder (on any file system Spark writes to) if it is missing."""
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(path)
-
-
-def _source(spark: SparkSession, landing_dir: str, control_dir: str, files_per_batch: int) -> DataFrame:
-    _ensure_folder(spark, control_dir)
-    _ensure_folder(spark, landing_dir)
-    data = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir).withColumn("_end", F.lit(False)))
-    end = (spark.readStream.schema(LOG_SCHEMA).parquet(control_dir).withColumn("_end", F.lit(True)))
-    return data.unionByName(end)
-
-
-def start(spark: SparkSession, landing_dir: str, job_dir: str, files_per_batch: int = 1,
-          available_now: bool = True, allowed_lateness_s: int = DEFAULT_LATENESS_SECONDS):
+def start(spark: SparkSession, landing_dir: str, job_dir: str, files_per_batch: int = 1000,
+          available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the visit stream over Parquet log files landing in ``landing_dir``.
 
-    ``job_dir`` holds the visit table (``visits``), rejects (``rejects``), the
-    checkpoints and the control folder; restarting with the same ``job_dir`` resumes.
-    Returns the two streaming queries (visits, rejects).
+    ``job_dir`` holds the visit store and the checkpoint; starting again with the same
+    ``job_dir`` resumes.  With ``available_now`` the query ends once all files that have
+    landed are merged.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
-            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
-        # Pending pings of every active key can be large: keep them in RocksDB (off
-        # the JVM heap, incremental checkpoints) rather than in in-memory maps.
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    src = _source(spark, landing_dir, os.path.join(job_dir, "control"), files_per_batch)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    visits = (visit_stream(src, allowed_lateness_s=allowed_lateness_s).writeStream
-              .format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(job_dir, "checkpoints", "visits"))
-              .trigger(**trigger).start(os.path.join(job_dir, "visits")))
-    rejects = (src.where(~F.col("_end") & P.reject_reason().isNotNull())
-               .select("line_id", "src_file", P.reject_reason().alias("reason"))
-               .writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", os.path.join(job_dir, "checkpoints", "rejects"))
-               .trigger(**trigger).start(os.path.join(job_dir, "rejects")))
-    return visits, rejects
-
-
-def drain(spark: SparkSession, landing_dir: str, job_dir: str) -> None:
-    """Mark the end of input and run the stream until every session is emitted."""
-    control = os.path.join(job_dir, "control")
-    end = spark.createDataFrame([(-1, "end-of-input", "")], LOG_SCHEMA)
-    end.coalesce(1).write.mode("append").parquet(control)
-    for query in start(spark, landing_dir, job_dir):
-        query.awaitTermination()
-
-
-def read_visits(spark: SparkSession, job_dir: str) -> DataFrame:
-    return spark.read.schema(VISIT_SCHEMA).parquet(os.path.join(job_dir, "visits"))
+    # The stream needs the folder to exist, on whatever file system it is.
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(landing_dir)
+    lines = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "5 minutes"}
+    return (lines.writeStream.foreachBatch(lambda batch, number: merge_lines(batch, f"batch-{number}", job_dir, buckets))
+            .option("checkpointLocation", os.path.join(job_dir, "checkpoint")).trigger(**trigger).start())
 
 
 def land_in_order(log: DataFrame, landing_dir: str, files: int, first: int = 0,
                   last: int | None = None) -> None:
-    """Replay a staged log table as ``files`` arriving files in ``line_id`` order
-    (files ``first`` to ``last - 1`` of them).
-
-    Each file is written by its own job, oldest lines first, so the file source picks
-    them up in arrival order.
-    """
-    bounds = log.agg(F.min("line_id"), F.max("line_id")).first()
-    lo, hi = bounds[0], bounds[1]
+    """Replay a staged log table as ``files`` groups of arriving files in ``line_id`` order
+    (groups ``first`` to ``last - 1`` of them), oldest lines first."""
+    lo, hi = log.agg(F.min("line_id"), F.max("line_id")).first()
+    if lo is None:
+        return
     step = (hi - lo) // files + 1
     for i in range(first, files if last is None else last):
         part = log.where((F.col("line_id") >= lo + i * step) & (F.col("line_id") < lo + (i + 1) * step))
-        part.coalesce(1).write.mode("append").parquet(landing_dir)
-        time.sleep(1.1)
+        part.write.mode("append").parquet(landing_dir)
+        time.sleep(1.1)  # the file source orders files by their time, in seconds on some stores
 
 
-def stop_visits_stream(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
-    """Replay the staged log of ``data_dir`` through the visit stream and drain it.
+def stop_visits_stream(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+    """Replay the staged log of ``data_dir`` through the visit stream.
 
-    Half of the files land and are processed, the query stops, the other half lands,
-    the query restarts from its checkpoint and processes them, and a drain ends the
-    input; returns the visit table the stream wrote.
+    Half of the files land and are merged, the query stops, the other half lands, and the
+    query resumes from its checkpoint; returns the visit table that the stream wrote.
     """
-    from modelrank.plans.visits import log_table
-    from modelrank.session import new_output_dir
-
     job_dir = new_output_dir(spark, "visit-stream")
     landing = os.path.join(job_dir, "landing")
     log = log_table(spark, data_dir)
-    half = max(1, files // 2)
-    for first, last in ((0, half), (half, files)):
+    for first, last in ((0, files // 2), (files // 2, files)):
         land_in_order(log, landing, files, first, last)
-        for query in start(spark, landing, job_dir, files_per_batch=max(1, files // 4)):
-            query.awaitTermination()
-    drain(spark, landing, job_dir)
+        start(spark, landing, job_dir).awaitTermination()
     return read_visits(spark, job_dir)
