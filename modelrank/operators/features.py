@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import (
     HashingTF,
     MinMaxScaler,
@@ -20,7 +20,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -232,6 +232,44 @@ def anova_selector(num_features: int, features_col: str = SCALED, label: str = "
     return sel
 
 
+def chi_squared_of_presence(n_with: Column, positive_with: Column, n: int, positive: int) -> Column:
+    """Chi-squared of a yes/no feature against a yes/no label, without continuity correction."""
+    total = F.lit(0.0)
+    for rows, share in ((n_with, positive_with), (n - n_with, positive - positive_with)):
+        for column_total, observed in ((positive, share), (n - positive, rows - share)):
+            expected = rows * F.lit(float(column_total)) / n
+            total = total + F.when(expected > 0, (observed - expected) ** 2 / expected).otherwise(0.0)
+    return total
+
+
+def best_half(scored: DataFrame, score: str, name: str) -> DataFrame:
+    """The half of the rows (at least one) with the largest ``score``, with their ``rank`` from 1.
+
+    Scores are compared at 9 decimals, ties go by ``name``.
+    """
+    ranked = rank_rows(scored.withColumn("_score", F.round(score, 9)), [F.desc("_score"), F.asc(name)], name="_place")
+    keep = max(1, ranked.count() // 2)
+    return ranked.where(F.col("_place") < keep).withColumn("rank", (F.col("_place") + 1).cast("int")).drop("_score", "_place")
+
+
+def select_categorical(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
+    """The half of the categorical ``columns`` that depend most on ``label``: ``feature, chi_squared, rank``.
+
+    Rows without a label are left out; a missing value is left out for its own column.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns]))
+    cells = (df.where(F.col(label).isNotNull()).select(F.col(label).alias("_label"), pairs.alias("_p"))
+             .select("_label", "_p.*").where("value is not null").groupBy("feature", "value", "_label").agg(F.count("*").alias("o")))
+    by_value = cells.groupBy("feature", "value").agg(F.sum("o").alias("of_value"))
+    by_label = cells.groupBy("feature", "_label").agg(F.sum("o").alias("of_label"))
+    totals = cells.groupBy("feature").agg(F.sum("o").alias("n"))
+    joined = cells.join(by_value, ["feature", "value"]).join(by_label, ["feature", "_label"]).join(totals, "feature")
+    expected = F.col("of_value") * F.col("of_label") / F.col("n")
+    # Cells without rows add what they expect; all cells together expect n.
+    score = F.sum((F.col("o") - expected) ** 2 / expected - expected) + F.first("n")
+    return best_half(joined.groupBy("feature").agg(score.alias("chi_squared")), "chi_squared", "feature")
+
+
 # ------------------------------------------------------------------ text
 
 def tokenizer(text: str = "text", output: str = "words") -> Tokenizer:
@@ -259,9 +297,3 @@ def term_counts(tokens_df: DataFrame, id_col: str, tokens: str = "tokens",
     vector = F.unwrap_udt("_terms")
     return (hashed.select(id_col, F.explode(F.arrays_zip(vector["indices"].alias("i"), vector["values"].alias("v"))).alias("x"))
             .select(id_col, F.col("x.i").alias("term_index"), F.col("x.v").alias("count")))
-
-
-def identity_stage() -> Transformer:
-    """A feature step that changes nothing; the default user slot in pipelines."""
-    from pyspark.ml.feature import SQLTransformer
-    return SQLTransformer(statement="SELECT * FROM __THIS__")

@@ -1,90 +1,56 @@
 """Exact quantiles without holding a group's values in one task.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
-a hot group of continuous values (a busy route's travel times) cannot afford.  Here
-an exact quantile takes two passes:
-
-1. a mergeable approximate sketch (``percentile_approx``, rank error at most
-   n / accuracy) gives, per group, a value bracket [a, b] that is guaranteed to
-   contain the ranks the quantile needs;
-2. one more aggregation counts the values below ``a`` and collects only the values
-   inside the bracket -- about 8 n / accuracy of them -- and picks the exact ranks.
-   Groups no larger than the window are collected whole.
-
-The accuracy is chosen from the largest group so that the collected window stays
-near ``window_target`` values.  Quantiles interpolate linearly between the two
-values around position p (n - 1), as ``percentile`` does.
+a hot group of continuous values (a busy route's travel times) cannot afford.  Here equal
+values are first counted, so ties cost nothing.  The distinct values are cut into contiguous
+ranges, totals per group and range give each range its first rank, and running counts inside
+the ranges then show which values hold the ranks a quantile needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_ACCURACY = 10_000
-MAX_ACCURACY = 10_000_000
-
-
-def _accuracy(max_n: int, window_target: int) -> int:
-    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, 8 * max_n // max(1, window_target))))
+from modelrank.operators.ranges import in_ranges
 
 
 def grouped_quantiles(df: DataFrame, groups: Sequence[str], value: Column, probs: Sequence[float],
-                      names: Sequence[str], window_target: int = 200_000) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per group.
+                      names: Sequence[str]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated linearly around p (n - 1).
 
     ``value`` must already be null where it is missing (null or NaN).  Returns the
     group columns, ``_n`` (non-missing count) and one column per name in ``names``.
-    Groups without values are absent.
+    Groups without values are absent; a null group is a group like any other.
     """
     groups = list(groups)
-    rows = df.select(*groups, value.alias("_v")).where(F.col("_v").isNotNull())
-    max_n = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    acc = _accuracy(max_n, window_target)
-    delta = 4.0 / acc
-    edges = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    sketch = (rows.groupBy(*groups)
-              .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, acc).alias("_edges")))
-    # Groups this small are collected whole: the sketch's rank guarantee only covers
-    # the needed ranks once 3 n / accuracy exceeds the rounding of positions.
-    whole = F.col("_n") <= max(window_target, 2 * acc)
-    brackets = []
+    counts = (df.select(*groups, value.alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranged = in_ranges(counts, [*groups, "_v"])
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum("_c").alias("_total"))
+    # One row per group and range.
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*[F.col(g).alias(f"_k_{g}") for g in groups], F.col("_range").alias("_r"),
+                           F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"),
+                           F.sum("_total").over(Window.partitionBy(*groups)).alias("_n"))
+    same = ranged["_range"] == starts["_r"]
+    for g in groups:
+        same = same & ranged[g].eqNullSafe(starts[f"_k_{g}"])
+    inside = Window.partitionBy(*groups, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = (ranged.withColumn("_upto", F.sum("_c").over(inside)).join(starts, same)
+             .withColumn("_end", F.col("_start") + F.col("_upto")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
+
+    found = [F.first("_n").alias("_n")]
     for i, p in enumerate(probs):
-        lo = F.col("_edges")[edges.index(min(1.0, max(0.0, p - delta)))]
-        hi = F.col("_edges")[edges.index(min(1.0, max(0.0, p + delta)))]
-        brackets += [F.when(whole, F.lit(float("-inf"))).otherwise(lo).alias(f"_a{i}"),
-                     F.when(whole, F.lit(float("inf"))).otherwise(hi).alias(f"_b{i}")]
-    sketch = sketch.select(*groups, "_n", *brackets)
-    if groups:
-        # Null-safe on every group column: a null group is a group like any other.
-        s = sketch.select(*[F.col(g).alias(f"_k_{g}") for g in groups], *[c for c in sketch.columns if c not in groups])
-        cond = [rows[g].eqNullSafe(s[f"_k_{g}"]) for g in groups]
-        joined = rows.join(s, cond).drop(*[f"_k_{g}" for g in groups])
-    else:
-        # One bracket for the whole table: a single row, used as literals.
-        first = sketch.first()
-        if first is None:
-            return df.sparkSession.createDataFrame([], ", ".join(["_n long", *[f"{n} double" for n in names]]))
-        joined = rows.select("_v", *[F.lit(first[c]).alias(c) for c in sketch.columns])
-    aggs = [F.first("_n").alias("_n")]
-    v = F.col("_v")
-    for i in range(len(probs)):
-        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
-        aggs += [F.count(F.when(v < a, 1)).alias(f"_below{i}"),
-                 F.array_sort(F.collect_list(F.when((v >= a) & (v <= b), v))).alias(f"_win{i}")]
-    windows = joined.groupBy(*groups).agg(*aggs)
-    out = []
-    n = F.col("_n")
-    for i, (p, name) in enumerate(zip(probs, names, strict=True)):
-        pos = (n - 1) * F.lit(p)
-        r0 = F.floor(pos).cast("long")
-        r1 = F.ceil(pos).cast("long")
-        win = F.col(f"_win{i}")
-        below = F.col(f"_below{i}")
-        x0 = F.element_at(win, (r0 - below + 1).cast("int"))
-        x1 = F.element_at(win, (r1 - below + 1).cast("int"))
-        inside = (below <= r0) & (below + F.size(win) > r1)
-        out.append(F.when(inside, x0 + (pos - r0) * (x1 - x0)).alias(name))
-    return windows.select(*groups, "_n", *out)
+        position = (F.col("_n") - 1) * F.lit(p)
+        found += [at(F.floor(position)).alias(f"_low{i}"), at(F.ceil(position)).alias(f"_high{i}")]
+    out = ranks.groupBy(*groups).agg(*found).where(F.col("_n").isNotNull())
+    part = [(F.col("_n") - 1) * F.lit(p) for p in probs]
+    return out.select(*groups, "_n", *[
+        (F.col(f"_low{i}") + (x - F.floor(x)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
+        for i, (x, name) in enumerate(zip(part, names, strict=True))])

@@ -28,16 +28,17 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelrank.operators.dataset import CLASSIFICATION, Problem, drop_incomplete, split_bucket
 from modelrank.operators.evaluation import accuracy_value, r2_value
-from modelrank.operators.features import prepare_stages
-from modelrank.operators.models import CENSOR, DataFacts, make_model, skip_reason
+from modelrank.operators.features import non_numeric_columns, prepare_stages
+from modelrank.operators.models import CENSOR, STANDARD_CLASSIFIERS, STANDARD_REGRESSORS, DataFacts, make_model, skip_reason
 from modelrank.functions.hashing import FOLD_SALT
 from modelrank.session import work_dir
+from modelrank.sources.csv_io import read_csv
 
 LABEL = "label"
 log = logging.getLogger(__name__)
@@ -53,7 +54,9 @@ class Comparison:
 
     report: DataFrame               # one row per candidate, ranked
     folds: DataFrame                # one row per candidate and fold
-    total_fit_minutes: float        # wall time of all fitting, outside the ranking
+    total_fit_minutes: float        # plain sum of the models' fit times
+    n_rows: int                     # complete rows, training and test side
+    n_features: int
     models: dict[str, PipelineModel] = field(default_factory=dict)  # refit on all train
     scores: dict[str, float | None] = field(default_factory=dict)
     label_values: list[str] | None = None
@@ -116,7 +119,6 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
                    features_col: str = "scaledFeatures") -> Comparison:
     """Cross-validate and rank ``candidates``; see the module docstring."""
     spark = df.sparkSession
-    started = time.perf_counter()
     rows, features, label_values = prepare_labelled(df, problem, finite, require_all_columns)
     if features_override is not None:
         features = list(features_override)
@@ -136,7 +138,7 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
     train = rows.where(~F.col("_test")).persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("_test")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        test.count()
+        n_test = test.count()
         stats = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(LABEL).alias("k"),
                           F.min(LABEL).alias("lo")).first()
         all_lo = rows.agg(F.min(LABEL)).first()[0]
@@ -207,15 +209,39 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
             F.col("rank").asc_nulls_last(), "model")
         fold_rows = [(c, k, int(fold_sizes.get(k, 0)), fold_scores[(c, k)]) for c in active for k in range(folds)]
         fold_df = spark.createDataFrame(fold_rows, FOLD_SCHEMA)
-        total = (time.perf_counter() - started) / 60
+        total = sum(fit_seconds.values()) / 60
         log.info("compared %d candidates on %d training rows: total fit time %.3f minutes",
                  len(active), stats["n"], total)
-        return Comparison(report, fold_df, total, models, scores, label_values)
+        return Comparison(report, fold_df, total, stats["n"] + n_test, len(features), models, scores, label_values)
     finally:
         train.unpersist()
         test.unpersist()
 
 
+def compare_table(spark: SparkSession, source: DataFrame | str, problem: Problem, candidates: Sequence[str] | None = None,
+                  sep: str = ",", folds: int = 10) -> DataFrame:
+    """Rank models for a labelled table: a DataFrame, or the path of a delimited file with a header.
+
+    Column types of a file are inferred and its malformed rows dropped.  Rows with a missing
+    value in any column are dropped.  Features are all columns but the label and the
+    problem's ``id_cols``.  Text becomes numeric codes, learnt in training; values unseen there share
+    a code of their own.  ``candidates`` default to the standard models for the problem type.
+    Each row of the report repeats the number of rows and features and the total fit time.
+    """
+    df = source if isinstance(source, DataFrame) else read_csv(spark, source, sep=sep)
+    features = problem.feature_columns(df)
+    texts = [c for c in non_numeric_columns(df) if c in features]
+    df = df.withColumns({c: F.col(c).cast("string") for c in texts}) if texts else df
+    codes = {c: f"{c}_code" for c in texts}
+    indexer = [StringIndexer(inputCols=texts, outputCols=list(codes.values()), handleInvalid="keep")] if texts else []
+    if candidates is None:
+        candidates = STANDARD_CLASSIFIERS if problem.problem_type == CLASSIFICATION else STANDARD_REGRESSORS
+    result = compare_models(df, problem, candidates, folds=folds, pre_stages=indexer,
+                            features_override=[codes.get(c, c) for c in features])
+    return result.report.withColumns({"n_rows": F.lit(result.n_rows).cast("long"), "n_features": F.lit(result.n_features),
+                                      "total_fit_minutes": F.lit(result.total_fit_minutes)})
+
+
 def fit_predict(df: DataFrame, problem: Problem, name: str, id_col: str, finite: bool = False,
                 test_percent: int = 30, extra_filter=None) -> DataFrame:
     """Fit candidate ``name`` on the training side and predict the test side.

@@ -182,3 +182,16 @@ SELECT concat_ws(',', coalesce(CAST(bus_id AS VARCHAR), ''), coalesce(route_id,
                  coalesce(CAST(duration_s AS VARCHAR), '')) AS line
 FROM visits
 """
+
+SEGMENT_TIMES_FROM_LOG_SQL = SESSIONS_CTE + """
+, visit AS (
+  SELECT bus_id, route_id, next_stop_id, direction, min(t) AS first_t, max(t) AS last_t
+  FROM labelled GROUP BY bus_id, route_id, next_stop_id, direction, session_no),
+pairs AS (
+  SELECT *, lead(struct_pack(r := route_id, d := direction, s := next_stop_id, a := first_t, b := last_t)) OVER (
+    PARTITION BY bus_id ORDER BY first_t, last_t, next_stop_id, route_id, direction) AS n FROM visit)
+SELECT bus_id, route_id, direction, next_stop_id AS from_stop_id, n.s AS to_stop_id, to_timestamp(last_t) AS depart_time,
+       CAST(isodow(to_timestamp(last_t) AT TIME ZONE 'UTC') - 1 AS INTEGER) AS weekday,
+       CAST((last_t % 86400) // 3600 AS INTEGER) AS hour, n.b - last_t AS travel_time_s
+FROM pairs WHERE n.r = route_id AND n.d = direction AND n.s <> next_stop_id AND n.a - last_t BETWEEN 0 AND 120
+"""

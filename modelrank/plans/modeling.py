@@ -18,8 +18,9 @@ from modelrank.operators.models import (
     STANDARD_REGRESSORS,
 )
 from modelrank.plans import visits as V
-from modelrank.plans.compare import Comparison, compare_models, fit_predict
+from modelrank.plans.compare import Comparison, compare_models, compare_table, fit_predict
 from modelrank.session import new_output_dir
+from modelrank.sources.csv_io import write_csv
 from modelrank.sources.models_io import load_pipeline, save_pipeline
 from modelrank.sources.tables import read_table, table_version
 
@@ -167,6 +168,14 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
                           require_all_columns=False).report
 
 
+def compare_models_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the segment table as a tab-separated file and rank regressors of travel time from it."""
+    path = new_output_dir(spark, "segment-file")
+    write_csv(read_table(spark, data_dir, "segment_trips"), path, sep="\t")
+    problem = Problem(label="travel_time_s", problem_type=REGRESSION, id_cols=("segment_id", "depart_time"), key="segment_id")
+    return compare_table(spark, path, problem, sep="\t")
+
+
 def traffic_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard regressors of mean section travel time on the traffic runs."""
     runs = read_table(spark, data_dir, "traffic_runs")

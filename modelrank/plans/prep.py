@@ -88,6 +88,17 @@ def note_term_hashes(spark: SparkSession, data_dir: str, buckets: int = 1 << 18)
     return FE.term_counts(tokens, "note_id", "tokens", buckets)
 
 
+def select_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half of all words whose presence in a note best tells complaints from other notes."""
+    notes = read_table(spark, data_dir, "rider_notes").where("text is not null and label is not null")
+    complaint = (F.col("label") == 1.0).cast("long")
+    n, positive = notes.agg(F.count("*"), F.coalesce(F.sum(complaint), F.lit(0))).first()
+    words = FE.tokenize(notes, "text", "tokens").select(complaint.alias("complaint"), F.explode(F.array_distinct("tokens")).alias("word"))
+    counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n_notes"), F.sum("complaint").alias("n_complaints"))
+    scored = counts.withColumn("chi_squared", FE.chi_squared_of_presence(F.col("n_notes"), F.col("n_complaints"), n, positive))
+    return FE.best_half(scored, "chi_squared", "word").select("word", "rank", "n_notes", "n_complaints", "chi_squared")
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of every collision event: hash bucket of its id, test below 30."""
     events = read_table(spark, data_dir, "collider_events").select("event_id")

@@ -146,3 +146,20 @@ SELECT note_id,
             ELSE list_slice(parts, 1, len(parts) - (length(t) - length(rtrim(t, {_WS})))) END AS tokens
 FROM _t
 """
+
+SELECT_COMPLAINT_WORDS_SQL = """
+WITH notes AS (SELECT note_id, text, label = 1.0 AS complaint FROM rider_notes WHERE text IS NOT NULL AND label IS NOT NULL),
+words AS (
+  SELECT DISTINCT note_id, complaint, unnest(string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]')) AS word FROM notes),
+counts AS (
+  SELECT word, count(*) AS n_notes, count(*) FILTER (complaint) AS n_complaints FROM words WHERE word <> '' GROUP BY word),
+cells AS (
+  SELECT counts.*, (SELECT count(*) FROM notes) AS n, (SELECT count(*) FILTER (complaint) FROM notes) AS p FROM counts),
+-- For a table of two by two, the sum over the cells is n (ad - bc)^2 over the product of the four totals.
+scored AS (
+  SELECT word, n_notes, n_complaints,
+         coalesce(n * power(n_complaints * (n - p - n_notes + n_complaints) - (n_notes - n_complaints) * (p - n_complaints), 2)
+                  / nullif(CAST(n_notes AS DOUBLE) * (n - n_notes) * p * (n - p), 0), 0) AS chi_squared FROM cells)
+SELECT word, CAST(row_number() OVER (ORDER BY round(chi_squared, 9) DESC, word) AS INTEGER) AS rank, n_notes, n_complaints, chi_squared
+FROM scored QUALIFY rank <= greatest(1, (SELECT count(*) FROM scored) // 2)
+"""

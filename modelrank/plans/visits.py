@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -249,6 +249,34 @@ def visits_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
+def segments_from_sessions(sessions: DataFrame, max_wait: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Stop-to-stop travel times: visits of one bus that follow each other within ``max_wait`` seconds.
+
+    The visits of a bus are ordered by day; where a day ends, the first visit of its next
+    day follows.  So a bus with very many visits is spread over several tasks.
+    """
+    order = ["first_t", "last_t", "next_stop_id", "route_id", "direction"]
+    visits = sessions.select("bus_id", *order, F.floor(F.col("first_t") / 86400).alias("day"), F.struct(*order).alias("visit"))
+    firsts = visits.groupBy("bus_id", "day").agg(F.min("visit").alias("first"))
+    firsts = firsts.select("bus_id", "day", F.lead("first").over(Window.partitionBy("bus_id").orderBy("day")).alias("later"))
+    following = F.lead("visit").over(Window.partitionBy("bus_id", "day").orderBy(*order))
+    pairs = visits.withColumn("next", following).join(firsts, ["bus_id", "day"]).withColumn("next", F.coalesce("next", "later"))
+    wait, depart = F.col("next.first_t") - F.col("last_t"), F.col("last_t")
+    joined = (F.col("next.route_id") == F.col("route_id")) & (F.col("next.direction") == F.col("direction"))
+    return pairs.where(joined & (F.col("next.next_stop_id") != F.col("next_stop_id")) & wait.between(0, max_wait)).select(
+        "bus_id", "route_id", "direction", F.col("next_stop_id").alias("from_stop_id"), F.col("next.next_stop_id").alias("to_stop_id"),
+        F.timestamp_seconds(depart).alias("depart_time"), weekday(depart).alias("weekday"), hour_of_day(depart).alias("hour"),
+        (F.col("next.last_t") - depart).cast("long").alias("travel_time_s"))
+
+
+def segment_times_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled stop-to-stop travel times built from the raw log, to train travel-time models."""
+    labelled = pings_to_sessions(P.clean_pings(log_table(spark, data_dir)).select(*P.KEY_COLUMNS, "t"))
+    sessions = summarize_sessions(labelled, P.KEY_COLUMNS, "t")
+    return segments_from_sessions(sessions.withColumns({
+        "bus_id": F.col("bus_raw").cast("int"), "direction": F.col("direction_raw").cast("int")}))
+
+
 GAP_CHOICES = (60, 120, 300)
 
 

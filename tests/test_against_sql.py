@@ -24,6 +24,7 @@ CASES = [
     (visits.visit_duration_profile, log_sql.VISIT_DURATION_PROFILE_SQL),
     (visits.indexed_visits, log_sql.INDEXED_VISITS_SQL),
     (visits.visits_text_export, log_sql.VISITS_TEXT_EXPORT_SQL),
+    (visits.segment_times_from_log, log_sql.SEGMENT_TIMES_FROM_LOG_SQL),
     (profile.preview_rows, profile_sql.PREVIEW_ROWS_SQL),
     (profile.complete_rows, profile_sql.COMPLETE_ROWS_SQL),
     (profile.dataset_shape, profile_sql.DATASET_SHAPE_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (prep.select_features, prep_sql.SELECT_FEATURES_SQL),
     (prep.train_test_split, prep_sql.TRAIN_TEST_SPLIT_SQL),
     (prep.tokenize_notes, prep_sql.TOKENIZE_NOTES_SQL),
+    (prep.select_complaint_words, prep_sql.SELECT_COMPLAINT_WORDS_SQL),
     (prep.accuracy_score, prep_sql.ACCURACY_SCORE_SQL),
     (prep.r2_score, prep_sql.R2_SCORE_SQL),
     (prep.roc_auc_score, prep_sql.ROC_AUC_SCORE_SQL),

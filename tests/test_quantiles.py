@@ -19,8 +19,7 @@ def test_grouped_quantiles_match_numpy(spark):
     df = spark.createDataFrame(rows, "g int, x double").repartition(4)
     value = F.when(~F.isnan("x"), F.col("x"))
     got = {r.g: (r._n, r.q1, r.med, r.q3)
-           for r in grouped_quantiles(df, ["g"], value, [0.25, 0.5, 0.75], ["q1", "med", "q3"],
-                                      window_target=100).collect()}
+           for r in grouped_quantiles(df, ["g"], value, [0.25, 0.5, 0.75], ["q1", "med", "q3"]).collect()}
     for g, n in sizes.items():
         xs = np.array([x for h, x in rows if h == g and x is not None and x == x])
         assert got[g][0] == n
@@ -32,3 +31,10 @@ def test_whole_table_quantile(spark):
     df = spark.createDataFrame([(float(x),) for x in range(1, 11)], "x double")
     row = grouped_quantiles(df, [], F.col("x"), [0.5, 0.9], ["p50", "p90"]).first()
     assert (row._n, row.p50, row.p90) == (10, 5.5, 9.1)
+
+
+def test_many_ties(spark):
+    df = spark.range(300_000).select((F.col("id") % 3 > 0).cast("double").alias("x"))
+    quantiles = grouped_quantiles(df, [], F.col("x"), [0.25, 0.5], ["q1", "med"])
+    assert tuple(quantiles.first()) == (300_000, 0.0, 1.0)
+    assert grouped_quantiles(df.where("x > 1"), [], F.col("x"), [0.5], ["med"]).count() == 0
