@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from modelrank.operators.sessions import label_sessions, summarize_sessions
 from modelrank.plans.visits import VISIT_COLUMNS, log_table
 from modelrank.session import new_output_dir
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 #: The part that holds lines of files without a date in their path.
 UNDATED = "undated"
 
@@ -53,7 +54,7 @@ def _key_bucket(buckets: int):
 def _replace(df: DataFrame, schema: str, path: str, by: str, values: list) -> None:
     """Replace the partitions ``values`` of column ``by`` with the rows of ``df``."""
     spark = df.sparkSession
-    marks = spark.createDataFrame([(v,) for v in values], f"{by} {'int' if by == 'bucket' else 'string'}")
+    marks = spark.range(0, 1, 1, 1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(by))
     columns = [c.split()[0] for c in schema.split(", ")]
     (df.unionByName(marks, allowMissingColumns=True).select(*columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
@@ -61,8 +62,12 @@ def _replace(df: DataFrame, schema: str, path: str, by: str, values: list) -> No
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored table, empty before the first run."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def merge_lines(lines: DataFrame, part: str, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
