@@ -1,8 +1,10 @@
 """Remove lines that repeat, nearly or exactly, anywhere in the corpus.
 
-Lines are compared as sequences of normalised words.  Each distinct line gets a 128-bit
-SimHash.  Lines that agree on one of its four blocks, as all lines within three bits do, are
-compared by edit similarity.  Of each connected group the first occurrence stays.
+Lines are compared as sequences of normalised words.  A few edits leave a run of words intact,
+and the longer the lines are for their edits, the longer the run.  So each line is described by
+short word sequences, picked so that every such run holds one that both lines picked.  Lines
+with a sequence in common are compared by edit similarity.  Of each connected group the first
+occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from modelrank.llm.components import linked_components, pairs_by_key
 #: Digits count as alike, white space within a line as one kind, and punctuation is left out.
 _ALIKE = bytes.maketrans(b"123456789\t\v\f\r", b"000000000    ")
 _PUNCTUATION = b".,;:!?\"'()[]"
-_BITS = 128
+#: Words in a sequence, unless alike lines may only share shorter ones.
+_SEQUENCE = 5
 #: Characters described together, and bytes hashed at once.
 _CHUNK = 500_000
-#: Up to this many lines with an equal block, listing all pairs is cheapest.
+#: Up to this many lines with a sequence in common, listing all pairs is cheapest.
 _SMALL_GROUP = 50
 
 
@@ -37,7 +40,6 @@ def _mix(values: np.ndarray, factor: int) -> np.ndarray:
 
 #: A random number for each byte of a word; none for white space.
 _BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64), 0x9E3779B97F4A7C15) * (np.arange(256) > 32)
-_IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 @lru_cache(maxsize=2)
@@ -66,23 +68,8 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _simhashes(hashes: np.ndarray, counted: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Four 32-bit blocks for each line: the majority of its counted words decides each bit."""
-    pieces = np.flatnonzero(places % 255 == 0)  # as many words as a byte can count
-    ones = []
-    for i in range(0, len(pieces), 2000):
-        first, after = pieces[i], pieces[i + 2000] if i + 2000 < len(pieces) else len(hashes)
-        words = hashes[first:after]
-        digests = np.stack([_mix(words, 0x94D049BB133111EB), _mix(words, 0xD6E8FEB86659FD93)], axis=1) * counted[first:after, None]
-        # One byte, 0 or 1, for each bit; eight of them are added up at once.
-        bits = np.unpackbits(digests.view(np.uint8), axis=1).view(np.uint64)
-        ones.append(np.add.reduceat(bits, pieces[i:i + 2000] - first, axis=0))
-    ones = np.add.reduceat(np.concatenate(ones).view(np.uint8), np.searchsorted(pieces, starts), axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > np.add.reduceat(counted, starts, dtype=np.int32)[:, None], axis=1).view(np.int32)
-
-
-def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Number, hash, SimHash blocks and edit string (one letter per word) of the lines of a text.
+def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Number, hash and edit string (one letter per word) of the lines of a text.
 
     Lines under ``min_words`` words are left out.
     """
@@ -95,22 +82,19 @@ def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     sizes = np.diff(breaks, prepend=0, append=len(starts))
     numbers = np.flatnonzero(sizes >= min_words)
     if not len(numbers):
-        return numbers, np.empty(0, np.int64), np.empty((0, _BITS // 32), np.int32), []
+        return numbers, np.empty(0, np.int64), []
     hashes = _word_hashes(data, starts)
-    # Marks without letters or digits, such as table borders, say nothing about a line.
-    counted = np.logical_or.reduceat(_IS_LETTER[data], starts)
     wanted = np.repeat(sizes >= min_words, sizes)
-    hashes, counted, sizes = hashes[wanted], counted[wanted], sizes[numbers]
+    hashes, sizes = hashes[wanted], sizes[numbers]
     starts = np.cumsum(sizes) - sizes
     places = np.arange(len(hashes)) - np.repeat(starts, sizes)
     turned = _mix(hashes * (places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)), 0xFF51AFD7ED558CCD)
     letters = (0x80 + (_mix(hashes, 0xC4CEB9FE1A85EC53) >> np.uint64(40)) % np.uint64(0x700)).astype("<u2")  # two bytes in UTF-8
     letters = letters.tobytes().decode("utf-16-le")
-    return (numbers, np.add.reduceat(turned, starts).view(np.int64), _simhashes(hashes, counted, places, starts),
-            [letters[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())])
+    return numbers, np.add.reduceat(turned, starts).view(np.int64), [letters[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
 
 
-_LINE = "doc_id long, line int, hash long, b0 int, b1 int, b2 int, b3 int, letters string"
+_LINE = "doc_id long, line int, hash long, letters string"
 
 
 def _lines(min_words: int):
@@ -118,12 +102,11 @@ def _lines(min_words: int):
         names = [x.split()[0] for x in _LINE.split(", ")]
 
         def described(ids: list[int], texts: list[str]) -> pa.RecordBatch:
-            numbers, hashes, blocks, letters = _describe("\n".join(texts), min_words)
+            numbers, hashes, letters = _describe("\n".join(texts), min_words)
             lines = np.array([t.count("\n") + 1 for t in texts])
             first = np.cumsum(lines) - lines
             of = np.searchsorted(first, numbers, "right") - 1
-            columns = [pa.array(np.array(ids, np.int64)[of]), pa.array((numbers - first[of]).astype(np.int32)), pa.array(hashes),
-                       *[pa.array(blocks[:, i]) for i in range(4)], pa.array(letters, pa.string())]
+            columns = [pa.array(np.array(ids, np.int64)[of]), pa.array((numbers - first[of]).astype(np.int32)), pa.array(hashes), pa.array(letters, pa.string())]
             return pa.RecordBatch.from_arrays(columns, names)
 
         for records in batches:
@@ -140,22 +123,102 @@ def _lines(min_words: int):
     return split
 
 
+def _ends(strings: pa.Array) -> np.ndarray:
+    """Where each string starts in the array's bytes, and where the last one ends."""
+    return np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
+
+
+def _sequences(letters: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the picked word sequences, and the place in ``letters`` of each one's line.
+
+    Of two alike lines the longer one, of ``n`` words, has at most ``(1 - similarity) * n``
+    edits.  The other words form at most one run more than that, so one run has the length
+    ``run`` below.  From any ``window`` successive sequences the one with the lowest hash is
+    picked, hence also the lowest of the whole run, in both lines.
+    """
+    ends = _ends(letters)
+    sizes = np.diff(ends) // 2
+    sequence = min(_SEQUENCE, int(np.ceil(similarity**2 / max(1 - similarity**2, 1e-9) - 1e-9)))
+    run = np.ceil(similarity * sizes / ((1 - similarity) * sizes + 1) - 1e-9).astype(np.int64)
+    # Shorter lines are only alike if they are equal.
+    window = np.where((1 - similarity) * sizes >= similarity - 1e-9, run - sequence + 1, 0)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    utf8 = np.frombuffer(letters.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, 2).astype(np.uint64)
+    codes = (utf8[:, 0] & np.uint64(0x1F)) << np.uint64(6) | utf8[:, 1] & np.uint64(0x3F)
+    n = len(codes) - sequence + 1
+    if n < 1:
+        return np.empty(0, np.int64), owner[:0]
+    grams = codes[:n].copy()
+    for i in range(1, sequence):
+        grams = grams << np.uint64(11) | codes[i:i + n]
+    # Zero, lower than any other, where a sequence would go on in the next line.
+    hashes = (_mix(grams, 0x94D049BB133111EB) | np.uint64(1)) * (owner[:n] == owner[sequence - 1:])
+    owner, widest = owner[:n], int(window.max())
+    padded, owners = np.pad(hashes, widest), np.pad(owner, widest, constant_values=-1)
+    lowest_of = np.ones(n, np.int64)
+    for step in (-1, 1):
+        still = np.ones(n, bool)
+        for k in range(1, widest):
+            at = slice(widest + step * k, widest + step * k + n)
+            still &= (padded[at] >= hashes if step < 0 else padded[at] > hashes) & (owners[at] == owner)
+            lowest_of += still
+    picked = np.flatnonzero((hashes > 0) & (window[owner] > 0) & (lowest_of >= window[owner]))
+    return hashes[picked].view(np.int64), owner[picked]
+
+
+def _pack_sequences(ranges: int, similarity: float):
+    """Picked sequences and their lines' hashes, one row for each range of sequences."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in batches:
+            if not len(records):
+                continue
+            ids = records.column(0).to_numpy()
+            first = np.sort(np.unique(ids, return_index=True)[1])
+            ids, letters = ids[first], records.column(1).take(pa.array(first)).cast(pa.string())
+            ends, at = _ends(letters), 0
+            while at < len(ids):
+                after = max(at + 1, int(np.searchsorted(ends, ends[at] + 2 * _CHUNK, "right")) - 1)
+                keys, owner = _sequences(letters.slice(at, after - at), similarity)
+                place = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(place, kind="stable")
+                keys, lines, cuts = keys[order], ids[at:after][owner[order]], np.searchsorted(place[order], np.arange(ranges + 1)).tolist()
+                used = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in used], pa.int32()), pa.array([keys[a:b].tobytes() for _, a, b in used], pa.binary()),
+                                                  pa.array([lines[a:b].tobytes() for _, a, b in used], pa.binary())], ["range", "keys", "ids"])
+                at = after
+    return pack
+
+
+def _in_several_lines(table: pa.Table) -> pa.Table:
+    """The sequences (``key``) of one range that several lines have, with these lines."""
+    keys, ids = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("keys", "ids"))
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+    keys, ids = keys[new], ids[new]
+    same = keys[1:] == keys[:-1]
+    several = np.append(same, False) | np.append(False, same)
+    return pa.table({"key": keys[several], "id": ids[several]})
+
+
 def _pairs_by_rare_words(items: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines in one group (``key``) that can be alike, by the words rarest in it.
+    """Pairs of lines that can be alike, by the pairs of successive words rarest among them.
 
-    A line that differs in ``d`` words has one of its ``d + 1`` rarest in common with the
-    other.  A word that repeats in a line counts as several.
+    An edit changes two word pairs at most.  A line with ``d`` edits therefore has one of its
+    ``2 * d + 1`` rarest in common with the other.  One that repeats in a line counts as several.
     """
-    words = items.select("key", "id", "component", F.length("letters").alias("n"), F.explode(F.split("letters", "")).alias("letter"))
-    words = words.where("letter <> ''").withColumn("again", F.row_number().over(Window.partitionBy("key", "id", "letter").orderBy("n")))
-    known = words.groupBy("key", "letter", "again").agg(F.count("*").alias("lines"))
-    place = F.row_number().over(Window.partitionBy("key", "id").orderBy("lines", "letter", "again"))
+    letters = F.split("letters", "")
+    following = F.zip_with(letters, F.slice(letters, F.lit(2), F.length("letters")), lambda a, b: F.concat(a, b))
+    words = items.select("id", "component", F.length("letters").alias("n"), F.explode(following).alias("word")).where("length(word) = 2")
+    words = words.withColumn("again", F.row_number().over(Window.partitionBy("id", "word").orderBy("n")))
+    known = words.groupBy("word", "again").agg(F.count("*").alias("lines"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("lines", "word", "again"))
     # The other line may be longer by the factor 1 / similarity.
-    most = F.floor(F.col("n") * (1 - similarity) / similarity + 1e-9) + 1
-    rare = words.join(known, ["key", "letter", "again"]).withColumn("place", place).where((F.col("place") <= most) & (F.col("lines") > 1))
-    rare = rare.select("key", "letter", "again", "id", "component", "n")
+    most = 2 * F.floor(F.col("n") * (1 - similarity) / similarity + 1e-9) + 1
+    rare = words.join(known, ["word", "again"]).withColumn("place", place).where((F.col("place") <= most) & (F.col("lines") > 1))
+    rare = rare.select("word", "again", "id", "component", "n")
     near = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
-    word = ["key", "letter", "again"]
+    word = ["word", "again"]
     return rare.toDF(*word, "a", "of_a", "n_a").join(rare.toDF(*word, "b", "of_b", "n_b"), word).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b")
 
 
@@ -172,15 +235,15 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(text).alias("text"))
     lines = saved(keyed.mapInArrow(_lines(min_words), _LINE))
     place = F.struct("doc_id", "line")
-    blocks = [f"b{i}" for i in range(4)]
-    distinct = saved(lines.groupBy(F.col("hash").alias("id"), *blocks).agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    keys = F.array(*[F.col(b).cast("long") * 4 + i for i, b in enumerate(blocks)])
-    members = distinct.select("id", F.explode(keys).alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
-    # A line with few edits shares more blocks with its copies, so it is compared with them first.
+    distinct = saved(lines.groupBy(F.col("hash").alias("id")).agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packs = lines.select("hash", "letters").mapInArrow(_pack_sequences(ranges, similarity), "range int, keys binary, ids binary")
+    members = saved(packs.groupBy("range").applyInArrow(_in_several_lines, "key long, id long"))
+    shared = saved(members.groupBy("key").agg(F.count("*").alias("lines")))
+    # A line with few edits shares more sequences with its copies, so it is compared with them first.
     weights = members.join(shared, "key").groupBy("id").agg(F.sum("lines").alias("weight"), F.collect_list("key").alias("keys"))
     members = saved(weights.select("id", "weight", F.explode("keys").alias("key")))
-    # Only lines that share a block with another are compared.
+    # Only lines that share a sequence with another are compared.
     compared = saved(lines.select(F.col("hash").alias("id"), "letters").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -189,10 +252,10 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
         return joined.where(f"levenshtein(letters_a, letters_b, {most}) >= 0").select("a", "b")
 
     def open_pairs(items: DataFrame) -> DataFrame:
-        """Pairs that share a block: all of them in small groups, in large ones by rare words."""
+        """Pairs that share a sequence: all of them in small groups, in large ones by rare words."""
         items = items.join(shared, "key")
         return pairs_by_key(items.where(f"lines <= {_SMALL_GROUP}").drop("lines")).union(
-            _pairs_by_rare_words(items.where(f"lines > {_SMALL_GROUP}").join(compared, "id"), similarity)).distinct()
+            _pairs_by_rare_words(items.where(f"lines > {_SMALL_GROUP}").select("id", "component").distinct().join(compared, "id"), similarity)).distinct()
 
     groups = linked_components(members, alike, open_pairs)
     of = distinct.select("id", "first", "last").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -4,11 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from modelrank.llm.components import connected_components
 from modelrank.llm.jaccard import one_of_each, signatures, similar_documents
-from modelrank.llm.line_dedup import _describe, dedup_lines
+from modelrank.llm.line_dedup import _describe, _sequences, dedup_lines
 
 SCHEMA = "doc_id long, text string, id string, component string"
 
@@ -99,29 +100,55 @@ def test_clean_lines_stay(spark):
 
 
 def test_large_groups_of_edited_lines_equal_brute_force(spark):
-    """All lines share a block with many others; only some pairs are alike."""
+    """All lines share a word sequence with many others; only some pairs are alike."""
     rng = random.Random(8)
     base = [f"w{i}" for i in range(300)]
     lines = [edited(base, rng.choice([0.01, 0.03, 0.05, 0.07]), rng) for _ in range(260)]
-    _, _, blocks, letters = _describe("\n".join(map(" ".join, lines)), 1)
+    _, _, letters = _describe("\n".join(map(" ".join, lines)), 1)
     links = []
     for i, j in combinations(range(len(lines)), 2):
-        differ = sum(a != b for a, b in zip(letters[i], letters[j]))  # words are only replaced
-        if (blocks[i] == blocks[j]).any() and differ <= 30:
+        if sum(a != b for a, b in zip(letters[i], letters[j])) <= 30:  # words are only replaced
             links.append((i, j))
-    assert max(np.unique(blocks[:, b], return_counts=True)[1].max() for b in range(4)) > 50
+    assert np.unique(_sequences(pa.array(letters), 0.9)[0], return_counts=True)[1].max() > 50
     kept = set(smallest_linked(len(lines), links))
     docs = spark.createDataFrame([(i, " ".join(words), "", "") for i, words in enumerate(lines)], SCHEMA)
     assert {r.doc_id for r in dedup_lines(docs).where("n_removed = 0").collect()} == kept
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_every_alike_pair_is_found(spark):
+    """Pairs of a line and one edited copy, with edits spread evenly or at random."""
+    rng = random.Random(5)
+    texts, want = [], {}
+    for size in [8, 9, 10, 11, 12, 15, 19, 20, 21, 30, 41, 60, 90, 150, 300] * 8:
+        base = [f"{rng.choice('abcdefghijkl')}{rng.choice('mnopqrst')}x{'abcdefghij'[rng.randrange(10)] * rng.randrange(1, 90)}" for _ in range(size)]
+        edits = size // 10 + rng.choice([0, 0, 0, 1])
+        even = [(k + 1) * size // (edits + 1) for k in range(edits)]
+        copy = list(base)
+        for at in sorted(rng.choice([even, rng.sample(range(size), edits)]), reverse=True):
+            copy[at:at + 1] = rng.choice([["changed"], ["changed"], [], [copy[at], "added"]])
+        want[len(texts) + 1] = edit_distance(base, copy) <= max(len(base), len(copy)) // 10
+        texts += [" ".join(base), " ".join(copy)]
+    assert 60 < sum(want.values()) < len(want)
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in dedup_lines(docs).where("n_removed > 0").collect()} == {i for i, alike in want.items() if alike}
+
+
 def test_line_descriptions_do_not_depend_on_the_place():
     long_word = "x" * 1_200_000  # longer than what is hashed at once
     lines = ["Stop 17, at (Main) street!", "| | | |", long_word + " and more words", "stop\t23 at main  street", "two words", "... ,,, !!!", "ÄRGER über 5 Züge"]
-    numbers, hashes, blocks, letters = _describe("\n".join([*lines, "", *reversed(lines)]), 3)
+    numbers, hashes, letters = _describe("\n".join([*lines, "", *reversed(lines)]), 3)
     assert numbers.tolist() == [0, 1, 2, 3, 6, 8, 11, 12, 13, 14]
     assert hashes[0] == hashes[3] and letters[0] == letters[3] and len(letters[0]) == 5
-    assert len(set(hashes.tolist())) == 4 and (blocks[0] == blocks[3]).all() and not blocks[1].any()
-    assert hashes.tolist() == hashes.tolist()[::-1] and (blocks == blocks[::-1]).all() and letters == letters[::-1]
+    assert len(set(hashes.tolist())) == 4
+    assert hashes.tolist() == hashes.tolist()[::-1] and letters == letters[::-1]
     alone = _describe(lines[6].lower(), 3)
-    assert alone[1][0] == hashes[4] and (alone[2][0] == blocks[4]).all() and alone[3][0] == letters[4]
+    assert alone[1][0] == hashes[4] and alone[2][0] == letters[4]
