@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from modelrank.llm.common import SPACES, packed, saved, unpacked, whole_text
 from modelrank.llm.components import linked_components, pairs_by_key
 
-#: Digits count as alike, white space within a line as one kind, and punctuation is left out.
-_ALIKE = bytes.maketrans(b"123456789\t\v\f\r", b"000000000    ")
-_PUNCTUATION = b".,;:!?\"'()[]"
+#: White space within a line counts as one kind, and punctuation is left out.
+_ALIKE = bytes.maketrans(b"\t\v\f\r", b"    ")
+_PUNCTUATION = b";!?\"'()[]"
+#: These stay before a digit, where they belong to a number, a date or a time.
+_POINTS = np.isin(np.arange(256), list(b".,:"))
 #: Words in a sequence, unless alike lines may only share shorter ones.
 _SEQUENCE = 5
 #: Characters described together, and bytes hashed at once.
@@ -74,6 +76,9 @@ def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[s
     Lines under ``min_words`` words are left out.
     """
     data = np.frombuffer(text.lower().encode().translate(_ALIKE, _PUNCTUATION), np.uint8)
+    points = np.flatnonzero(_POINTS[data])
+    following = data[np.minimum(points + 1, len(data) - 1)]
+    data = np.delete(data, points[(following < ord("0")) | (following > ord("9"))])
     inside = data > 32
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     if len(data) and inside[0]:
@@ -227,7 +232,7 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
 
     Two lines are alike when their edit distance in words is at most ``1 - similarity`` of
     the longer one; exact repeats always are.  Documents are taken in the order of
-    ``doc_id``.  Case, digits and punctuation make no difference, and lines under
+    ``doc_id``.  Case and punctuation make no difference, numbers do, and lines under
     ``min_words`` words stay.  Adds ``n_removed``, the number of
     lines removed.  A document may be left with an empty text.  Null texts and documents
     without ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.

@@ -92,6 +92,12 @@ def test_lines_stay_once(spark):
     assert got == {0: (texts[0], 0), 1: ("other words here now\nok\nok", 1), 2: ("ok", 1), 3: ("", 2), 4: ("", 0), 5: (None, 0), 6: ("a b\na b", 0)}
 
 
+def test_lines_with_other_numbers_stay(spark):
+    texts = ["12 345 678", "98 765 432", "1.5 2.5 3.5", "15 25 35", "Opens 10:30 on 2021-05-04", "opens 1030 on 2021-05-04.", "Opens 10:30, on 2021-05-04!"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in dedup_lines(docs).where("n_removed > 0").collect()} == {6}
+
+
 def test_clean_lines_stay(spark):
     rng = random.Random(2)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(40)) for _ in range(400)]
@@ -144,7 +150,7 @@ def test_every_alike_pair_is_found(spark):
 
 def test_line_descriptions_do_not_depend_on_the_place():
     long_word = "x" * 1_200_000  # longer than what is hashed at once
-    lines = ["Stop 17, at (Main) street!", "| | | |", long_word + " and more words", "stop\t23 at main  street", "two words", "... ,,, !!!", "ÄRGER über 5 Züge"]
+    lines = ["Stop 17, at (Main) street!", "| | | |", long_word + " and more words", "stop\t17 at main  street", "two words", "... ,,, !!!", "ÄRGER über 5 Züge"]
     numbers, hashes, letters = _describe("\n".join([*lines, "", *reversed(lines)]), 3)
     assert numbers.tolist() == [0, 1, 2, 3, 6, 8, 11, 12, 13, 14]
     assert hashes[0] == hashes[3] and letters[0] == letters[3] and len(letters[0]) == 5
