@@ -42,6 +42,8 @@ def _mix(values: np.ndarray, factor: int) -> np.ndarray:
 
 #: A random number for each byte of a word; none for white space.
 _BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64), 0x9E3779B97F4A7C15) * (np.arange(256) > 32)
+#: Bytes that start a letter or digit in UTF-8.
+_IS_LETTER = np.array([b >= 0xC0 or b < 128 and chr(b).isalnum() for b in range(256)])
 
 
 @lru_cache(maxsize=2)
@@ -70,10 +72,10 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def _describe(text: str, min_words: int, min_letters: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Number, hash and edit string (one letter per word) of the lines of a text.
 
-    Lines under ``min_words`` words are left out.
+    Lines with fewer than ``min_words`` words and ``min_letters`` letters and digits are left out.
     """
     data = np.frombuffer(text.lower().encode().translate(_ALIKE, _PUNCTUATION), np.uint8)
     points = np.flatnonzero(_POINTS[data])
@@ -83,13 +85,15 @@ def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[s
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     if len(data) and inside[0]:
         starts = np.insert(starts, 0, 0)
-    breaks = np.searchsorted(starts, np.flatnonzero(data == 10))
-    sizes = np.diff(breaks, prepend=0, append=len(starts))
-    numbers = np.flatnonzero(sizes >= min_words)
+    breaks = np.flatnonzero(data == 10)
+    sizes = np.diff(np.searchsorted(starts, breaks), prepend=0, append=len(starts))
+    letters = np.diff(np.append(0, np.cumsum(_IS_LETTER[data]))[np.append(breaks, len(data))], prepend=0)
+    known = (sizes >= min_words) | (letters >= min_letters)
+    numbers = np.flatnonzero(known)
     if not len(numbers):
         return numbers, np.empty(0, np.int64), []
     hashes = _word_hashes(data, starts)
-    wanted = np.repeat(sizes >= min_words, sizes)
+    wanted = np.repeat(known, sizes)
     hashes, sizes = hashes[wanted], sizes[numbers]
     starts = np.cumsum(sizes) - sizes
     places = np.arange(len(hashes)) - np.repeat(starts, sizes)
@@ -102,12 +106,12 @@ def _describe(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[s
 _LINE = "doc_id long, line int, hash long, letters string"
 
 
-def _lines(min_words: int):
+def _lines(min_words: int, min_letters: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in _LINE.split(", ")]
 
         def described(ids: list[int], texts: list[str]) -> pa.RecordBatch:
-            numbers, hashes, letters = _describe("\n".join(texts), min_words)
+            numbers, hashes, letters = _describe("\n".join(texts), min_words, min_letters)
             lines = np.array([t.count("\n") + 1 for t in texts])
             first = np.cumsum(lines) - lines
             of = np.searchsorted(first, numbers, "right") - 1
@@ -133,7 +137,7 @@ def _ends(strings: pa.Array) -> np.ndarray:
     return np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
 
 
-def _sequences(letters: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def _sequences(letters: pa.Array, similarity: float, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the picked word sequences, and the place in ``letters`` of each one's line.
 
     Of two alike lines the longer one, of ``n`` words, has at most ``(1 - similarity) * n``
@@ -146,7 +150,7 @@ def _sequences(letters: pa.Array, similarity: float) -> tuple[np.ndarray, np.nda
     sequence = min(_SEQUENCE, int(np.ceil(similarity**2 / max(1 - similarity**2, 1e-9) - 1e-9)))
     run = np.ceil(similarity * sizes / ((1 - similarity) * sizes + 1) - 1e-9).astype(np.int64)
     # Shorter lines are only alike if they are equal.
-    window = np.where((1 - similarity) * sizes >= similarity - 1e-9, run - sequence + 1, 0)
+    window = np.where((sizes >= min_words) & ((1 - similarity) * sizes >= similarity - 1e-9), run - sequence + 1, 0)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     utf8 = np.frombuffer(letters.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, 2).astype(np.uint64)
     codes = (utf8[:, 0] & np.uint64(0x1F)) << np.uint64(6) | utf8[:, 1] & np.uint64(0x3F)
@@ -171,7 +175,7 @@ def _sequences(letters: pa.Array, similarity: float) -> tuple[np.ndarray, np.nda
     return hashes[picked].view(np.int64), owner[picked]
 
 
-def _pack_sequences(ranges: int, similarity: float):
+def _pack_sequences(ranges: int, similarity: float, min_words: int):
     """Picked sequences and their lines' hashes, one row for each range of sequences."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in batches:
@@ -183,7 +187,7 @@ def _pack_sequences(ranges: int, similarity: float):
             ends, at = _ends(letters), 0
             while at < len(ids):
                 after = max(at + 1, int(np.searchsorted(ends, ends[at] + 2 * _CHUNK, "right")) - 1)
-                keys, owner = _sequences(letters.slice(at, after - at), similarity)
+                keys, owner = _sequences(letters.slice(at, after - at), similarity, min_words)
                 place = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
                 keys, lines, cuts = keys[order], ids[at:after][owner[order]], np.searchsorted(place[order], np.arange(ranges + 1)).tolist()
@@ -227,22 +231,22 @@ def _pairs_by_rare_words(items: DataFrame, similarity: float) -> DataFrame:
     return rare.toDF(*word, "a", "of_a", "n_a").join(rare.toDF(*word, "b", "of_b", "n_b"), word).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b")
 
 
-def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similarity: float = 0.9) -> DataFrame:
+def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similarity: float = 0.9, min_letters: int = 4) -> DataFrame:
     """Remove every line that a document before it, or a line before it, already has.
 
     Two lines are alike when their edit distance in words is at most ``1 - similarity`` of
     the longer one; exact repeats always are.  Documents are taken in the order of
-    ``doc_id``.  Case and punctuation make no difference, numbers do, and lines under
-    ``min_words`` words stay.  Adds ``n_removed``, the number of
-    lines removed.  A document may be left with an empty text.  Null texts and documents
+    ``doc_id``.  Case and punctuation make no difference, numbers do.  Lines under
+    ``min_words`` words are removed only as exact repeats, and stay if they also have fewer than
+    ``min_letters`` letters and digits.  Adds ``n_removed``, the number of lines removed.  A document may be left with an empty text.  Null texts and documents
     without ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.
     """
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    lines = saved(keyed.mapInArrow(_lines(min_words), _LINE))
+    lines = saved(keyed.mapInArrow(_lines(min_words, min_letters), _LINE))
     place = F.struct("doc_id", "line")
     distinct = saved(lines.groupBy(F.col("hash").alias("id")).agg(F.min(place).alias("first"), F.max(place).alias("last")))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packs = lines.select("hash", "letters").mapInArrow(_pack_sequences(ranges, similarity), "range int, keys binary, ids binary")
+    packs = lines.select("hash", "letters").mapInArrow(_pack_sequences(ranges, similarity, min_words), "range int, keys binary, ids binary")
     members = saved(packs.groupBy("range").applyInArrow(_in_several_lines, "key long, id long"))
     shared = saved(members.groupBy("key").agg(F.count("*").alias("lines")))
     # A line with few edits shares more sequences with its copies, so it is compared with them first.

@@ -98,6 +98,12 @@ def test_lines_with_other_numbers_stay(spark):
     assert {r.doc_id for r in dedup_lines(docs).where("n_removed > 0").collect()} == {6}
 
 
+def test_short_lines_repeat_exactly(spark):
+    texts = ["Read more\nok", "read more.\nok", "Read most", "これは長い段落です。", "これは長い段落です。", "-----", "-----"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in dedup_lines(docs).where("n_removed > 0").collect()} == {1: "ok", 4: ""}
+
+
 def test_clean_lines_stay(spark):
     rng = random.Random(2)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(40)) for _ in range(400)]
@@ -110,12 +116,12 @@ def test_large_groups_of_edited_lines_equal_brute_force(spark):
     rng = random.Random(8)
     base = [f"w{i}" for i in range(300)]
     lines = [edited(base, rng.choice([0.01, 0.03, 0.05, 0.07]), rng) for _ in range(260)]
-    _, _, letters = _describe("\n".join(map(" ".join, lines)), 1)
+    _, _, letters = _describe("\n".join(map(" ".join, lines)), 1, 1)
     links = []
     for i, j in combinations(range(len(lines)), 2):
         if sum(a != b for a, b in zip(letters[i], letters[j])) <= 30:  # words are only replaced
             links.append((i, j))
-    assert np.unique(_sequences(pa.array(letters), 0.9)[0], return_counts=True)[1].max() > 50
+    assert np.unique(_sequences(pa.array(letters), 0.9, 1)[0], return_counts=True)[1].max() > 50
     kept = set(smallest_linked(len(lines), links))
     docs = spark.createDataFrame([(i, " ".join(words), "", "") for i, words in enumerate(lines)], SCHEMA)
     assert {r.doc_id for r in dedup_lines(docs).where("n_removed = 0").collect()} == kept
@@ -151,10 +157,10 @@ def test_every_alike_pair_is_found(spark):
 def test_line_descriptions_do_not_depend_on_the_place():
     long_word = "x" * 1_200_000  # longer than what is hashed at once
     lines = ["Stop 17, at (Main) street!", "| | | |", long_word + " and more words", "stop\t17 at main  street", "two words", "... ,,, !!!", "ÄRGER über 5 Züge"]
-    numbers, hashes, letters = _describe("\n".join([*lines, "", *reversed(lines)]), 3)
+    numbers, hashes, letters = _describe("\n".join([*lines, "", *reversed(lines)]), 3, 10**7)
     assert numbers.tolist() == [0, 1, 2, 3, 6, 8, 11, 12, 13, 14]
     assert hashes[0] == hashes[3] and letters[0] == letters[3] and len(letters[0]) == 5
     assert len(set(hashes.tolist())) == 4
     assert hashes.tolist() == hashes.tolist()[::-1] and letters == letters[::-1]
-    alone = _describe(lines[6].lower(), 3)
+    alone = _describe(lines[6].lower(), 3, 10**7)
     assert alone[1][0] == hashes[4] and alone[2][0] == letters[4]
