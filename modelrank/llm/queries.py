@@ -53,11 +53,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """Mix all sources: one dominates the crawl and gets a quarter of the tokens.
 
-    Half of the corpus' tokens are taken; a document may be taken twice.
+    As many tokens are taken as the corpus has.  Only what exceeds its weight is cut, and what
+    falls short of it is taken up to twice.
     """
     levels = {"domain": F.when(F.col("source") == "src0", "bulk").otherwise("curated"), "language": F.col("lang"), "origin": F.col("source")}
     weights = {("bulk",): 1.0, ("curated",): 3.0, ("bulk", "en"): 2.0, ("curated", "en"): 2.0}
-    return mixing.mix_sources(docs, levels, weights, budget_share=0.5, max_epochs=2, seed=7)
+    return mixing.mix_sources(docs, levels, weights, budget_share=1.0, max_epochs=2, seed=7)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
