@@ -3,7 +3,8 @@
 A random key shares nothing with the words around it.  For each candidate near a word such
 as "key", zstandard tells how many bytes it adds to its surroundings, with the corpus'
 frequent words as dictionary.  Names and words add few bytes, random strings nearly as many
-as they are long.
+as they are long.  The lines of a long key follow each other directly, so their surroundings are
+what stands before the first and after the last of them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _SENSITIVE = re.compile(r"key|secret|token|passw|passphrase|pwd|auth|bearer|credential|private|signature|certificate", re.IGNORECASE)
-#: Characters around a candidate that count as its context.
+_WORD = re.compile(r"\w")
+#: Characters on either side of a candidate, or of several in a row, that count as context.
 CONTEXT = 200
 
 
@@ -49,18 +51,30 @@ class NoveltyScanner:
         self._zstd = zstandard.ZstdCompressor(level=9, dict_data=dictionary, write_content_size=False)
         self.threshold = threshold
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """Compressed bytes that the span adds to its context, for each of its characters."""
-        around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
-        added = len(self._zstd.compress((around + text[start:end]).encode())) - len(self._zstd.compress(around.encode()))
-        return added / (end - start)
+    def _size(self, text: str) -> int:
+        return len(self._zstd.compress(text.encode()))
 
     def spans(self, text: str, known: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-        """Incompressible strings after a sensitive word that no known format covers."""
-        return [(m.start(), "novel", m.end()) for m in _CANDIDATE.finditer(text)
-                if _SENSITIVE.search(text, max(0, m.start() - 40), m.start())
-                and not any(a < m.end() and m.start() < b for a, _, b in known)
-                and self.novelty(text, *m.span()) >= self.threshold]
+        """Incompressible strings near a sensitive word that no known format covers."""
+        rows: list[list[tuple[int, int]]] = []
+        for m in _CANDIDATE.finditer(text):
+            if rows and not _WORD.search(text, rows[-1][-1][1], m.start()):
+                rows[-1].append(m.span())
+            else:
+                rows.append([m.span()])
+        found = []
+        for row in rows:
+            first, last = row[0][0], row[-1][1]
+            low = max(0, first - CONTEXT)
+            sensitive = [m.span() for m in _SENSITIVE.finditer(text, low, last + CONTEXT)]
+            # A word inside the candidate itself does not count.
+            near = [(a, b) for a, b in row if sensitive and (sensitive[0][0] < a or sensitive[-1][1] > b)
+                    and not any(start < b and a < end for start, _, end in known)]
+            if near:
+                around = text[low:first] + text[last:last + CONTEXT]
+                size = self._size(around)
+                found += [(a, "novel", b) for a, b in near if self._size(around + text[a:b]) - size >= self.threshold * (b - a)]
+        return found
 
 
 def find_secrets(docs: DataFrame, text: str = "text", dictionary_words: int = 5000, threshold: float = 0.8) -> DataFrame:
