@@ -38,6 +38,11 @@ def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
+def _dealt(points: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal each group's points to ``spread`` tasks, also those with equal keys."""
+    return points.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("point"), F.col("spread")))
+
+
 def _sweep(points: DataFrame, rules: DataFrame, innermost: bool) -> DataFrame:
     """Pair each point with the rules whose prefix its key starts with.
 
@@ -46,7 +51,7 @@ def _sweep(points: DataFrame, rules: DataFrame, innermost: bool) -> DataFrame:
     ``innermost`` only the rule with the longest prefix.
     """
     sizes = points.groupBy("group").agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("spread"))
-    dealt = points.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("key"), F.col("spread")))
+    dealt = _dealt(points, sizes)
     copied = rules.join(sizes, "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("spread") - 1)))
     low, nothing = F.encode("key", "utf-8"), F.lit(None)
     # No UTF-8 text holds the byte FF, so it ends the interval of a prefix.
