@@ -97,7 +97,7 @@ def _pack(ranges: int):
                 # The same name if a lost executor's task runs again.
                 name, number = f"{TaskContext.get().partitionId()}-{number}", number + 1
                 rows = [{"batch": name, "range": r, "hashes": _packed_bits(alone[a:b]), "common": _packed_bits(common[c:d]),
-                         "owned": np.bincount(owners[a:b], minlength=len(sets)).astype(np.uint16).tobytes()}
+                         "owned": np.bincount(owners[a:b], minlength=len(sets)).astype(np.uint32).tobytes()}
                         for r, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], common_cuts, common_cuts[1:])) if b > a or d > c]
                 rows.append({"batch": name, "range": -1 - number % ranges, "ids": part.column(0).to_pylist(), "sizes": sizes,
                              "known": np.bincount(owner[several], minlength=len(sets)).tolist(),
@@ -116,7 +116,7 @@ def _count_shared(table: pa.Table) -> pa.Table:
     shared = (np.bincount(bits, minlength=1 << 24) > 1)[bits] if len(bits) > 1 << 20 else np.isin(bits, _repeated(bits))
     out, at = [], 0
     for r in rows:
-        owner = np.repeat(np.arange(len(r["owned"]) // 2), np.frombuffer(r["owned"], np.uint16))
+        owner = np.repeat(np.arange(len(r["owned"]) // 4), np.frombuffer(r["owned"], np.uint32))
         places, found = np.unique(owner[shared[at:at + len(owner)]], return_counts=True)
         at += len(owner)
         out.append({"batch": r["batch"], "places": places.tolist(), "found": found.tolist()})

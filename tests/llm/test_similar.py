@@ -2,11 +2,14 @@
 
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import functions as F
 
+from modelrank.llm import jaccard
 from modelrank.llm.components import connected_components
 from modelrank.llm.jaccard import one_of_each, signatures, similar_documents
 from modelrank.llm.line_dedup import _describe, _sequences, dedup_lines
@@ -67,6 +70,15 @@ def test_similar_sets_share_a_signature():
             assert set(signatures(a)) & set(signatures(b)), size
 
 
+def test_shared_shingles_of_very_long_documents(monkeypatch):
+    monkeypatch.setattr(jaccard, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    long, short = " ".join(f"w{i}" for i in range(70_004)), "five words in this text"
+    batches = [pa.RecordBatch.from_arrays([pa.array([i, i + 1]), pa.array([long, f"{short} {i}"])], ["doc_id", "text"]) for i in (0, 2)]
+    packs = pa.Table.from_batches(jaccard._pack(1)(iter(batches)))
+    rows = jaccard._count_shared(packs.filter(pa.compute.equal(packs["range"], 0))).to_pylist()
+    assert [dict(zip(r["places"], r["found"])) for r in rows] == [{0: 70_000, 1: 1}] * 2
+
+
 def test_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
