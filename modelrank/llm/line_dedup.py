@@ -176,7 +176,7 @@ def _sequences(letters: pa.Array, similarity: float, min_words: int) -> tuple[np
 
 
 def _pack_sequences(ranges: int, similarity: float, min_words: int):
-    """Picked sequences and their lines' hashes, one row for each range of sequences."""
+    """Picked sequences with their lines' hashes and lengths, one row for each range of sequences."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in batches:
             if not len(records):
@@ -190,24 +190,33 @@ def _pack_sequences(ranges: int, similarity: float, min_words: int):
                 keys, owner = _sequences(letters.slice(at, after - at), similarity, min_words)
                 place = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
+                words = (np.diff(ends[at:after + 1]) // 2).astype(np.int32)[owner[order]]
                 keys, lines, cuts = keys[order], ids[at:after][owner[order]], np.searchsorted(place[order], np.arange(ranges + 1)).tolist()
                 used = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in used], pa.int32()), pa.array([keys[a:b].tobytes() for _, a, b in used], pa.binary()),
-                                                  pa.array([lines[a:b].tobytes() for _, a, b in used], pa.binary())], ["range", "keys", "ids"])
+                columns = [pa.array([x[a:b].tobytes() for _, a, b in used], pa.binary()) for x in (keys, lines, words)]
+                yield pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in used], pa.int32()), *columns], ["range", "keys", "ids", "words"])
                 at = after
     return pack
 
 
-def _in_several_lines(table: pa.Table) -> pa.Table:
-    """The sequences (``key``) of one range that several lines have, with these lines."""
-    keys, ids = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("keys", "ids"))
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
-    keys, ids = keys[new], ids[new]
-    same = keys[1:] == keys[:-1]
-    several = np.append(same, False) | np.append(False, same)
-    return pa.table({"key": keys[several], "id": ids[several]})
+def _in_several_lines(similarity: float):
+    """Groups (``key``) of lines that share a sequence and have lengths that alike lines can have.
+
+    The key depends on the lines alone, so several sequences of the same lines give one group.
+    """
+    def find(table: pa.Table) -> pa.Table:
+        keys, ids, words = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("keys", np.int64), ("ids", np.int64), ("words", np.int32)))
+        order = np.lexsort((ids, words, keys))
+        keys, ids, words = keys[order], ids[order], words[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+        keys, ids, words = keys[new], ids[new], words[new]
+        # No line before such a gap in length can be alike to one after it.
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (words[:-1] < similarity * words[1:] - 1e-9)))
+        sizes = np.diff(starts, append=len(ids))
+        groups = np.repeat(np.add.reduceat(_mix(ids.view(np.uint64), 0x94D049BB133111EB), starts), sizes)
+        several = np.repeat(sizes > 1, sizes)
+        return pa.table({"key": groups[several].view(np.int64), "id": ids[several]})
+    return find
 
 
 def _pairs_by_rare_words(items: DataFrame, similarity: float) -> DataFrame:
@@ -246,8 +255,8 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     place = F.struct("doc_id", "line")
     distinct = saved(lines.groupBy(F.col("hash").alias("id")).agg(F.min(place).alias("first"), F.max(place).alias("last")))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packs = lines.select("hash", "letters").mapInArrow(_pack_sequences(ranges, similarity, min_words), "range int, keys binary, ids binary")
-    members = saved(packs.groupBy("range").applyInArrow(_in_several_lines, "key long, id long"))
+    packs = lines.select("hash", "letters").mapInArrow(_pack_sequences(ranges, similarity, min_words), "range int, keys binary, ids binary, words binary")
+    members = saved(packs.groupBy("range").applyInArrow(_in_several_lines(similarity), "key long, id long").distinct())
     shared = saved(members.groupBy("key").agg(F.count("*").alias("lines")))
     # A line with few edits shares more sequences with its copies, so it is compared with them first.
     weights = members.join(shared, "key").groupBy("id").agg(F.sum("lines").alias("weight"), F.collect_list("key").alias("keys"))
