@@ -219,16 +219,17 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
 
 
 def compare_table(spark: SparkSession, source: DataFrame | str, problem: Problem, candidates: Sequence[str] | None = None,
-                  sep: str = ",", folds: int = 10) -> DataFrame:
+                  sep: str = ",", folds: int = 10, multi_line: bool = True) -> DataFrame:
     """Rank models for a labelled table: a DataFrame, or the path of a delimited file with a header.
 
-    Column types of a file are inferred and its malformed rows dropped.  Rows with a missing
+    Column types of a file are inferred and its malformed rows dropped.  Where no value holds a
+    line break, ``multi_line=False`` lets Spark split a large file.  Rows with a missing
     value in any column are dropped.  Features are all columns but the label and the
     problem's ``id_cols``.  Text becomes numeric codes, learnt in training; values unseen there share
     a code of their own.  ``candidates`` default to the standard models for the problem type.
     Each row of the report repeats the number of rows and features and the total fit time.
     """
-    df = source if isinstance(source, DataFrame) else read_csv(spark, source, sep=sep)
+    df = source if isinstance(source, DataFrame) else read_csv(spark, source, sep=sep, multi_line=multi_line)
     features = problem.feature_columns(df)
     texts = [c for c in non_numeric_columns(df) if c in features]
     df = df.withColumns({c: F.col(c).cast("string") for c in texts}) if texts else df

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from modelrank.operators.features import decode_labels, index_label
+from modelrank.operators.dataset import Problem
+from modelrank.plans import compare
 from modelrank.plans.visits import run_stop_visits, stop_visits
 from modelrank.sources.text_sink import joined_text_lines
 
@@ -44,3 +47,13 @@ def test_label_codes_decode_back(spark):
     assert {r.species: r.species_index for r in indexed.collect()} == {"y": 0.0, " X": 1.0, "x": 2.0}
     decoded = decode_labels(indexed, model, "species_index", "decoded")
     assert all(r.species == r.decoded for r in decoded.collect())
+
+
+def test_large_file_is_split_for_the_comparison(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "rows.csv")
+    with open(path, "w") as file:
+        file.write("id,size,label\n" + "".join(f"{i},{i % 7},{i % 2}\n" for i in range(600_000)))
+    monkeypatch.setattr(compare, "compare_models", lambda df, *_, **__: SimpleNamespace(report=df, n_rows=0, n_features=0, total_fit_minutes=0.0))
+    problem = Problem(label="label", id_cols=("id",), key="id")
+    tasks = [compare.compare_table(spark, path, problem, multi_line=m).rdd.getNumPartitions() for m in (True, False)]
+    assert tasks[0] == 1 < tasks[1]
