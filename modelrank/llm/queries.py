@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelrank.llm import bpe, fingerprints, jaccard, line_dedup, mixing, quality, secret_scan, sharding, token_prefixes, url_rules
+from modelrank.llm import bpe, decontamination, fingerprints, jaccard, lexical_search, line_dedup, mixing, phrases, quality
+from modelrank.llm import secret_scan, sharding, token_prefixes, url_rules
 from modelrank.llm.common import tokenizer_path, whole_text
 from modelrank.sources.tables import read_table
 
@@ -91,3 +92,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return docs.select("doc_id", *[number(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                        F.sha2(spell(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"), spell("secrets").alias("spans"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together far more often than expected."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def documents_like_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each item of the test sets."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the test sets, and in which items."""
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.flatten("matches.items")))
+    return found.withColumn("items", items).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
