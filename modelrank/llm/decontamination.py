@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelrank.llm.common import saved, whole_text
 
 #: Words of a passage whose places are intersected.
-_RAREST = 3
+_RAREST = 2
 #: Up to so many rows, a table is sent to all tasks rather than shuffled.
 _SMALL = 200_000
 
@@ -30,15 +30,10 @@ def item_words(text: Column) -> Column:
     return F.array_remove(F.split(plain, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _sized(df: DataFrame) -> DataFrame:
+def _sized(df: DataFrame, most: int = _SMALL) -> DataFrame:
     """``df``, to be broadcast in joins if it turns out to be small."""
     df = saved(df)
-    return F.broadcast(df) if df.limit(_SMALL + 1).count() <= _SMALL else df
-
-
-def _key(text: Column) -> Column:
-    """What tells documents apart, even if they repeat a ``doc_id``."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text).alias("hash"))
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
 def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 0, text: str = "text", item: str = "item_id") -> DataFrame:
@@ -58,7 +53,9 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, slack: int
     passages = of_items.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("passage"))
     passages = saved(passages.groupBy("passage").agg(F.collect_set("item").alias("items")).withColumn("id", F.monotonically_increasing_id()))
 
-    places = docs.select(_key(F.col("text")).alias("doc"), F.posexplode(item_words(F.col("text"))).alias("place", "word"))
+    # Equal hashes of different documents only add places to look at.
+    docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    places = docs.select("doc", F.posexplode(item_words(F.col("text"))).alias("place", "word"))
     words = passages.select("id", F.posexplode("passage").alias("offset", "word"))
     known = _sized(words.select("word").distinct())
     counts = _sized(places.select("word").join(known, "word").groupBy("word").agg(F.count("*").alias("n")))
@@ -66,19 +63,24 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, slack: int
     of_passage = Window.partitionBy("id")
     rare = words.join(counts, "word", "left").withColumns({
         "rarity": F.row_number().over(of_passage.orderBy("n", "word", "offset")), "missing": F.count_if(F.col("n").isNull()).over(of_passage)})
-    rare = _sized(rare.where((F.col("missing") == 0) & (F.col("rarity") <= _RAREST)).select("id", "offset", "word", "rarity"))
+    rare = saved(rare.where((F.col("missing") == 0) & (F.col("rarity") <= _RAREST)).select("id", "offset", "word", "rarity"))
 
-    index = saved(places.join(_sized(rare.select("word").distinct()), "word"))
+    terms = _sized(rare.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
+    index = saved(places.join(terms, "word").select("term", "doc", "place"))
     begins = F.col("place") - F.col("offset")
     if slack:
         begins = F.explode(F.when(F.col("rarity") == 1, F.array(begins)).otherwise(F.sequence(begins - slack, begins + slack)))
-    lists = index.join(rare, "word").select("doc", "id", "rarity", begins.alias("start")).where("start >= 0")
-    agreed = lists.groupBy("doc", "id", "start").agg(F.count_distinct("rarity").alias("lists"))
-    needed = rare.groupBy("id").agg(F.count("*").alias("lists"))
-    agreed = agreed.join(_sized(needed), ["id", "lists"]).join(_sized(passages), "id")
-    likely = _sized(agreed.groupBy("doc").agg(F.collect_list(F.struct("start", "passage", "items")).alias("likely")))
-
-    rows = docs.select("doc_id", item_words(F.col("text")).alias("words"), _key(F.col("text")).alias("doc")).join(likely, "doc", "left")
+    lists = index.join(_sized(rare.join(terms, "word").select("term", "id", "offset", "rarity")), "term")
+    lists = lists.select("doc", "id", "rarity", begins.alias("start")).where("start >= 0")
+    all_lists = F.expr("bit_or(shiftleft(1, rarity))").alias("lists")
+    agreed = lists.groupBy("doc", "id", "start").agg(all_lists).join(_sized(rare.groupBy("id").agg(all_lists)), ["id", "lists"])
+    agreed = saved(agreed.select("doc", "id", "start"))
+
+    # Only documents in which lists agree have to meet the passages.
+    candidates = _sized(agreed.select("doc").distinct(), 10 * _SMALL)
+    likely = agreed.join(_sized(passages), "id").groupBy("doc").agg(F.collect_list(F.struct("start", "passage", "items")).alias("likely"))
+    of_row = [F.col("doc_id"), item_words(F.col("text")).alias("words")]
+    rows = docs.join(candidates, "doc", "left_semi").select("doc", *of_row).join(likely, "doc")
 
     def occurs(x: Column) -> Column:
         if not slack:
@@ -87,9 +89,11 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, slack: int
         near = lambda k: F.slice("words", begin(k), F.greatest(x["start"] + k + 2 + slack - begin(k), F.lit(0)))
         return F.forall(F.transform(x["passage"], lambda w, k: F.array_contains(near(k), w)), lambda fits: fits)
 
-    found = F.filter(F.coalesce("likely", F.array()), occurs)
-    found = F.sort_array(F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.size(x["passage"]).alias("size"), x["items"].alias("items"))))
-    rows = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("matches"))
+    found = F.transform(F.filter("likely", occurs), lambda x: F.struct(x["start"].alias("start"), F.size(x["passage"]).alias("size"), x["items"].alias("items")))
+    rows = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), F.sort_array(found).alias("matches"))
+    others = docs.join(candidates, "doc", "left_anti").select(*of_row)
+    nothing = F.array().cast(rows.schema["matches"].dataType)
+    rows = rows.union(others.select("doc_id", F.size("words").cast("long"), nothing))
     return rows.withColumn("n_hit", _covered(F.col("matches"), F.col("n_words")))
 
 
