@@ -150,8 +150,6 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
         facts = DataFacts(n_features=len(features), n_classes=n_classes,
                           min_label=min(stats["lo"], all_lo) if all_lo is not None else stats["lo"])
         fold_sizes = {r["_fold"]: r["count"] for r in train.groupBy("_fold").count().collect()}
-        if len(fold_sizes) < folds:
-            raise ValueError(f"only {len(fold_sizes)} of {folds} folds received rows")
 
         active = [c for c in candidates if skip_reason(c, facts) is None]
         spans: dict[str, list[float]] = {c: [] for c in active}
@@ -164,6 +162,9 @@ def compare_models(df: DataFrame, problem: Problem, candidates: Sequence[str], f
             return pipeline_for(name, features, facts, problem.hint, pre_stages, user_stages, features_col)
 
         def run_fold(name: str, k: int) -> None:
+            if k not in fold_sizes:  # possible in very small tables
+                fold_scores[(name, k)] = None
+                return
             t0 = time.perf_counter()
             model = make(name).fit(train.where(F.col("_fold") != k))
             t1 = time.perf_counter()
