@@ -25,9 +25,9 @@ from modelrank.operators.sessions import (
     DEFAULT_CHUNK_SECONDS,
     DEFAULT_GAP_SECONDS,
     label_sessions,
-    summarize_sessions,
+    sessions,
 )
-from modelrank.session import new_output_dir
+from modelrank.session import new_output_dir, work_dir
 from modelrank.sources.tables import read_table
 from modelrank.sources.text_sink import write_joined_text
 from modelrank.sources.textlog import read_log_lines, read_log_table
@@ -61,12 +61,11 @@ def pings_to_sessions(clean: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
 def visits_from_clean_pings(clean: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
                             chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Visit table from clean pings (output of :func:`pings.clean_pings`)."""
-    labelled = pings_to_sessions(clean.select(*P.KEY_COLUMNS, "t"), gap, chunk_seconds)
-    summary = summarize_sessions(labelled, P.KEY_COLUMNS, "t")
+    summary = sessions(clean, P.KEY_COLUMNS, "t", gap, chunk_seconds)
     return summary.select(
-        F.col("bus_raw").cast("int").alias("bus_id"),
+        F.col("bus_raw").try_cast("int").alias("bus_id"),
         "route_id", "next_stop_id",
-        F.col("direction_raw").cast("int").alias("direction"),
+        F.col("direction_raw").try_cast("int").alias("direction"),
         half_hour_bucket(F.col("median_t")).alias("half_hour_bucket"),
         F.col("duration_s").cast("long").alias("duration_s"),
     )
@@ -249,14 +248,14 @@ def visits_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
-def segments_from_sessions(sessions: DataFrame, max_wait: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def segments_from_sessions(found: DataFrame, max_wait: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Stop-to-stop travel times: visits of one bus that follow each other within ``max_wait`` seconds.
 
     The visits of a bus are ordered by day; where a day ends, the first visit of its next
     day follows.  So a bus with very many visits is spread over several tasks.
     """
     order = ["first_t", "last_t", "next_stop_id", "route_id", "direction"]
-    visits = sessions.select("bus_id", *order, F.floor(F.col("first_t") / 86400).alias("day"), F.struct(*order).alias("visit"))
+    visits = found.select("bus_id", *order, F.floor(F.col("first_t") / 86400).alias("day"), F.struct(*order).alias("visit"))
     firsts = visits.groupBy("bus_id", "day").agg(F.min("visit").alias("first"))
     firsts = firsts.select("bus_id", "day", F.lead("first").over(Window.partitionBy("bus_id").orderBy("day")).alias("later"))
     following = F.lead("visit").over(Window.partitionBy("bus_id", "day").orderBy(*order))
@@ -271,10 +270,9 @@ def segments_from_sessions(sessions: DataFrame, max_wait: int = DEFAULT_GAP_SECO
 
 def segment_times_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled stop-to-stop travel times built from the raw log, to train travel-time models."""
-    labelled = pings_to_sessions(P.clean_pings(log_table(spark, data_dir)).select(*P.KEY_COLUMNS, "t"))
-    sessions = summarize_sessions(labelled, P.KEY_COLUMNS, "t")
-    return segments_from_sessions(sessions.withColumns({
-        "bus_id": F.col("bus_raw").cast("int"), "direction": F.col("direction_raw").cast("int")}))
+    found = sessions(P.clean_pings(log_table(spark, data_dir)), P.KEY_COLUMNS, "t")
+    return segments_from_sessions(found.withColumns({
+        "bus_id": F.col("bus_raw").try_cast("int"), "direction": F.col("direction_raw").try_cast("int")}))
 
 
 GAP_CHOICES = (60, 120, 300)
@@ -289,7 +287,8 @@ def visit_gap_sensitivity(spark: SparkSession, data_dir: str, gaps: tuple[int, .
     """
     from modelrank.operators.quantiles import grouped_quantiles
 
-    clean = P.clean_pings(log_table(spark, data_dir)).select(*P.KEY_COLUMNS, "t")
+    work_dir(spark)
+    clean = P.clean_pings(log_table(spark, data_dir)).select(*P.KEY_COLUMNS, "t").checkpoint()
     per_gap = [visits_from_clean_pings(clean, gap=g).select(F.lit(g).alias("gap_s"), "route_id", "duration_s")
                for g in gaps]
     visits = per_gap[0]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from modelrank.functions.timefns import half_hour_bucket
 from modelrank.operators import pings as P
-from modelrank.operators.sessions import label_sessions, summarize_sessions
+from modelrank.operators.sessions import sessions
 from modelrank.plans.visits import VISIT_COLUMNS, log_table
 from modelrank.session import new_output_dir
 
@@ -105,14 +105,10 @@ def merge_date(log: DataFrame, date: str, store_dir: str, buckets: int = DEFAULT
 
 def visits_with_bucket(distinct_pings: DataFrame, buckets: int) -> DataFrame:
     """Visits of the given pings with the key bucket of their raw key."""
-    # The pings come from the stored table, which is cheap to read twice, so the
-    # chunked pings are not written out again.
-    labelled = label_sessions(distinct_pings.select(*P.KEY_COLUMNS, "t"), P.KEY_COLUMNS, "t",
-                              materialize=False)
-    summary = summarize_sessions(labelled, P.KEY_COLUMNS, "t")
+    summary = sessions(distinct_pings, P.KEY_COLUMNS, "t")
     return summary.select(
-        F.col("bus_raw").cast("int").alias("bus_id"), "route_id", "next_stop_id",
-        F.col("direction_raw").cast("int").alias("direction"),
+        F.col("bus_raw").try_cast("int").alias("bus_id"), "route_id", "next_stop_id",
+        F.col("direction_raw").try_cast("int").alias("direction"),
         half_hour_bucket(F.col("median_t")).alias("half_hour_bucket"),
         F.col("duration_s").cast("long").alias("duration_s"),
         _key_bucket(buckets).alias("bucket"))

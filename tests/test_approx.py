@@ -5,9 +5,12 @@ from __future__ import annotations
 import bisect
 import math
 import os
+import random
+import statistics
 
 import numpy as np
 
+from modelrank.operators import profiling
 from modelrank.plans import profile, visits
 from modelrank.plans.profile import SEGMENT_BOX_COLUMNS
 
@@ -67,3 +70,16 @@ def test_approx_visit_quantiles_ranks(spark, small_dir):
         assert r.p50 <= r.p90 <= r.p99
         for q, p in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
             assert _rank_ok(v, q, p), (r.route_id, q, p)
+
+
+def test_density_sums_over_near_points_only(spark):
+    """Two far groups of values: the gap between them has density 0, all else is the full sum."""
+    rng = random.Random(6)
+    values = [rng.gauss(0, 1) for _ in range(300)] + [rng.gauss(400, 1) for _ in range(3)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r.point: (r.x, r.density) for r in profiling.density(df, ["v"]).collect()}
+    h = statistics.stdev(values) * len(values) ** -0.2
+    assert len(got) == 1000
+    for x, d in got.values():
+        want = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in values) / (len(values) * h * math.sqrt(2 * math.pi))
+        assert abs(d - want) < 1e-12

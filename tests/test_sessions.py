@@ -147,3 +147,22 @@ def test_gap_sensitivity_matches_visits(spark, small_dir):
     assert at_120 == counts
     total = {g: sum(r.n_visits for r in rows if r.gap_s == g) for g in (60, 120, 300)}
     assert total[60] >= total[120] >= total[300]
+
+
+def test_a_month_at_one_stop_is_one_session(spark):
+    """Every ping is in the next one's session, over many chunks, with several pings a second."""
+    times = spark.range(0, 30 * 86400, 60).select(F.lit("k").alias("key"), F.col("id").alias("t"))
+    pings = times.union(times.where("t % 3600 = 0"))
+    catalog = len(spark.catalog.listTables())
+    row = sessions(pings, ["key"], "t").collect()
+    ordered = sorted([*range(0, 30 * 86400, 60), *range(0, 30 * 86400, 3600)])
+    n = len(ordered)
+    assert [(r.session_no, r.n_pings, r.first_t, r.last_t, r.median_t) for r in row] == [
+        (1, n, 0, ordered[-1], (ordered[(n - 1) // 2] + ordered[n // 2]) // 2)]
+    assert len(spark.catalog.listTables()) == catalog
+
+
+def test_pings_are_shuffled_once(spark):
+    pings = spark.range(1000).select((F.col("id") % 3).alias("key"), F.col("id").alias("t"))
+    plan = sessions(pings, ["key"], "t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the pings, and the pieces along each key
