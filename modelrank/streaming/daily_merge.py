@@ -5,13 +5,16 @@ Layout under ``store_dir``:
 * ``pings/part=<p>/`` -- the distinct clean pings of one part of the log (a feed date, or
   a batch of arriving files), with the line text and the bucket of the key;
 * ``visits/bucket=<b>/`` -- the visit table, partitioned by key bucket;
-* ``rejects/part=<p>/`` -- the part's dropped lines with their reason.
+* ``rejects/part=<p>/`` -- the part's dropped lines with their reason;
+* ``pending/part=<p>/`` -- buckets whose visits a run has yet to compute.
 
 A run replaces the part's pings and rejects.  It then recomputes the visits of every key
 bucket that the part's old or new pings belong to from all stored parts, repeats removed by
 line text, and replaces those bucket partitions.  Lines may therefore arrive in any order and
 however late: visits that they extend, join, split or first make valid are replaced, and so
 are visits that a corrected file no longer supports.  Running a part again changes nothing.
+The buckets of the old pings are noted before these are replaced.  So a run that was stopped at
+any point is made good by running its part again.
 
 Every written partition starts with a row of nulls, so that a part without clean pings or a
 bucket without visits replaces its old rows too.  Readers leave these rows out.
@@ -38,6 +41,7 @@ UNDATED = "undated"
 _PINGS = "line string, bus_raw string, route_id string, next_stop_id string, direction_raw string, t long, bucket int, part string"
 _VISITS = ("bus_id int, route_id string, next_stop_id string, direction int, half_hour_bucket double, "
            "duration_s long, bucket int")
+_PENDING = "bucket int, part string"
 _REJECTS = "line_id long, src_file string, reason string, part string"
 
 
@@ -82,20 +86,25 @@ def merge_lines(lines: DataFrame, part: str, store_dir: str, buckets: int = DEFA
     clean = (P.dedupe_lines(valid).select("line", *fields, P.epoch_seconds(P.line_field(P.TIME)).alias("t"))
              .withColumn("bucket", _key_bucket(buckets)).withColumn("part", F.lit(part)))
 
-    def part_buckets() -> set[int]:
-        """Buckets of the part's stored pings: at most ``buckets`` numbers."""
-        own = _stored(spark, pings_path, _PINGS).where((F.col("part") == part) & F.col("line").isNotNull())
+    def part_buckets(path: str, schema: str) -> set[int]:
+        """Buckets of the part in a stored table: at most ``buckets`` numbers."""
+        own = _stored(spark, path, schema).where((F.col("part") == part) & F.col("bucket").isNotNull())
         return {r.bucket for r in own.select("bucket").distinct().collect()}
 
-    before = part_buckets()
+    pending_path = os.path.join(store_dir, "pending")
+    before = part_buckets(pings_path, _PINGS) | part_buckets(pending_path, _PENDING)
+    if before:
+        _replace(spark.createDataFrame([(b, part) for b in sorted(before)], _PENDING), _PENDING, pending_path, "part", [part])
     _replace(clean, _PINGS, pings_path, "part", [part])
     _replace(P.rejects(lines).withColumn("part", F.lit(part)), _REJECTS, os.path.join(store_dir, "rejects"), "part", [part])
-    touched = sorted(before | part_buckets())
+    touched = sorted(before | part_buckets(pings_path, _PINGS))
     if touched:
         stored = _stored(spark, pings_path, _PINGS).where(F.col("line").isNotNull() & F.col("bucket").isin(touched))
         # Key and time are functions of the line text, so any copy's values will do.
         distinct_pings = stored.groupBy("line").agg(*[F.first(c).alias(c) for c in [*P.KEY_COLUMNS, "t"]])
         _replace(visits_with_bucket(distinct_pings, buckets), _VISITS, os.path.join(store_dir, "visits"), "bucket", touched)
+    if before:
+        _replace(spark.createDataFrame([], _PENDING), _PENDING, pending_path, "part", [part])
 
 
 def merge_date(log: DataFrame, date: str, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:

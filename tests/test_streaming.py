@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from modelrank.plans.visits import stop_visits, visits_from_log
 from modelrank.sources.textlog import LOG_SCHEMA
+from modelrank.streaming import daily_merge
 from modelrank.streaming.daily_merge import merge_date, read_rejects, read_visits, stop_visits_daily_merge
 from modelrank.streaming.visits_stream import start, stop_visits_stream
 
@@ -64,3 +67,28 @@ def test_stream_equals_batch(spark, small_dir):
 
 def test_daily_merge_equals_batch(spark, small_dir):
     assert _multiset(stop_visits_daily_merge(spark, small_dir)) == _multiset(stop_visits(spark, small_dir))
+
+
+def test_stopped_runs_are_made_good_by_running_again(spark, tmp_path, monkeypatch):
+    """A corrected file drops two buses; its run is stopped before each of its writes."""
+    log = log_of(spark, FILES)
+    corrected = log_of(spark, FILES | {"avl/2026-03-05/a.tsv": [HEADER]})
+    want = sorted(visits_from_log(corrected).collect())
+    assert want != sorted(visits_from_log(log).collect())
+    store, replace = str(tmp_path / "store"), daily_merge._replace
+    for date in ["2026-03-05", "2026-03-06", "2026-03-15", "undated"]:
+        merge_date(log, date, store, buckets=4)
+    for stop_at in range(1, 6):
+        calls = iter(range(1, 100))
+
+        def stopping(*args):
+            if next(calls) == stop_at:
+                raise InterruptedError
+            replace(*args)
+
+        monkeypatch.setattr(daily_merge, "_replace", stopping)
+        with pytest.raises(InterruptedError):
+            merge_date(corrected, "2026-03-05", store, buckets=4)
+    monkeypatch.undo()
+    merge_date(corrected, "2026-03-05", store, buckets=4)
+    assert sorted(read_visits(spark, store).collect()) == want
