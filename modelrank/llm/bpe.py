@@ -19,21 +19,25 @@ import tempfile
 import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelrank.llm.common import PieceCache, whole_text
+from modelrank.llm.common import PieceCache, packed, unpacked, whole_text
 
 #: The published split pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Common marks at the end of a word.  One alone is a word and a token of its own.
+MARKS = frozenset(".,;:!?")
 _ID_BITS = 24
-_NO_MERGE = 1 << 62
+#: Higher than the place of any merge.
+NO_MERGE = 1 << 62
 
 
 def byte_symbols() -> list[str]:
@@ -72,8 +76,21 @@ class BytePairs:
         """``text`` cut around the added tokens that it spells out."""
         return [p for p in self._added_split.split(text) if p] if self._added_split else [text]
 
-    def merge(self, word: bytes) -> list[int]:
+    def merger(self) -> Callable[[str], list[int]]:
+        """The fastest exact way to merge the bytes of a word.
+
+        Where ids follow the order of the merges, as they do in byte-level vocabularies, that is a
+        compiled one that needs no list of merges.
+        """
+        made = [merge & (1 << _ID_BITS) - 1 for merge in self.pairs.values()]
+        if self.suffix or made != sorted(made) or max(self.inner) > min(made, default=1 << _ID_BITS):
+            return self.merge
+        ranks = {data: i for i, data in self.token_bytes().items() if i not in self.added.values()}
+        return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def merge(self, text: str) -> list[int]:
         """Token ids of one word: always the lowest-ranked merge first, leftmost on ties."""
+        word = text.encode()
         ids = [self.inner[b] for b in word[:-1]]
         ids.append(self.last[word[-1]])
         return self.merge_ids(ids)
@@ -82,25 +99,25 @@ class BytePairs:
         if len(ids) > 200:
             return self._merge_long(ids)
         get = self.pairs.get
-        keys = [get(p, _NO_MERGE) for p in zip(ids, ids[1:])]
+        keys = [get(p, NO_MERGE) for p in zip(ids, ids[1:])]
         while keys:
             key = min(keys)
-            if key == _NO_MERGE:
+            if key == NO_MERGE:
                 break
             i = keys.index(key)
             ids[i] = key & (1 << _ID_BITS) - 1
             del ids[i + 1], keys[i]
             if i < len(keys):
-                keys[i] = get((ids[i], ids[i + 1]), _NO_MERGE)
+                keys[i] = get((ids[i], ids[i + 1]), NO_MERGE)
             if i:
-                keys[i - 1] = get((ids[i - 1], ids[i]), _NO_MERGE)
+                keys[i - 1] = get((ids[i - 1], ids[i]), NO_MERGE)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same for very long words, with a heap and linked neighbours."""
         n, get = len(ids), self.pairs.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(key, i) for i, p in enumerate(zip(ids, ids[1:])) if (key := get(p, _NO_MERGE)) != _NO_MERGE]
+        heap = [(key, i) for i, p in enumerate(zip(ids, ids[1:])) if (key := get(p, NO_MERGE)) != NO_MERGE]
         heapq.heapify(heap)
         while heap:
             key, i = heapq.heappop(heap)
@@ -111,7 +128,7 @@ class BytePairs:
             if after[j] < n:
                 before[after[j]] = i
             for a in (before[i], i):
-                if a >= 0 and after[a] < n and (key := get((ids[a], ids[after[a]]), _NO_MERGE)) != _NO_MERGE:
+                if a >= 0 and after[a] < n and (key := get((ids[a], ids[after[a]]), NO_MERGE)) != NO_MERGE:
                     heapq.heappush(heap, (key, a))
         return [x for x in ids if x >= 0]
 
@@ -199,8 +216,10 @@ class Encoder:
     def __init__(self, pairs: BytePairs, lexicon: Lexicon | None = None):
         self.pairs, self.lexicon = pairs, lexicon
         self._split = regex.compile(WORD_PATTERN)
-        self._words = PieceCache(lambda w: struct.pack(f"<{len(ids := pairs.merge(w.encode()))}I", *ids), 60_000)
-        self._pieces = PieceCache(lambda piece: self._piece(" " + piece))
+        self._bytes = pairs.token_bytes()
+        merge = pairs.merger()
+        self._words = PieceCache(lambda w: array("I", merge(w)).tobytes(), 20_000)
+        self._pieces = PieceCache(self._after_space, 120_000)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text.
@@ -215,6 +234,10 @@ class Encoder:
         except TypeError:
             return self.exact(text)
 
+    def decode(self, ids: bytes) -> str:
+        """The text that packed ids stand for."""
+        return b"".join(map(self._bytes.__getitem__, array("I", ids))).decode("utf-8", "replace")
+
     def exact(self, text: str) -> bytes:
         """Ids of a text by splitting and merging it word by word."""
         out = []
@@ -225,6 +248,11 @@ class Encoder:
                 out.extend(map(self._words.__getitem__, self._split.findall(part)))
         return b"".join(out)
 
+    def _after_space(self, piece: str) -> bytes | None:
+        if piece[-1:] in MARKS and piece[:-1].isalpha():
+            return self._pieces[piece[:-1]] + self._words[piece[-1]]
+        return self._piece(" " + piece)
+
     def _piece(self, piece: str) -> bytes | None:
         if piece[-1:].isspace():
             return None
@@ -245,6 +273,7 @@ def frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[str]:
     which can only misjudge words too rare to matter.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # what an earlier task of this worker has left
         seen: Counter = Counter()
         for batch in batches:
             for value in batch.column(0).to_pylist():
@@ -274,9 +303,11 @@ def _shared_lexicon(docs: DataFrame, pairs: BytePairs, words: list[str]) -> str
     return name
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_size: int = 50_000) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_size: int = 50_000, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit ids) and ``n_tokens``.
 
+    With ``decoded``, also ``decoded_text``, what the ids stand for: in the same pass over the texts.
+
     Ids equal those of the tokenizer's own library without added special tokens; strings
     that spell a special token in a text become that token.  A null or empty text has no
     tokens.  Repeated rows are encoded alike, and an empty table gives an empty table.
@@ -287,14 +318,21 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", l
     lexicon = _shared_lexicon(docs, BytePairs(spec), frequent_words(docs, lexicon_size, text))
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
-    @F.arrow_udf("binary")
+    kinds = {"token_ids": "binary", "n_tokens": "long"} | ({"decoded_text": "string"} if decoded else {})
+
+    @F.arrow_udf("struct<" + ", ".join(f"{name}: {kind}" for name, kind in kinds.items()) + ">")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value, lexicon)
         for batch in batches:
-            yield pa.array([encoder.encode(t) for t in batch.to_pylist()], pa.binary())
+            ids = [encoder.encode(t) for t in batch.to_pylist()]
+            columns = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+            if decoded:
+                columns.append(pa.array(map(encoder.decode, ids), pa.string()))
+            yield pa.StructArray.from_arrays(columns, list(kinds))
 
-    ids = docs.withColumn("token_ids", encode(whole_text(text)))
-    return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    # The struct's name can't clash with a column of the input.
+    rows = packed(docs, encoded=encode(whole_text(text)))
+    return unpacked(rows.select("row", "encoded.*"), docs.columns, list(kinds))
 
 
 def decoded_text(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> Column:
@@ -304,14 +342,16 @@ def decoded_text(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids") -
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = BytePairs(shared.value).token_bytes()
+        encoder = _encoder(shared.value, None)
         for batch in batches:
-            yield pa.array([None if x is None else b"".join(map(table.__getitem__, array("I", x))).decode("utf-8", "replace")
-                            for x in batch.to_pylist()], pa.string())
+            yield pa.array([None if x is None else encoder.decode(x) for x in batch.to_pylist()], pa.string())
 
     return decode(ids)
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded_text``, the text that packed ids stand for."""
+    """Add ``decoded_text``, the text that packed ids stand for; null for null ids.
+
+    Empty ids give an empty text, repeated rows are decoded alike, and a column of this name is replaced.
+    """
     return docs.withColumn("decoded_text", decoded_text(docs, tokenizer_file, ids))

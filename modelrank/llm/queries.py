@@ -21,8 +21,7 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     file = tokenizer_path("byte_bpe_50k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_documents(docs, file).drop("text")
-    return bpe.decode_documents(encoded, file).select(
+    return bpe.encode_documents(docs, file, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 

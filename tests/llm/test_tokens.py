@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from modelrank.llm.bpe import BytePairs, Lexicon, compile_lexicon, decode_documents, encode_documents
 from modelrank.llm.common import tokenizer_path
-from modelrank.llm.token_prefixes import PrefixCounter, add_prefix_counts, chars_within_budget, tokens_in_prefix
+from modelrank.llm.token_prefixes import PrefixCounter, _numbers, add_prefix_counts, chars_within_budget, tokens_in_prefix
 
 BYTE_FILE, WORD_FILE = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k.json")
 TEXTS = [None, "", " ", "the the the", "  two  spaces \n\n and\tlines \n", "don't we'll 're 'r ''ll", "x<|endoftext|> y <|endoftext",
@@ -37,6 +37,17 @@ def test_empty_table(docs):
     assert add_prefix_counts(docs.limit(0), WORD_FILE).count() == 0
 
 
+def test_merging_words_in_both_ways():
+    pairs = BytePairs(open(BYTE_FILE, encoding="utf-8").read())
+    fast, rng = pairs.merger(), random.Random(2)
+    assert fast != pairs.merge
+    for _ in range(2000):
+        word = "".join(rng.choices([*"aehnorst é日", "th", "tion", "ing"], k=rng.randrange(1, 12)))
+        assert fast(word) == pairs.merge(word)
+    words = BytePairs(open(WORD_FILE, encoding="utf-8").read())
+    assert words.merger() == words.merge
+
+
 def test_lexicon_finds_its_words_only():
     entries = {w: bytes([i, 0, 0, 0]) * i for i, w in enumerate([b"a", b"sing", b"singing", b"ring", b"ringing", b"zing"])}
     data = compile_lexicon(entries)
@@ -54,9 +65,10 @@ def test_counts_at_every_prefix_equal_the_library():
     library = Tokenizer.from_file(WORD_FILE)
     counter = PrefixCounter(BytePairs(open(WORD_FILE, encoding="utf-8").read()))
     random.seed(5)
+    words = ["".join(random.choices(["th", "in", "er", "on", "an", "re", "tion", "a", "e", "s", "th", "ou", "x"], k=8)) for _ in range(150)]
     pieces = [*"ab 'stre\n!.1é<|>Σ", "'ll", "<|endoftext|>", "  ", "th"]
-    for text in ["".join(random.choices(pieces, k=12)) for _ in range(300)]:
-        counts = np.cumsum(np.frombuffer(counter.steps(text), np.int8), dtype=int).tolist()
+    for text in ["".join(random.choices(pieces, k=12)) for _ in range(300)] + words + ["aaaaaaaaa", "hahahahaha", "ohohohohoh" * 3]:
+        counts = np.cumsum(_numbers(counter.steps(text)), dtype=int).tolist()
         assert counts == [len(library.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
 
 
@@ -70,3 +82,11 @@ def test_budget_questions_from_stored_steps(docs):
         assert count(text[:row.fits]) <= 5
         assert row.fits == len(text) or count(text[:row.fits + 1]) > 5
     assert counted.where(F.col("text").isNull()).first().n_tokens == 0
+
+
+def test_many_combining_marks_on_one_letter(spark):
+    library = Tokenizer.from_file(WORD_FILE)
+    texts = ["one a" + "\u0301" * n + " and more" for n in (64, 1000)]
+    rows = add_prefix_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), WORD_FILE)
+    for row in rows.withColumn("three", tokens_in_prefix("token_steps", 3)).collect():
+        assert (row.n_tokens, row.three) == (len(library.encode(texts[row.doc_id], add_special_tokens=False).ids), 1)
