@@ -219,7 +219,7 @@ class Encoder:
         self._bytes = pairs.token_bytes()
         merge = pairs.merger()
         self._words = PieceCache(lambda w: array("I", merge(w)).tobytes(), 20_000)
-        self._pieces = PieceCache(self._after_space, 120_000)
+        self._pieces = PieceCache(self._after_space, 250_000)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text.
