@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelrank.llm.common import SPACES, packed, saved, unpacked, whole_text
+from modelrank.llm.common import SPACES, brief_shuffles, packed, saved, unpacked, whole_text
 from modelrank.llm.components import linked_components, pairs_by_key
 
 #: White space within a line counts as one kind, and punctuation is left out.
@@ -29,6 +29,8 @@ _POINTS = np.isin(np.arange(256), list(b".,:"))
 _SEQUENCE = 5
 #: Characters described together, and bytes hashed at once.
 _CHUNK = 500_000
+#: Bytes of a sequence's hash that are sent.  Its range tells the highest bits.
+_SENT = slice(1, 6)
 #: Up to this many lines with a sequence in common, listing all pairs is cheapest.
 _SMALL_GROUP = 50
 
@@ -190,8 +192,10 @@ def _pack_sequences(ranges: int, similarity: float, min_words: int):
                 keys, owner = _sequences(letters.slice(at, after - at), similarity, min_words)
                 place = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
-                words = (np.diff(ends[at:after + 1]) // 2).astype(np.int32)[owner[order]]
-                keys, lines, cuts = keys[order], ids[at:after][owner[order]], np.searchsorted(place[order], np.arange(ranges + 1)).tolist()
+                # Lines of more words than the number can hold are taken as equally long.
+                words = np.minimum(np.diff(ends[at:after + 1]) // 2, 0xFFFF).astype(np.uint16)[owner[order]]
+                sent = keys.view(np.uint8).reshape(-1, 8)[order, _SENT]
+                keys, lines, cuts = sent, ids[at:after][owner[order]], np.searchsorted(place[order], np.arange(ranges + 1)).tolist()
                 used = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 columns = [pa.array([x[a:b].tobytes() for _, a, b in used], pa.binary()) for x in (keys, lines, words)]
                 yield pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in used], pa.int32()), *columns], ["range", "keys", "ids", "words"])
@@ -205,7 +209,10 @@ def _in_several_lines(similarity: float):
     The key depends on the lines alone, so several sequences of the same lines give one group.
     """
     def find(table: pa.Table) -> pa.Table:
-        keys, ids, words = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("keys", np.int64), ("ids", np.int64), ("words", np.int32)))
+        sent, ids, words = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("keys", np.uint8), ("ids", np.int64), ("words", np.uint16)))
+        keys = np.zeros((len(ids), 8), np.uint8)
+        keys[:, _SENT] = sent.reshape(len(ids), -1)
+        keys = keys.view(np.int64).ravel()
         order = np.lexsort((ids, words, keys))
         keys, ids, words = keys[order], ids[order], words[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
@@ -240,16 +247,8 @@ def _pairs_by_rare_words(items: DataFrame, similarity: float) -> DataFrame:
     return rare.toDF(*word, "a", "of_a", "n_a").join(rare.toDF(*word, "b", "of_b", "n_b"), word).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b")
 
 
-def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similarity: float = 0.9, min_letters: int = 4) -> DataFrame:
-    """Remove every line that a document before it, or a line before it, already has.
-
-    Two lines are alike when their edit distance in words is at most ``1 - similarity`` of
-    the longer one; exact repeats always are.  Documents are taken in the order of
-    ``doc_id``.  Case and punctuation make no difference, numbers do.  Lines under
-    ``min_words`` words are removed only as exact repeats, and stay if they also have fewer than
-    ``min_letters`` letters and digits.  Adds ``n_removed``, the number of lines removed.  A document may be left with an empty text.  Null texts and documents
-    without ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.
-    """
+def _repeated_lines(docs: DataFrame, text: str, min_words: int, similarity: float, min_letters: int) -> DataFrame:
+    """The numbers of the lines to remove (``removed``) of each ``doc_id`` that has any."""
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(text).alias("text"))
     lines = saved(keyed.mapInArrow(_lines(min_words, min_letters), _LINE))
     place = F.struct("doc_id", "line")
@@ -282,7 +281,21 @@ def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similar
     repeated = of.join(kept.select("component", "kept"), "component").select(F.col("id").alias("hash"), "kept")
     removed = (lines.select("doc_id", "line", "hash").join(repeated, "hash").where(place != F.col("kept"))
                .groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
+    return saved(removed)
+
 
+def dedup_lines(docs: DataFrame, text: str = "text", min_words: int = 3, similarity: float = 0.9, min_letters: int = 4) -> DataFrame:
+    """Remove every line that a document before it, or a line before it, already has.
+
+    Two lines are alike when their edit distance in words is at most ``1 - similarity`` of
+    the longer one; exact repeats always are.  Documents are taken in the order of
+    ``doc_id``.  Case and punctuation make no difference, numbers do.  Lines under
+    ``min_words`` words are removed only as exact repeats, and stay if they also have fewer than
+    ``min_letters`` letters and digits.  Adds ``n_removed``, the number of lines removed.  A document may be left with an empty text.  Null texts and documents
+    without ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.
+    """
+    with brief_shuffles(docs.sparkSession):
+        removed = _repeated_lines(docs, text, min_words, similarity, min_letters)
     rows = packed(docs, doc_id=F.col("doc_id").cast("long")).join(removed, "doc_id", "left").withColumn("text", F.col("row").getField(text))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
     rows = rows.withColumn(text, F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
