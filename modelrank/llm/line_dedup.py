@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelrank.llm.common import SPACES, brief_shuffles, packed, saved, unpacked, whole_text
@@ -31,6 +31,8 @@ _SEQUENCE = 5
 _CHUNK = 500_000
 #: Bytes of a sequence's hash that are sent.  Its range tells the highest bits.
 _SENT = slice(1, 6)
+#: One more than the highest number of two successive letters.
+_WORD_PAIRS = 1 << 22
 #: Up to this many lines with a sequence in common, listing all pairs is cheapest.
 _SMALL_GROUP = 50
 
@@ -139,6 +141,13 @@ def _ends(strings: pa.Array) -> np.ndarray:
     return np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
 
 
+def _codes(letters: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all edit strings as numbers of 11 bits, and how many each string has."""
+    ends = _ends(letters)
+    utf8 = np.frombuffer(letters.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, 2).astype(np.uint64)
+    return (utf8[:, 0] & np.uint64(0x1F)) << np.uint64(6) | utf8[:, 1] & np.uint64(0x3F), np.diff(ends) // 2
+
+
 def _sequences(letters: pa.Array, similarity: float, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the picked word sequences, and the place in ``letters`` of each one's line.
 
@@ -147,15 +156,12 @@ def _sequences(letters: pa.Array, similarity: float, min_words: int) -> tuple[np
     ``run`` below.  From any ``window`` successive sequences the one with the lowest hash is
     picked, hence also the lowest of the whole run, in both lines.
     """
-    ends = _ends(letters)
-    sizes = np.diff(ends) // 2
+    codes, sizes = _codes(letters)
     sequence = min(_SEQUENCE, int(np.ceil(similarity**2 / max(1 - similarity**2, 1e-9) - 1e-9)))
     run = np.ceil(similarity * sizes / ((1 - similarity) * sizes + 1) - 1e-9).astype(np.int64)
     # Shorter lines are only alike if they are equal.
     window = np.where((sizes >= min_words) & ((1 - similarity) * sizes >= similarity - 1e-9), run - sequence + 1, 0)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    utf8 = np.frombuffer(letters.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, 2).astype(np.uint64)
-    codes = (utf8[:, 0] & np.uint64(0x1F)) << np.uint64(6) | utf8[:, 1] & np.uint64(0x3F)
     n = len(codes) - sequence + 1
     if n < 1:
         return np.empty(0, np.int64), owner[:0]
@@ -226,25 +232,55 @@ def _in_several_lines(similarity: float):
     return find
 
 
+def _successive_words(letters: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of successive words as numbers of 22 bits, each one's line, and the words per line."""
+    codes, sizes = _codes(letters.cast(pa.string()))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = owner[1:] == owner[:-1]
+    return (codes[:-1] << np.uint64(11) | codes[1:]).astype(np.int64)[inside], owner[1:][inside], sizes
+
+
+def _count_successive_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_WORD_PAIRS, np.int64)
+    for records in batches:
+        counts += np.bincount(_successive_words(records.column(0))[0], minlength=_WORD_PAIRS)
+    met = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(counts[met])], ["word", "n"])
+
+
 def _pairs_by_rare_words(items: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines that can be alike, by the pairs of successive words rarest among them.
 
     An edit changes two word pairs at most.  A line with ``d`` edits therefore has one of its
     ``2 * d + 1`` rarest in common with the other.  One that repeats in a line counts as several.
+    However many lines there are, ``_WORD_PAIRS`` bounds the counts that every task is sent.
     """
-    letters = F.split("letters", "")
-    following = F.zip_with(letters, F.slice(letters, F.lit(2), F.length("letters")), lambda a, b: F.concat(a, b))
-    words = items.select("id", "component", F.length("letters").alias("n"), F.explode(following).alias("word")).where("length(word) = 2")
-    words = words.withColumn("again", F.row_number().over(Window.partitionBy("id", "word").orderBy("n")))
-    known = words.groupBy("word", "again").agg(F.count("*").alias("lines"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("lines", "word", "again"))
-    # The other line may be longer by the factor 1 / similarity.
-    most = 2 * F.floor(F.col("n") * (1 - similarity) / similarity + 1e-9) + 1
-    rare = words.join(known, ["word", "again"]).withColumn("place", place).where((F.col("place") <= most) & (F.col("lines") > 1))
-    rare = rare.select("word", "again", "id", "component", "n")
+    items = saved(items.select("id", "component", "letters"))
+    counted = items.select("letters").mapInArrow(_count_successive_words, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_WORD_PAIRS, np.uint32)
+    counts[counted["word"].to_numpy()] = np.minimum(counted["n"].to_numpy(), 0xFFFFFFFF)
+    shared = items.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in batches:
+            word, owner, sizes = _successive_words(records.column(2))
+            order = np.lexsort((word, shared.value[word], owner))
+            word, owner = word[order], owner[order]
+            places = np.arange(len(word))
+            new_line = np.append(True, owner[1:] != owner[:-1])[:len(word)]
+            new_word = new_line | np.append(True, word[1:] != word[:-1])[:len(word)]
+            place = places - np.maximum.accumulate(places * new_line)
+            again = places - np.maximum.accumulate(places * new_word)
+            # The other line may be longer by the factor 1 / similarity.
+            most = 2 * np.floor(sizes * (1 - similarity) / similarity + 1e-9) + 1
+            rare = (place < most[owner]) & (shared.value[word] > 1)
+            of = pa.array(owner[rare])
+            columns = [pa.array(again[rare] * _WORD_PAIRS + word[rare]), records.column(0).take(of), records.column(1).take(of), pa.array(sizes[owner[rare]].astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "id", "component", "n"])
+
+    rare = saved(items.mapInArrow(rarest, "word long, id long, component long, n int"))
     near = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
-    word = ["word", "again"]
-    return rare.toDF(*word, "a", "of_a", "n_a").join(rare.toDF(*word, "b", "of_b", "n_b"), word).where((F.col("of_a") < F.col("of_b")) & near).select("a", "b")
+    return rare.toDF("word", "a", "of_a", "n_a").join(rare.toDF("word", "b", "of_b", "n_b"), "word").where((F.col("of_a") < F.col("of_b")) & near).select("a", "b")
 
 
 def _repeated_lines(docs: DataFrame, text: str, min_words: int, similarity: float, min_letters: int) -> DataFrame:
