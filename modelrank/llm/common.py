@@ -35,6 +35,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
+    """Save ``df``, and have joins send it to all executors if it has at most ``most_bytes``.
+
+    Then the rows it is joined with stay where they are, however many of them share a key.
+    A larger table is joined by a shuffle.
+    """
+    df = saved(df)
+    # 16 bytes a value beside its text hold any number.
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * len(df.columns))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
+
+
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete the shuffle files of each step as soon as the step is done.

@@ -14,7 +14,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelrank.llm.common import hash_position, packed, running_totals, unpacked, whole_text
+from modelrank.llm.common import broadcast_if_small, hash_position, packed, running_totals, unpacked, whole_text
 
 
 def _weight(names: list[str], weights: dict[tuple[str, ...], float]) -> Column:
@@ -64,7 +64,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[
     by default a quarter of its UTF-8 bytes, rounded up.
 
     Adds ``epoch``, from 0: a document taken several times gives as many rows.  A null level
-    counts as an empty name.  Rows that repeat a key are taken together or not at all.
+    counts as an empty name.  Rows that repeat a key are taken together or not at all.  An empty
+    table gives no rows.
     """
     names = list(levels)
     size = F.ceil(F.octet_length(whole_text()) / 4) if tokens is None else tokens
@@ -75,12 +76,13 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[
     leaves = narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     shares = leaf_budgets(leaves.withColumn("limit", F.col("tokens") * max_epochs), names, weights,
                           F.col("all") * (budget_share / max_epochs))
-    plan = (leaves.join(shares, names).withColumn("epochs", F.floor(F.coalesce(F.col("share") / F.nullif("tokens", F.lit(0)), F.lit(0.0)) + 1e-9))
-            .withColumn("rest", F.col("share") - F.col("epochs") * F.col("tokens")))
+    plan = broadcast_if_small(leaves.join(shares, names)
+                              .withColumn("epochs", F.floor(F.coalesce(F.col("share") / F.nullif("tokens", F.lit(0)), F.lit(0.0)) + 1e-9))
+                              .withColumn("rest", F.col("share") - F.col("epochs") * F.col("tokens")))
     # The last epoch takes the documents up to a position, so only that has to be found.
     until = (running_totals(narrow, names, "position", "tokens").join(plan.drop("tokens"), names).where("running <= rest")
              .groupBy(*names).agg(F.max("position").alias("until")))
-    plan = plan.join(until, names, "left").select(*names, "epochs", F.coalesce("until", F.lit(-1)).alias("until"))
+    plan = broadcast_if_small(plan.join(until, names, "left").select(*names, "epochs", F.coalesce("until", F.lit(-1)).alias("until")))
 
     rows = packed(docs, **values, position=position).join(plan, names)
     times = F.col("epochs") + F.when(F.col("position") <= F.col("until"), 1).otherwise(0)
