@@ -14,6 +14,7 @@ from pyspark.ml.feature import (
     HashingTF,
     MinMaxScaler,
     Normalizer,
+    OneHotEncoder,
     StandardScaler,
     StringIndexer,
     Tokenizer,
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelrank.operators.joins import broadcast_if_small
 from modelrank.operators.ranges import in_ranges
 
 
@@ -98,22 +100,43 @@ def sorted_value_codes(df: DataFrame, col: str, ranges: int | None = None) -> Da
     return rank_rows(values, [F.asc("value")], ranges).select("value", "code")
 
 
+def with_code(df: DataFrame, col: str, codes: DataFrame, output: str) -> DataFrame:
+    """Add ``output``: the ``code`` that ``codes`` gives for the value in ``col``, null for nulls and unknown values.
+
+    Codes of few values are sent to all executors, and ``df`` stays where it is.  Otherwise
+    nulls are spread by a hash of their rows instead of meeting in one task.
+    """
+    spread = F.when(F.col(col).isNull(), F.pmod(F.xxhash64("*"), F.lit(1 << 20)) + 1).otherwise(0)
+    codes = broadcast_if_small(codes.select(F.col("value").alias("_value"), F.col("code").alias(output), F.lit(0).cast("long").alias("_at")))
+    rows = df.withColumn("_spread", spread)
+    return rows.join(codes, (F.col(col) == F.col("_value")) & (F.col("_spread") == F.col("_at")), "left").drop("_value", "_at", "_spread")
+
+
 def encode_categoricals(df: DataFrame) -> DataFrame:
     """Replace every non-numeric column, under its own name, by the 0-based position of
     its value among the column's sorted distinct non-null values (a double); nulls stay
     null.  Timestamps sort by time, strings by code point.
-
-    Codes come from :func:`sorted_value_codes` and are joined back on the value (a
-    left join, so nulls stay null); adaptive execution splits a hot value's partition.
     """
     cats = non_numeric_columns(df)
     out = df
     for c in cats:
-        codes = sorted_value_codes(df, c).withColumnRenamed("value", f"_v_{c}").withColumnRenamed("code", f"_c_{c}")
-        out = out.join(codes, out[c] == codes[f"_v_{c}"], "left").drop(f"_v_{c}")
+        out = with_code(out, c, sorted_value_codes(df, c), f"_c_{c}")
     return out.select(*[F.col(f"_c_{c}").alias(c) if c in cats else F.col(c) for c in df.columns])
 
 
+def one_hot_vectors(df: DataFrame, col: str, output: str = "one_hot") -> DataFrame:
+    """Append ``output``, a sparse vector with a 1 at the position of the value of ``col`` among its
+    sorted distinct values.  A null row is all 0.
+
+    For columns with too many values for a column each (:func:`one_hot`): a row holds one entry.
+    """
+    codes = sorted_value_codes(df, col)
+    n = codes.count()
+    # Nulls count as one more category, the last, which the encoder leaves out.
+    encoder = OneHotEncoder(inputCol="_code", outputCol=output, dropLast=True).fit(df.sparkSession.createDataFrame([(float(n),)], "_code double"))
+    return encoder.transform(with_code(df, col, codes, "_code").fillna(float(n), ["_code"])).drop("_code")
+
+
 def one_hot_values(df: DataFrame, col: str) -> list[str]:
     """Sorted distinct non-null values of ``col``, each of which becomes a column."""
     return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())

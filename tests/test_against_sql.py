@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from modelrank.plans import log_sql, prep, prep_sql, profile, profile_sql, service, service_sql, visits
+from modelrank.plans import drift, log_sql, prep, prep_sql, profile, profile_sql, service, service_sql, visits
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     (visits.segment_times_from_log, log_sql.SEGMENT_TIMES_FROM_LOG_SQL),
     (service.bus_headways, service_sql.BUS_HEADWAYS_SQL),
     (service.arrival_board, service_sql.ARRIVAL_BOARD_SQL),
+    (drift.feature_drift, drift.FEATURE_DRIFT_SQL),
     (profile.preview_rows, profile_sql.PREVIEW_ROWS_SQL),
     (profile.complete_rows, profile_sql.COMPLETE_ROWS_SQL),
     (profile.dataset_shape, profile_sql.DATASET_SHAPE_SQL),
