@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelrank.operators.joins import broadcast_if_small
 from modelrank.session import work_dir
 
 #: ASCII white space: what separates words, as a character class.
@@ -35,18 +36,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
-    """Save ``df``, and have joins send it to all executors if it has at most ``most_bytes``.
-
-    Then the rows it is joined with stay where they are, however many of them share a key.
-    A larger table is joined by a shuffle.
-    """
-    df = saved(df)
-    # 16 bytes a value beside its text hold any number.
-    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * len(df.columns))).first()[0] or 0
-    return F.broadcast(df) if size <= most_bytes else df
-
-
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete the shuffle files of each step as soon as the step is done.
@@ -88,8 +77,10 @@ def running_totals(df: DataFrame, groups: list[str], position: str, value: str,
     ``position`` is a hash from 0 to 2^63 - 1.  A large group is cut into ranges of it which
     different tasks sum up, so no group has to fit one task.
     """
-    sizes = df.groupBy(*groups).agg(F.ceil(F.count("*") / rows_per_task).alias("ranges"))
+    sizes = broadcast_if_small(df.groupBy(*groups).agg(F.ceil(F.count("*") / rows_per_task).alias("ranges")))
     cut = df.join(sizes, groups).withColumn("range", F.floor(F.col(position) / 2.0**63 * F.col("ranges")))
+    # A join by the groups alone would leave all ranges of a group in one task.
+    cut = cut.repartition(*groups, "range")
     before = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (cut.groupBy(*groups, "range").agg(F.sum(value).alias("total"))
               .select(*groups, "range", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start")))
