@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from modelrank.llm import jaccard
 from modelrank.llm.components import connected_components
 from modelrank.llm.jaccard import one_of_each, signatures, similar_documents
-from modelrank.llm.line_dedup import _describe, _sequences, dedup_lines
+from modelrank.llm.line_dedup import _describe, _pairs_by_rare_phrases, _sequences, dedup_lines
 
 SCHEMA = "doc_id long, text string, id string, component string"
 
@@ -176,3 +176,14 @@ def test_line_descriptions_do_not_depend_on_the_place():
     assert hashes.tolist() == hashes.tolist()[::-1] and letters == letters[::-1]
     alone = _describe(lines[6].lower(), 3, 10**7)
     assert alone[1][0] == hashes[4] and alone[2][0] == letters[4]
+
+
+def test_lines_of_common_words_are_paired_only_if_they_share_rare_phrases(spark):
+    """Any two words follow each other in some 25 of these lines, yet hardly any lines are alike."""
+    rng = random.Random(5)
+    lines = ["".join(chr(0x80 + rng.randrange(40)) for _ in range(20)) for _ in range(2000)]
+    changed = [line[:i % 20] + chr(0x700) + line[i % 20 + 1:] for i, line in enumerate(lines[:50])]
+    items = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines + changed)], "id long, component long, letters string")
+    pairs = {(r.a, r.b) for r in _pairs_by_rare_phrases(items, 0.9).collect()}
+    assert {(i, 2000 + i) for i in range(50)} <= pairs
+    assert len(pairs) < 5 * len(lines)
