@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from modelrank.operators.sessions import label_sessions, sessions
+from modelrank.operators.sessions import _pieces, label_sessions, sessions
 from modelrank.plans.visits import visits_from_log
 
 # (times of one key) -> expected sorted (median, duration) per session, gap 120 s.
@@ -166,3 +167,11 @@ def test_pings_are_shuffled_once(spark):
     pings = spark.range(1000).select((F.col("id") % 3).alias("key"), F.col("id").alias("t"))
     plan = sessions(pings, ["key"], "t")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the pings, and the pieces along each key
+
+
+def test_a_task_holds_no_table_of_seconds_beside_the_sorted_pings(spark, capsys):
+    pings = spark.createDataFrame([("a", 5), ("a", 5), ("a", 400)], "k string, t long")
+    pieces = _pieces(pings, ["k"], "t", 120, 3600)
+    pieces.explain()
+    assert not re.search("(?<!Object)HashAggregate", capsys.readouterr().out)
+    assert sorted((r._n, r._first, r._last, r._low, r._high) for r in pieces.collect()) == [(1, 400, 400, 400, 400), (2, 5, 5, 5, 5)]
