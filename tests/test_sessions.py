@@ -175,3 +175,11 @@ def test_a_task_holds_no_table_of_seconds_beside_the_sorted_pings(spark, capsys)
     pieces.explain()
     assert not re.search("(?<!Object)HashAggregate", capsys.readouterr().out)
     assert sorted((r._n, r._first, r._last, r._low, r._high) for r in pieces.collect()) == [(1, 400, 400, 400, 400), (2, 5, 5, 5, 5)]
+
+
+def test_a_task_holds_the_pieces_of_sessions_in_two_sorts_only(spark):
+    pings = spark.range(1000).select((F.col("id") % 3).alias("key"), F.col("id").alias("t"))
+    plan = sessions(pings, ["key"], "t")._jdf.queryExecution().executedPlan().toString()
+    after_last_shuffle = plan.split("Exchange hashpartitioning")[0]
+    assert len(re.findall(r"\bSort \[", after_last_shuffle)) == 2
+    assert "Aggregate" not in after_last_shuffle
