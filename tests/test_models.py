@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import Transformer
 from pyspark.sql import functions as F
 
-from modelrank.operators.dataset import split_bucket
+from modelrank.operators.dataset import REGRESSION, Problem, split_bucket
 from modelrank.operators.evaluation import accuracy_value, r2_value
 from modelrank.plans import modeling, prep, text
+from modelrank.plans.compare import compare_models
 
 
 def test_linear_and_glm_agree(spark, small_dir):
@@ -110,3 +112,17 @@ def test_late_bus_notes_mostly_flagged(spark, medium_dir):
     late = scored.join(notes, "note_id").where(F.lower("text").rlike("late|missing|never came|no bus"))
     n = late.count()
     assert n > 0 and late.where(F.col("prediction") == 1.0).count() >= 0.7 * n
+
+
+def test_small_tables_are_fitted_in_one_task(spark):
+    partitions = set()
+
+    class Noting(Transformer):
+        def _transform(self, dataset):
+            partitions.add(dataset.rdd.getNumPartitions())
+            return dataset
+
+    rows = spark.range(0, 60, 1, 6).select("id", (F.col("id") % 7).alias("x"), (F.col("id") % 7 * 2.0).alias("y"))
+    found = compare_models(rows, Problem("y", REGRESSION, id_cols=("id",), key="id"), ["linear_regression"], folds=2, pre_stages=[Noting()])
+    assert partitions == {1}
+    assert found.n_rows == 60 and found.scores["linear_regression"] > 0.99
