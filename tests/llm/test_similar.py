@@ -187,3 +187,19 @@ def test_lines_of_common_words_are_paired_only_if_they_share_rare_phrases(spark)
     pairs = {(r.a, r.b) for r in _pairs_by_rare_phrases(items, 0.9).collect()}
     assert {(i, 2000 + i) for i in range(50)} <= pairs
     assert len(pairs) < 5 * len(lines)
+
+
+def test_lines_that_quote_the_same_passage_are_not_all_paired(spark):
+    """Most words of these lines are the same passage, but the others are too many for an edit."""
+    rng = random.Random(6)
+
+    def letters(n):
+        return "".join(chr(0x80 + rng.randrange(0x700)) for _ in range(n))
+
+    passage = letters(60)
+    lines = [letters(6) + passage + letters(rng.randrange(7, 10)) for _ in range(400)]
+    changed = [line[:i] + letters(1) + line[i + 1:] for i, line in enumerate(lines[:50])]
+    items = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines + changed)], "id long, component long, letters string")
+    pairs = {(r.a, r.b) for r in _pairs_by_rare_phrases(items, 0.9).collect()}
+    assert {(i, 400 + i) for i in range(50)} <= pairs
+    assert len(pairs) < 5 * len(lines)
