@@ -49,6 +49,20 @@ def test_daily_merge_equals_the_batch_job_and_follows_corrections(spark, tmp_pat
     assert sorted(read_visits(spark, store).collect()) == sorted(visits_from_log(corrected).collect())
 
 
+def test_a_run_reads_again_only_what_its_lines_may_change(spark, tmp_path, monkeypatch):
+    """A bus waits over midnight; a later line touches one of its days, and none of the other bus."""
+    files = {"avl/2026-03-05/a.tsv": [report(f"2026-03-05 {at}") for at in ("08:00:00", "08:01:00", "23:57:00", "23:58:30")]
+             + [report(f"2026-03-05 08:0{i}:00", 8) for i in range(5)],
+             "avl/2026-03-06/a.tsv": [report(f"2026-03-06 {at}") for at in ("00:00:00", "00:01:30", "09:00:00")]}
+    store, log, seen = str(tmp_path / "store"), log_of(spark, files), []
+    compute = daily_merge.visits_with_bucket
+    monkeypatch.setattr(daily_merge, "visits_with_bucket", lambda pings, buckets: seen.append(pings.count()) or compute(pings, buckets))
+    for date in ["2026-03-05", "2026-03-06"]:
+        merge_date(log, date, store, buckets=1)
+    assert seen == [9, 5]
+    assert sorted(read_visits(spark, store).collect()) == sorted(visits_from_log(log).collect())
+
+
 def test_stream_keeps_late_lines_over_restarts(spark, tmp_path):
     landing, job = str(tmp_path / "landing"), str(tmp_path / "job")
     for names in (list(FILES)[:2], list(FILES)[2:]):
